@@ -111,7 +111,7 @@ class LatestRatingsTable:
     """A current-ratings table stored as numbered versions under ``root``.
 
     A merge writes version ``v+1`` (current rows plus the ledger of merged
-    event ids) and then atomically advances the ``_current`` marker, so a stop
+    event ids) and then atomically advances the ``CURRENT`` marker, so a stop
     mid-merge leaves the previous version in force.  Events already in the
     ledger are skipped, which makes merging the same records again a no-op.
     """
@@ -121,7 +121,7 @@ class LatestRatingsTable:
         self.root = root.rstrip("/")
 
     def version(self) -> int:
-        text = read_text(self.spark, f"{self.root}/_current")
+        text = read_text(self.spark, f"{self.root}/CURRENT")
         return int(text.strip()) if text and text.strip() else -1
 
     def current(self) -> DataFrame | None:
@@ -150,7 +150,7 @@ class LatestRatingsTable:
             events = ledger.unionByName(events)
         events.write.mode("overwrite").parquet(f"{self.root}/v={nxt}/events")
         new.unpersist()
-        write_text_atomically(self.spark, f"{self.root}/_current", str(nxt))
+        write_text_atomically(self.spark, f"{self.root}/CURRENT", str(nxt))
         return nxt
 
     def rows(self) -> DataFrame:

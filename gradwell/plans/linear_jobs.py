@@ -257,14 +257,14 @@ def resume_logistic_legs(spark: SparkSession, dataset: Dataset, settings: Descen
     """Staged logistic training that can be stopped and restarted at ``output``.
 
     Each completed leg's weights are written to ``output/leg=<i>`` and then the
-    progress marker ``output/_progress`` is replaced atomically with that leg
+    progress marker ``output/PROGRESS`` is replaced atomically with that leg
     number, so a leg is either recorded whole or not at all.  A restart with the
     same settings reads the marker, starts from the recorded leg's weights and
     trains only the legs after it; a half-written leg folder from a stop is
     overwritten.  Returns ``(leg, end_iteration, col_id, weight)`` for all legs.
     """
     settings = replace(settings, loss="logistic").normalized()
-    marker = f"{output}/_progress"
+    marker = f"{output}/PROGRESS"
     done_text = read_text(spark, marker)
     done = int(done_text.strip()) if done_text and done_text.strip() else -1
     initial = spark.read.parquet(f"{output}/leg={done}").select("col_id", "weight") if done >= 0 else None

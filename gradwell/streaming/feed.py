@@ -119,7 +119,7 @@ class VersionedSnapshot:
         self.root = root.rstrip("/")
 
     def version(self) -> int:
-        text = read_text(self.spark, f"{self.root}/_current")
+        text = read_text(self.spark, f"{self.root}/CURRENT")
         return int(text.strip()) if text and text.strip() else -1
 
     def read(self, name: str) -> DataFrame | None:
@@ -129,7 +129,7 @@ class VersionedSnapshot:
     def commit(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}/{name}")
-        write_text_atomically(self.spark, f"{self.root}/_current", str(batch_id))
+        write_text_atomically(self.spark, f"{self.root}/CURRENT", str(batch_id))
 
 
 def stream_ratings_summary(stream: DataFrame, state_root: str, checkpoint: str) -> DataFrame:
