@@ -32,6 +32,41 @@ def check_loss(loss: str) -> str:
     return name
 
 
+def residual_sql(loss: str, margin: str = "margin", label: str = "label") -> str:
+    """SQL text of the per-example factor ``r`` (see ``residual``)."""
+    if loss == "logistic":
+        return f"(1.0D / (1.0D + exp(-{margin})) - {label})"
+    if loss == "squared":
+        return f"(2.0D * ({margin} - {label}))"
+    if loss == "hinge":
+        s = f"(2.0D * {label} - 1.0D)"
+        return f"(CASE WHEN {s} * {margin} < 1.0D THEN -{s} ELSE 0.0D END)"
+    raise ValueError(f"unknown loss {loss!r}")
+
+
+def updated_weight_sql(weight: str, grad: str, eta: float, reg_param: float, penalty: str) -> str:
+    """SQL text of the new weight (see ``updated_weight``)."""
+    eta_s = repr(float(eta)) + "D"
+    lam_s = repr(float(reg_param)) + "D"
+    if penalty == "NONE":
+        return f"({weight} - {eta_s} * {grad})"
+    if penalty == "L2":
+        return f"((1.0D - {eta_s} * {lam_s}) * {weight} - {eta_s} * {grad})"
+    if penalty == "L1":
+        v = f"({weight} - {eta_s} * {grad})"
+        shrunk = f"greatest(0.0D, abs({v}) - {eta_s} * {lam_s})"
+        return f"(CASE WHEN {v} > 0 THEN {shrunk} WHEN {v} < 0 THEN -{shrunk} ELSE 0.0D END)"
+    raise ValueError(f"unknown penalty {penalty!r}")
+
+
+def sample_draw_sql(seed: int, iteration: int, path: str = "path", pos: str = "pos") -> str:
+    """SQL text of ``sample_draw`` for a fixed seed and iteration."""
+    return (
+        f"CAST(conv(substring(md5(concat_ws(':', '{int(seed)}', '{int(iteration)}', {path}, "
+        f"CAST({pos} AS STRING))), 1, 8), 16, 10) AS BIGINT)"
+    )
+
+
 def residual(loss: str, margin: Column, label: Column) -> Column:
     """Per-example factor ``r`` with gradient contribution ``r * x``.
 

@@ -42,20 +42,38 @@ from pyspark.sql import functions as F
 from gradwell.functions.losses import (
     check_loss,
     normalize_penalty,
-    residual,
+    residual_sql,
     sample_draw,
+    sample_draw_sql,
     sample_threshold,
-    updated_weight,
+    updated_weight_sql,
 )
-from gradwell.session import delete_path, fresh_path, materialize
+from gradwell.session import delete_path, fresh_path, materialize, shared_dir
 
 DEFAULT_MAX_BROADCAST_WEIGHTS = 2_000_000
+WEIGHTS_SCHEMA = "col_id int, weight double"
 
 
 class LabelError(ValueError):
     """Raised when a loss receives labels it cannot train on."""
 
 
+@contextmanager
+def _session_conf(spark: SparkSession, values: dict[str, str]):
+    """Temporarily set SQL settings, restoring the caller's values afterwards."""
+    saved = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 @dataclass
 class TrainingSet:
     """Persisted long-form examples ready for iterations."""
@@ -104,8 +122,17 @@ def prepare(
         F.col("_e.col_id").alias("col_id"),
         F.col("_e.value").cast("double").alias("value"),
     )
-    n_parts = partitions or int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = long.repartition(n_parts, *keys).sortWithinPartitions(*keys)
+    spark = examples.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    # A reliable checkpoint in the shared folder: iterations plan against a
+    # short leaf instead of the whole parsing plan, and a lost executor reloads
+    # its partition of the entries instead of re-parsing the text.  Fixed
+    # partitioning (no adaptive re-planning) keeps the key partitioning and
+    # ordering on the checkpoint, so the per-example window needs no shuffle.
+    with _session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        laid_out = long.repartition(n_parts, *keys).sortWithinPartitions(*keys)
+        entries = laid_out.checkpoint(eager=True)
     entries = materialize(entries, StorageLevel.MEMORY_AND_DISK)
     stats = (
         entries.groupBy(*keys, "label")
@@ -227,27 +254,32 @@ def descent_step(
     batch_size: int,
     iteration: int,
 ) -> DataFrame:
-    """The weight table after one step (lazy)."""
-    entries_ts = ts
+    """The weight table after one step (lazy).
+
+    Expressions are passed as SQL text, which builds the same plan as column
+    objects with a handful of calls into the JVM instead of hundreds; for the
+    many short steps of a run that planning overhead dominates.
+    """
+    entries = ts.entries
     if settings.fraction < 1.0:
-        keep = sample_draw(settings.seed, iteration, F.col("path"), F.col("pos")) < F.lit(
-            sample_threshold(settings.fraction)
+        entries = entries.where(
+            f"{sample_draw_sql(settings.seed, iteration)} < {sample_threshold(settings.fraction)!r}D"
         )
-        entries_ts = TrainingSet(ts.entries.filter(keep), ts.keys, ts.n_examples, ts.dim, ts.labels_binary)
-    scored = scored_entries(entries_ts, weights, settings.max_broadcast_weights)
-    r = residual(settings.loss, F.col("margin"), F.col("label"))
-    contributions = scored.filter(F.col("col_id").isNotNull()).select(
-        "col_id", F.lit(None).cast("double").alias("weight"), (r * F.col("value")).alias("g")
-    )
-    current = weights.select("col_id", "weight", F.lit(0.0).alias("g"))
-    summed = current.unionByName(contributions).groupBy("col_id").agg(
-        F.max("weight").alias("weight"), F.sum("g").alias("gsum")
-    )
-    grad = F.col("gsum") / F.lit(float(batch_size))
-    return summed.select(
+    side = F.broadcast(weights) if ts.dim <= settings.max_broadcast_weights else weights
+    keys = ", ".join(f"`{k}`" for k in ts.keys)
+    scored = entries.join(side, "col_id", "left").selectExpr(
         "col_id",
-        updated_weight(F.col("weight"), grad, eta, settings.reg_param, settings.penalty).alias("weight"),
+        "value",
+        "label",
+        f"sum(coalesce(weight * value, 0.0D)) OVER (PARTITION BY {keys}) AS margin",
     )
+    contributions = scored.where("col_id IS NOT NULL").selectExpr(
+        "col_id", "CAST(NULL AS DOUBLE) AS weight", f"{residual_sql(settings.loss)} * value AS g"
+    )
+    current = weights.selectExpr("col_id", "weight", "0.0D AS g")
+    grad = f"(sum(g) / {float(batch_size)!r}D)"
+    update = updated_weight_sql("max(weight)", grad, eta, settings.reg_param, settings.penalty)
+    return current.unionByName(contributions).groupBy("col_id").agg(F.expr(update).alias("weight"))
 
 
 @dataclass
@@ -257,53 +289,56 @@ class LegResult:
     weights: DataFrame
 
 
-@contextmanager
-def _session_conf(spark: SparkSession, values: dict[str, str]):
-    """Temporarily set SQL settings, restoring the caller's values afterwards."""
-    saved = {k: spark.conf.get(k, None) for k in values}
-    for k, v in values.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 class WeightStore:
-    """Weight tables of one training run, written under the shared folder.
-
-    Every step's table is written as parquet and read back, so each iteration
-    starts from a short, fixed plan and the weights survive lost executors.
-    Superseded step tables are removed; tables kept with ``keep=True`` (the end
-    of each leg) stay until ``close``.
+    """Weight tables of one training run.
+
+    After every step the new table is written as parquet under the shared
+    folder and read back, so the next step starts from a short plan and a lost
+    executor never recomputes an earlier step.  A step reads the previous table
+    twice (the broadcast side of the margins and the side of the update), so an
+    uncut plan would double with every step; ``write_interval`` above 1 trades
+    that planning cost against fewer writes and suits only very short runs.
+    Superseded tables are removed; leg results stay until ``close``.
     """
 
-    def __init__(self, spark: SparkSession, dim: int, root: str | None = None):
+    def __init__(self, spark: SparkSession, dim: int, root: str | None = None, write_interval: int = 1):
         self.spark = spark
         self.root = root or fresh_path(spark, "descent")
         self.files = max(1, dim // 1_000_000)
+        self.write_interval = max(1, write_interval)
+        self._steps = 0
+        self._persisted: DataFrame | None = None
         self._last: str | None = None
         self._kept: set[str] = set()
 
+    def _release_persisted(self) -> None:
+        if self._persisted is not None:
+            self._persisted.unpersist()
+            self._persisted = None
+
+    def advance(self, weights: DataFrame, name: str) -> DataFrame:
+        """Materialize the table after a step, writing it every ``write_interval`` steps."""
+        self._steps += 1
+        if self._steps % self.write_interval == 0:
+            return self.write(weights, name)
+        nxt = materialize(weights)
+        self._release_persisted()
+        self._persisted = nxt
+        return nxt
+
     def write(self, weights: DataFrame, name: str, keep: bool = False) -> DataFrame:
         path = f"{self.root}/{name}"
         weights.coalesce(self.files).write.mode("overwrite").parquet(path)
+        self._release_persisted()
         if self._last is not None and self._last not in self._kept:
             delete_path(self.spark, self._last)
         self._last = path
         if keep:
             self._kept.add(path)
-        return self.spark.read.parquet(path)
-
-    def keep_last(self) -> None:
-        if self._last is not None:
-            self._kept.add(self._last)
+        return self.spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
 
     def close(self) -> None:
+        self._release_persisted()
         delete_path(self.spark, self.root)
 
 
@@ -340,17 +375,13 @@ def train_legs(
             if leg < start_leg:
                 continue
             base_step = settings.step_size / math.sqrt(begin + 1)
-            stepped = False
             for t in range(1, end - begin + 1):
                 if sizes[t] == 0:
                     continue
                 eta = base_step / math.sqrt(t)
                 nxt = descent_step(ts, weights, settings, eta, sizes[t], t)
-                weights = store.write(nxt, f"leg-{leg}-t-{t}")
-                stepped = True
-            if not stepped:
-                weights = store.write(weights, f"leg-{leg}-unchanged")
-            store.keep_last()
+                weights = store.advance(nxt, f"leg-{leg}-t-{t}")
+            weights = store.write(weights, f"leg-{leg}", keep=True)
             yield LegResult(leg, end, weights)
 
 
