@@ -14,6 +14,6 @@ WITH t AS (
   SELECT id AS item_id, CAST(features AS DOUBLE[]) AS v FROM item_factors
   WHERE features IS NOT NULL AND len(features) = 8 AND list_count(features) = 8
 ), p AS (
-  SELECT user_id, item_id, list_reduce(list_transform(list_zip(u, v), x -> x[1] * x[2]), (a, b) -> a + b) AS prediction FROM r JOIN uf USING (user_id) JOIN vf USING (item_id)
+  SELECT user_id, item_id, list_reduce(list_transform(list_zip(u, v), lambda x: x[1] * x[2]), lambda a, b: a + b) AS prediction FROM r JOIN uf USING (user_id) JOIN vf USING (item_id)
 )
 SELECT p.user_id, p.item_id, p.prediction, r.rating FROM p JOIN r USING (user_id, item_id)
