@@ -33,7 +33,11 @@ def check_loss(loss: str) -> str:
 
 
 def residual_sql(loss: str, margin: str = "margin", label: str = "label") -> str:
-    """SQL text of the per-example factor ``r`` (see ``residual``)."""
+    """SQL text of the per-example factor ``r`` whose gradient contribution is ``r * x``.
+
+    logistic: ``sigmoid(m) - y``; squared: ``2 (m - y)``; hinge with
+    ``s = 2y - 1``: ``-s`` when ``s m < 1``, else 0.
+    """
     if loss == "logistic":
         return f"(1.0D / (1.0D + exp(-{margin})) - {label})"
     if loss == "squared":
@@ -45,7 +49,7 @@ def residual_sql(loss: str, margin: str = "margin", label: str = "label") -> str
 
 
 def updated_weight_sql(weight: str, grad: str, eta: float, reg_param: float, penalty: str) -> str:
-    """SQL text of the new weight (see ``updated_weight``)."""
+    """SQL text of the new weight after a step with rate ``eta`` and mean gradient ``grad``."""
     eta_s = repr(float(eta)) + "D"
     lam_s = repr(float(reg_param)) + "D"
     if penalty == "NONE":
@@ -67,22 +71,6 @@ def sample_draw_sql(seed: int, iteration: int, path: str = "path", pos: str = "p
     )
 
 
-def residual(loss: str, margin: Column, label: Column) -> Column:
-    """Per-example factor ``r`` with gradient contribution ``r * x``.
-
-    logistic: ``sigmoid(m) - y``; squared: ``2 (m - y)``; hinge with
-    ``s = 2y - 1``: ``-s`` when ``s m < 1``, else 0.
-    """
-    if loss == "logistic":
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - label
-    if loss == "squared":
-        return F.lit(2.0) * (margin - label)
-    if loss == "hinge":
-        s = F.lit(2.0) * label - F.lit(1.0)
-        return F.when(s * margin < F.lit(1.0), -s).otherwise(F.lit(0.0))
-    raise ValueError(f"unknown loss {loss!r}")
-
-
 def logistic_loss(margin: Column, label: Column) -> Column:
     """``ln(1 + exp(m))`` for label 0 and ``ln(1 + exp(-m))`` for label 1, without overflow.
 
@@ -102,20 +90,6 @@ def predicted_class(margin: Column) -> Column:
     return F.when(margin > F.lit(0.0), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def updated_weight(weight: Column, grad: Column, eta: float, reg_param: float, penalty: str) -> Column:
-    """The new weight after one step with rate ``eta`` and mean gradient ``grad``."""
-    eta_c = F.lit(float(eta))
-    if penalty == "NONE":
-        return weight - eta_c * grad
-    if penalty == "L2":
-        return (F.lit(1.0) - eta_c * F.lit(float(reg_param))) * weight - eta_c * grad
-    if penalty == "L1":
-        v = weight - eta_c * grad
-        shrunk = F.greatest(F.lit(0.0), F.abs(v) - eta_c * F.lit(float(reg_param)))
-        return F.when(v > 0, shrunk).when(v < 0, -shrunk).otherwise(F.lit(0.0))
-    raise ValueError(f"unknown penalty {penalty!r}")
-
-
 def sample_draw(seed: Column | int, iteration: Column | int, path: Column, pos: Column) -> Column:
     """Repeatable draw in [0, 2^32) for a mini-batch sample.
 

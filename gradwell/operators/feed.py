@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradwell.operators.factors import FactorModel, dot
-from gradwell.session import list_dir, path_exists, read_text, write_text_atomically
+from gradwell.session import read_text, write_text_atomically
 
 CLEAN_COLUMNS = ["event_id", "user_id", "item_id", "rating", "rated_at", "ingested_at", "source"]
 MICROS_PER_DAY = 86_400_000_000
@@ -245,20 +245,3 @@ def daily_rating_errors(scored: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_scored"), F.sum(err * err).alias("se"))
         .select("day", "n_scored", "se", F.sqrt(F.col("se") / F.col("n_scored")).alias("rmse"))
     )
-
-
-__all__ = [
-    "ingest_rating_log",
-    "latest_ratings",
-    "merge_latest",
-    "LatestRatingsTable",
-    "item_rating_stats",
-    "top_rated_items",
-    "late_arrival_profile",
-    "approx_ratings_summary",
-    "approx_user_activity_quantiles",
-    "score_events",
-    "daily_rating_errors",
-    "list_dir",
-    "path_exists",
-]
