@@ -10,10 +10,10 @@ declared schema.  Every job runs to the end of the available input
   exactly-once, or through ``foreachBatch`` writes keyed by the batch id, which
   a replayed batch overwrites instead of duplicating;
 * redeliveries are dropped by streaming deduplication on ``event_id``
-  (unbounded state, because a copy may arrive arbitrarily late) or by the
-  ledger of merged events of a versioned table;
-* tables that change (current ratings, running profiles, per-day counts) are
-  written as numbered versions and switched with an atomic marker.
+  (unbounded state, because a copy may arrive arbitrarily late);
+* tables that change (current ratings, running counts, per-day counts) are
+  kept as streaming state; each micro-batch writes only the groups it changed
+  to a changelog folder, and the table is the latest change of every group.
 """
 
 from __future__ import annotations
@@ -32,12 +32,11 @@ from pyspark.sql.types import (
 from gradwell.operators.factors import FactorModel, dot
 from gradwell.operators.feed import (
     CLEAN_COLUMNS,
-    LatestRatingsTable,
     quarantine_reason,
     typed_records,
     utc_day,
 )
-from gradwell.session import list_dir, read_text, write_text_atomically
+from gradwell.session import list_dir
 
 FEED_SCHEMA = StructType(
     [
@@ -99,97 +98,120 @@ def read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataFr
 
 
 def stream_rating_upsert(stream: DataFrame, target_root: str, checkpoint: str) -> DataFrame:
-    """Merge each micro-batch of clean records into the current-ratings table."""
+    """Keep each pair's current record up to date from the stream.
+
+    Redeliveries are dropped by streaming deduplication on ``event_id``; a
+    stateful aggregation on ``(user_id, item_id)`` keeps, per pair, the largest
+    ``(rated_at, ingested_at, event_id)`` record and the number of distinct
+    records, and emits only the pairs a micro-batch changed (update mode).
+    Each batch's changes are written under ``changes/batch=<id>`` (a replayed
+    batch overwrites its own folder), so a batch costs work in proportion to
+    its own records, not to the table.  The table is the latest change of each
+    pair, ``latest_pairs``.
+    """
     spark = stream.sparkSession
-    table = LatestRatingsTable(spark, target_root)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        clean = batch.filter(quarantine_reason().isNull()).dropDuplicates(["event_id"])
-        table.merge(clean, version=batch_id)
-
-    _run(stream.writeStream.foreachBatch(merge_batch), checkpoint)
-    return table.rows()
+    clean = stream.filter(quarantine_reason().isNull()).dropDuplicates(["event_id"])
+    current = clean.groupBy("user_id", "item_id").agg(
+        F.max(F.struct("rated_at", "ingested_at", "event_id", "rating")).alias("_b"),
+        F.count(F.lit(1)).alias("n_events"),
+    )
 
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{target_root}/changes/batch={batch_id}"
+        )
 
-class VersionedSnapshot:
-    """A small state table rewritten per micro-batch as ``v=<batch id>``."""
+    _run(current.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint)
+    return latest_pairs(spark, f"{target_root}/changes")
+
+
+def latest_pairs(spark: SparkSession, changes: str) -> DataFrame:
+    """The current-ratings table from a changelog: each pair's change of the latest batch."""
+    if not list_dir(spark, changes):
+        return spark.createDataFrame([], "user_id bigint, item_id bigint, rating double, rated_at timestamp, "
+                                         "event_id bigint, n_events bigint")
+    log = spark.read.parquet(changes)
+    last = log.groupBy("user_id", "item_id").agg(F.max(F.struct("batch", "_b", "n_events")).alias("_c"))
+    return last.select(
+        "user_id",
+        "item_id",
+        F.col("_c._b.rating").alias("rating"),
+        F.col("_c._b.rated_at").alias("rated_at"),
+        F.col("_c._b.event_id").alias("event_id"),
+        F.col("_c.n_events").alias("n_events"),
+    )
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
 
-    def version(self) -> int:
-        text = read_text(self.spark, f"{self.root}/CURRENT")
-        return int(text.strip()) if text and text.strip() else -1
+def _running_count(stream: DataFrame, column: str, state_root: str, checkpoint: str) -> None:
+    distinct = stream.select(column).dropDuplicates([column]).groupBy().agg(F.count(F.lit(1)).alias("n"))
 
-    def read(self, name: str) -> DataFrame | None:
-        v = self.version()
-        return None if v < 0 else self.spark.read.parquet(f"{self.root}/v={v}/{name}")
+    def write_total(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{state_root}/batch={batch_id}"
+        )
 
-    def commit(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
-        for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}/{name}")
-        write_text_atomically(self.spark, f"{self.root}/CURRENT", str(batch_id))
+    _run(distinct.writeStream.outputMode("complete").foreachBatch(write_total), checkpoint)
 
 
 def stream_ratings_summary(stream: DataFrame, state_root: str, checkpoint: str) -> DataFrame:
     """Running ``(n_ratings, n_users, n_items)`` of clean distinct events so far.
 
-    The exact distinct sets of events, users and items are kept as versioned
-    tables; each batch adds only ids not seen before.
+    Three streaming queries share the source: each deduplicates one id column
+    in its state store and keeps a running count, so a batch touches only its
+    own ids.  The summary is each count of the latest batch.
     """
     spark = stream.sparkSession
-    state = VersionedSnapshot(spark, state_root)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= state.version():
-            return
-        clean = batch.filter(quarantine_reason().isNull())
-        parts = {}
-        for name, col in (("events", "event_id"), ("users", "user_id"), ("items", "item_id")):
-            seen = state.read(name)
-            ids = clean.select(col).distinct()
-            parts[name] = ids if seen is None else seen.unionByName(ids).distinct()
-        state.commit(batch_id, parts)
-
-    _run(stream.writeStream.foreachBatch(update), checkpoint)
-    if state.version() < 0:
-        return spark.createDataFrame([(0, 0, 0)], "n_ratings bigint, n_users bigint, n_items bigint")
-    counts = {name: state.read(name).agg(F.count(F.lit(1)).alias("n")) for name in ("events", "users", "items")}
-    rows = (
-        counts["events"].select(F.col("n").alias("n_ratings"), F.lit(None).cast("bigint").alias("n_users"),
-                                F.lit(None).cast("bigint").alias("n_items"))
-        .unionByName(counts["users"].select(F.lit(None).cast("bigint").alias("n_ratings"), F.col("n").alias("n_users"),
-                                            F.lit(None).cast("bigint").alias("n_items")))
-        .unionByName(counts["items"].select(F.lit(None).cast("bigint").alias("n_ratings"),
-                                            F.lit(None).cast("bigint").alias("n_users"), F.col("n").alias("n_items")))
-    )
-    return rows.agg(*[F.max(c).alias(c) for c in ("n_ratings", "n_users", "n_items")])
+    clean = stream.filter(quarantine_reason().isNull())
+    names = {"event_id": "n_ratings", "user_id": "n_users", "item_id": "n_items"}
+    totals = {}
+    for column, name in names.items():
+        root = f"{state_root}/{name}"
+        _running_count(clean, column, root, f"{checkpoint}/{name}")
+        if list_dir(spark, root):
+            latest = spark.read.parquet(root).orderBy(F.col("batch").desc()).limit(1)
+            totals[name] = latest.select(F.col("n").alias(name))
+        else:
+            totals[name] = spark.createDataFrame([(0,)], f"{name} bigint")
+    parts = [
+        totals[name].select(*[(F.col(name) if other == name else F.lit(None).cast("bigint")).alias(other)
+                              for other in names.values()])
+        for name in names.values()
+    ]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return union.agg(*[F.max(c).alias(c) for c in names.values()])
 
 
 def stream_item_daily_counts(stream: DataFrame, state_root: str, checkpoint: str) -> DataFrame:
     """Per item and UTC day of ``rated_at``: ratings and mean, updated by late records.
 
     Deduplication and the running per-(item, day) sums are streaming state; no
-    watermark drops late records, so every record counts in its own day.  Each
-    batch's full result is written as a new version.
+    watermark drops late records, so every record counts in its own day, and
+    earlier days change when late records arrive.  Update mode emits only the
+    groups a batch changed, written under ``changes/batch=<id>``; the result is
+    the latest change of every group.
     """
     spark = stream.sparkSession
     clean = stream.filter(quarantine_reason().isNull()).dropDuplicates(["event_id"])
     counts = clean.groupBy("item_id", utc_day(F.col("rated_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum")
     )
-    state = VersionedSnapshot(spark, state_root)
 
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > state.version():
-            state.commit(batch_id, {"counts": batch})
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{state_root}/changes/batch={batch_id}"
+        )
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write_snapshot), checkpoint)
-    snap = state.read("counts")
-    if snap is None:
+    _run(counts.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint)
+    if not list_dir(spark, f"{state_root}/changes"):
         return spark.createDataFrame([], "item_id bigint, day date, n_ratings bigint, avg_rating double")
-    return snap.select("item_id", "day", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"))
+    log = spark.read.parquet(f"{state_root}/changes")
+    last = log.groupBy("item_id", "day").agg(F.max(F.struct("batch", "n_ratings", "rating_sum")).alias("_c"))
+    return last.select(
+        "item_id",
+        "day",
+        F.col("_c.n_ratings").alias("n_ratings"),
+        (F.col("_c.rating_sum") / F.col("_c.n_ratings")).alias("avg_rating"),
+    )
 
 
 def stream_rating_predictions(stream: DataFrame, model: FactorModel, output: str, checkpoint: str) -> DataFrame:

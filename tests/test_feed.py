@@ -79,12 +79,15 @@ def test_stream_upsert_and_summary_match_batch(spark, scratch):
     _landing(spark, landing, [rows[:2], rows[2:5], rows[1:]])
     src = lambda: stream.feed_stream(spark, f"{landing}/*", "*.parquet")
     latest = stream.stream_rating_upsert(src(), f"{scratch}/t", f"{scratch}/ck1")
+    _log(spark, rows[:3]).coalesce(1).write.parquet(f"{landing}/part-8")  # redeliveries after a restart
     again = stream.stream_rating_upsert(src(), f"{scratch}/t", f"{scratch}/ck1")
     clean, _ = feed.ingest_rating_log(_log(spark, rows))
     expected = sorted(feed.latest_ratings(clean).select(*feed.LATEST_COLUMNS).collect())
     assert sorted(latest.collect()) == expected == sorted(again.collect())
     summary = stream.stream_ratings_summary(src(), f"{scratch}/s", f"{scratch}/ck2").first()
     assert (summary.n_ratings, summary.n_users, summary.n_items) == (4, 2, 2)
+    summary = stream.stream_ratings_summary(src(), f"{scratch}/s", f"{scratch}/ck2").first()
+    assert (summary.n_ratings, summary.n_users, summary.n_items) == (4, 2, 2)
     daily = {(r.item_id, r.day): r for r in stream.stream_item_daily_counts(src(), f"{scratch}/d", f"{scratch}/ck3").collect()}
     assert daily[(7, dt.date(2026, 2, 27))].n_ratings == 1
     assert daily[(7, dt.date(2026, 3, 1))].n_ratings == 2
