@@ -37,6 +37,11 @@ def split_spaces(trimmed: Column) -> Column:
     return F.split(trimmed, r" +")
 
 
+def token(tokens: Column, index: int) -> Column:
+    """The ``index``-th token (0-based), or null when the line has fewer tokens."""
+    return F.try_element_at(tokens, F.lit(index + 1))
+
+
 def matches(col: Column, pattern: str) -> Column:
     """True when the whole string matches ``pattern``."""
     return col.rlike(f"^({pattern})$")
@@ -54,3 +59,14 @@ def fail_unless(ok: Column, message: Column) -> Column:
 def location(path: Column, pos: Column) -> Column:
     """``path:pos`` text naming a line in an error message."""
     return F.concat(path, F.lit(":"), pos.cast("string"))
+
+
+def with_reason(df, reason: Column, name: str = "reason"):
+    """``df`` plus a ``reason`` column produced by a one-row generator.
+
+    Filters on a column computed by a projection are pushed below it with the
+    expression inlined, which would run the parsing expressions again inside
+    the filter.  A generator's output cannot be pushed through, so the parse
+    runs once per line however the reason is filtered on afterwards.
+    """
+    return df.select("*", F.inline(F.array(F.struct(reason.alias(name)))))

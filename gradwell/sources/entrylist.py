@@ -19,6 +19,7 @@ from gradwell.functions.text import (
     location,
     matches,
     split_whitespace,
+    token,
     trim_control,
 )
 
@@ -53,9 +54,9 @@ def read_entry_features(lines: DataFrame, prefix: str = "entry/ad/") -> DataFram
     ``(row, col)`` entries stay separate rows here.
     """
     tok = _tokens(lines, prefix, ".X")
-    row = F.col("tok").getItem(0)
-    col = F.col("tok").getItem(1)
-    val = F.col("tok").getItem(2)
+    row = token(F.col("tok"), 0)
+    col = token(F.col("tok"), 1)
+    val = token(F.col("tok"), 2)
     ok = (
         (F.size("tok") == 3)
         & matches(row, INTEGER)
@@ -82,8 +83,8 @@ def read_entry_labels(lines: DataFrame, prefix: str = "entry/ad/") -> DataFrame:
     twice gives two rows.
     """
     tok = _tokens(lines, prefix, ".Y")
-    row = F.col("tok").getItem(0)
-    val = F.col("tok").getItem(2)
+    row = token(F.col("tok"), 0)
+    val = token(F.col("tok"), 2)
     ok = (F.size("tok") == 3) & matches(row, INTEGER) & matches(val, DECIMAL)
     typed = tok.filter(fail_unless(ok, _message("label"))).select(
         "path",

@@ -20,7 +20,9 @@ from gradwell.functions.text import (
     location,
     matches,
     split_spaces,
+    token,
     trim_control,
+    with_reason,
 )
 
 FEATURES_TYPE = "struct<size:int,indices:array<int>,values:array<double>>"
@@ -50,7 +52,7 @@ def parse_libsvm_lines(lines: DataFrame) -> DataFrame:
         "path",
         "pos",
         "line",
-        toks.getItem(0).alias("_label"),
+        token(toks, 0).alias("_label"),
         F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0))).alias("_pairs"),
     )
     pair_ok = F.forall("_pairs", lambda p: matches(p, f"[0-9]+:{DECIMAL}"))
@@ -73,15 +75,9 @@ def parse_libsvm_lines(lines: DataFrame) -> DataFrame:
         .when(~index_ok, F.lit(REASON_INDEX))
         .when(~ordered, F.lit(REASON_ORDER))
     )
-    return parsed.select(
-        "path",
-        "pos",
-        "line",
-        _safe_double(F.col("_label")).alias("label"),
-        "idx",
-        "vals",
-        reason.alias("reason"),
-    )
+    typed = parsed.select("path", "pos", "line", _safe_double(F.col("_label")).alias("label"), "idx", "vals",
+                          "_label", "_pair_ok")
+    return with_reason(typed, reason).drop("_label", "_pair_ok")
 
 
 def _safe_double(col: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradwell.functions.text import (
@@ -13,7 +13,9 @@ from gradwell.functions.text import (
     location,
     matches,
     split_whitespace,
+    token,
     trim_control,
+    with_reason,
 )
 
 REASON_TOKENS = "tokens"  # not exactly three tokens
@@ -28,23 +30,26 @@ def _parsed(lines: DataFrame, prefix: str) -> DataFrame:
         .filter(is_kept(F.col("_t"), "%"))
     )
     tok = split_whitespace(F.col("_t"))
-    user, item, rating = tok.getItem(0), tok.getItem(1), tok.getItem(2)
-    numbers_ok = matches(user, INTEGER) & matches(item, INTEGER) & matches(rating, DECIMAL)
+    user, item, rating = token(tok, 0), token(tok, 1), token(tok, 2)
     user_id = user.try_cast("bigint")
     item_id = item.try_cast("bigint")
-    reason: Column = (
-        F.when(F.size(tok) != 3, F.lit(REASON_TOKENS))
-        .when(~numbers_ok | user_id.isNull() | item_id.isNull(), F.lit(REASON_NUMBER))
-    )
-    return kept.select(
+    typed = kept.select(
         "path",
         "pos",
         "line",
         user_id.alias("user_id"),
         item_id.alias("item_id"),
         F.when(matches(rating, DECIMAL), rating.cast("double")).alias("rating"),
-        reason.alias("reason"),
+        tok.alias("_tok"),
+    )
+    tok = F.col("_tok")
+    user, item, rating = token(tok, 0), token(tok, 1), token(tok, 2)
+    numbers_ok = matches(user, INTEGER) & matches(item, INTEGER) & matches(rating, DECIMAL)
+    reason = (
+        F.when(F.size(tok) != 3, F.lit(REASON_TOKENS))
+        .when(~numbers_ok | F.col("user_id").isNull() | F.col("item_id").isNull(), F.lit(REASON_NUMBER))
     )
+    return with_reason(typed, reason).drop("_tok")
 
 
 def read_ratings(lines: DataFrame, prefix: str = "ratings/main/", precision: str = "double") -> DataFrame:
