@@ -14,6 +14,20 @@ INTEGER = r"[+-]?[0-9]+"
 INT_MAX = 2147483647
 
 
+def spread(df):
+    """``df`` spread over the default parallelism when it has fewer partitions.
+
+    A large file stored as one row group is read by one task; the parsing
+    expressions are CPU-heavy, so such input is redistributed round-robin
+    first.  Input that already has enough splits is returned unchanged, so
+    large datasets are never shuffled for this.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def trim_control(col: Column) -> Column:
     """Strip leading and trailing characters of code 0 to 32 (blanks and controls).
 

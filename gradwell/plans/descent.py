@@ -328,7 +328,16 @@ class WeightStore:
 
     def write(self, weights: DataFrame, name: str, keep: bool = False) -> DataFrame:
         path = f"{self.root}/{name}"
-        weights.coalesce(self.files).write.mode("overwrite").parquet(path)
+        # Step tables are written by one job and read by the next step only, so
+        # the direct (version 2) commit without a success marker is enough and
+        # saves renames on every step.
+        (
+            weights.coalesce(self.files)
+            .write.mode("overwrite")
+            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .parquet(path)
+        )
         self._release_persisted()
         if self._last is not None and self._last not in self._kept:
             delete_path(self.spark, self._last)

@@ -19,6 +19,7 @@ from gradwell.functions.text import (
     location,
     matches,
     split_whitespace,
+    spread,
     token,
     trim_control,
 )
@@ -38,7 +39,8 @@ def clean_lines(lines: DataFrame, prefix: str = "entry/") -> DataFrame:
 
 
 def _tokens(lines: DataFrame, prefix: str, suffix: str) -> DataFrame:
-    cleaned = clean_lines(lines, prefix).filter(F.col("path").endswith(suffix))
+    selected = lines.filter(F.col("path").startswith(prefix) & F.col("path").endswith(suffix))
+    cleaned = clean_lines(spread(selected), prefix)
     return cleaned.select("path", "pos", split_whitespace(F.col("line")).alias("tok"))
 
 

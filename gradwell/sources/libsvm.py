@@ -20,6 +20,7 @@ from gradwell.functions.text import (
     location,
     matches,
     split_spaces,
+    spread,
     token,
     trim_control,
     with_reason,
@@ -46,7 +47,7 @@ def parse_libsvm_lines(lines: DataFrame) -> DataFrame:
     vals (array<double>), reason.
     """
     trimmed = trim_control(F.col("line"))
-    kept = lines.withColumn("_t", trimmed).filter(is_kept(F.col("_t"), "#"))
+    kept = spread(lines).withColumn("_t", trimmed).filter(is_kept(F.col("_t"), "#"))
     toks = split_spaces(F.col("_t"))
     parsed = kept.select(
         "path",

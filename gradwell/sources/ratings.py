@@ -13,6 +13,7 @@ from gradwell.functions.text import (
     location,
     matches,
     split_whitespace,
+    spread,
     token,
     trim_control,
     with_reason,
@@ -25,7 +26,7 @@ REASON_NUMBER = "number"  # an id with a decimal point or a rating that is not a
 def _parsed(lines: DataFrame, prefix: str) -> DataFrame:
     trimmed = trim_control(F.col("line"))
     kept = (
-        lines.filter(F.col("path").startswith(prefix))
+        spread(lines.filter(F.col("path").startswith(prefix)))
         .withColumn("_t", trimmed)
         .filter(is_kept(F.col("_t"), "%"))
     )

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from gradwell.operators.features import assemble_sparse_rows, entry_dimension
 from gradwell.sources import entrylist, libsvm, ratings
@@ -83,4 +82,3 @@ def test_clean_lines_keeps_inner_text(spark):
     rows = entrylist.clean_lines(lines, "entry/").collect()
     assert [r.line for r in rows] == ["A  b"]
     assert rows[0].pos == 0 and rows[0].path == "entry/a.X"
-    assert F is not None
