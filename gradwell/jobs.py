@@ -40,9 +40,9 @@ def _libsvm(spark, tables_dir, prefix=CTR) -> libsvm.LibsvmDataset:
     return libsvm.read_libsvm_dataset(_lines(spark, tables_dir, "libsvm_lines"), prefix)
 
 
-def _dataset(spark, tables_dir, prefix) -> linear_jobs.Dataset:
+def _dataset(spark, tables_dir, prefix, sized=False) -> linear_jobs.Dataset:
     return linear_jobs.read_dataset(
-        _lines(spark, tables_dir, "libsvm_lines"), _lines(spark, tables_dir, "entry_lines"), prefix
+        _lines(spark, tables_dir, "libsvm_lines"), _lines(spark, tables_dir, "entry_lines"), prefix, sized
     )
 
 
@@ -259,7 +259,7 @@ def sgd_minibatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sgd_warm_start(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ds = _dataset(spark, tables_dir, CTR)
+    ds = _dataset(spark, tables_dir, CTR, sized=True)
     stored = _model(spark, tables_dir, CTR_MODEL)
     top = stored.agg(F.max("col_id")).first()[0]
     dim = max(ds.dim, (top + 1) if top is not None else 0)
@@ -282,7 +282,7 @@ def logistic_l2_optimum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lasso_optimum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ds = _dataset(spark, tables_dir, AD_REG)
+    ds = _dataset(spark, tables_dir, AD_REG, sized=True)
     return optimum.lasso_optimum(ds.examples, ds.dim, 0.01)
 
 

@@ -97,13 +97,16 @@ class TrainingSet:
 
 def prepare(
     examples: DataFrame,
-    dim: int,
+    dim: int | None,
     keys: list[str] | None = None,
     copies: int = 1,
     partitions: int | None = None,
 ) -> TrainingSet:
     """Lay out ``examples`` (keys, label, features) as persisted long-form entries.
 
+    ``dim`` None takes the dimension from the entries (largest index plus 1),
+    in the same small job that counts the examples and checks the labels.
+
     With ``copies > 1`` every example is emitted that many times with a
     ``copy`` number that joins the key, so the replicated set is what gets
     persisted and trained on.
@@ -136,13 +139,16 @@ def prepare(
     entries = materialize(entries, StorageLevel.MEMORY_AND_DISK)
     stats = (
         entries.groupBy(*keys, "label")
-        .agg(F.lit(1).alias("one"))
+        .agg(F.max("col_id").alias("top"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(~F.col("label").isin(0.0, 1.0)).alias("bad"),
+            F.max("top").alias("top"),
         )
         .first()
     )
+    if dim is None:
+        dim = 0 if stats["top"] is None else int(stats["top"]) + 1
     return TrainingSet(entries, keys, int(stats["n"]), int(dim), int(stats["bad"]) == 0)
 
 

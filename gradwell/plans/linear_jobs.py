@@ -35,15 +35,22 @@ WEIGHTS_SCHEMA = "col_id int, weight double"
 @dataclass
 class Dataset:
     examples: DataFrame  # path, pos, label, features
-    dim: int
+    dim: int | None
 
 
-def read_dataset(libsvm_lines: DataFrame | None, entry_lines: DataFrame | None, prefix: str) -> Dataset:
-    """Examples of the dataset under ``prefix``, keyed by ``(path, pos)``."""
+def read_dataset(libsvm_lines: DataFrame | None, entry_lines: DataFrame | None, prefix: str,
+                 sized: bool = False) -> Dataset:
+    """Examples of the dataset under ``prefix``, keyed by ``(path, pos)``.
+
+    For LIBSVM input the dimension is left to the training layout (``dim``
+    None) unless ``sized`` asks for it, which costs one more pass over the
+    input.  EntryList dimensions count rows without labels, so they are always
+    taken from the feature entries.
+    """
     if prefix.startswith("entry/"):
         examples, dim = read_entrylist_dataset(entry_lines, prefix)
         return Dataset(examples.select("path", "pos", "label", "features"), dim)
-    ds = read_libsvm_dataset(libsvm_lines, prefix)
+    ds = read_libsvm_dataset(libsvm_lines, prefix, sized=sized)
     return Dataset(ds.examples, ds.dim)
 
 
@@ -190,7 +197,9 @@ def run_training_grid(spark: SparkSession, runs: DataFrame, libsvm_lines: DataFr
     ``runs`` is a small settings table (one row per run), so it is read on the
     driver.  Each dataset is parsed once and each (dataset, copies) layout is
     persisted once and shared by the runs that use it.  A run whose labels its
-    loss rejects gets one ``rejected`` row and the others continue.
+    loss rejects gets one ``rejected`` row, a run that fails otherwise (such as
+    a dataset with malformed lines) one ``failed`` row, and the others
+    continue.
     """
     configs = sorted(runs.collect(), key=lambda r: r["run_id"])
     datasets: dict[str, Dataset] = {}
@@ -198,25 +207,28 @@ def run_training_grid(spark: SparkSession, runs: DataFrame, libsvm_lines: DataFr
     rows: list[tuple] = []
     try:
         for cfg in configs:
-            prefix = cfg["dataset"]
-            if prefix not in datasets:
-                datasets[prefix] = read_dataset(libsvm_lines, entry_lines, prefix)
-            copies = int(cfg["num_dups"])
-            key = (prefix, copies)
-            if key not in layouts:
-                layouts[key] = prepare(datasets[prefix].examples, datasets[prefix].dim, copies=copies)
-            ts = layouts[key]
-            settings = DescentSettings(
-                loss=cfg["loss"],
-                penalty=cfg["reg_type"],
-                reg_param=cfg["reg_param"],
-                step_size=cfg["step_size"],
-                iterations=cfg["num_iterations"],
-                num_legs=cfg["num_legs"],
-                fraction=cfg["minibatch_fraction"],
-                seed=cfg["seed"],
-            ).normalized()
-            rows.extend(_grid_rows(cfg["run_id"], ts, settings))
+            try:
+                prefix = cfg["dataset"]
+                if prefix not in datasets:
+                    datasets[prefix] = read_dataset(libsvm_lines, entry_lines, prefix)
+                copies = int(cfg["num_dups"])
+                key = (prefix, copies)
+                if key not in layouts:
+                    layouts[key] = prepare(datasets[prefix].examples, datasets[prefix].dim, copies=copies)
+                ts = layouts[key]
+                settings = DescentSettings(
+                    loss=cfg["loss"],
+                    penalty=cfg["reg_type"],
+                    reg_param=cfg["reg_param"],
+                    step_size=cfg["step_size"],
+                    iterations=cfg["num_iterations"],
+                    num_legs=cfg["num_legs"],
+                    fraction=cfg["minibatch_fraction"],
+                    seed=cfg["seed"],
+                ).normalized()
+                rows.extend(_grid_rows(cfg["run_id"], ts, settings))
+            except Exception:  # a broken run (bad lines, bad settings) is recorded, the grid goes on
+                rows.append((cfg["run_id"], 0, None, None, None, None, None, None, "failed"))
     finally:
         for ts in layouts.values():
             ts.release()

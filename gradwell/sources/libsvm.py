@@ -85,7 +85,7 @@ def _safe_double(col: Column) -> Column:
     return F.when(matches(col, DECIMAL), col.cast("double"))
 
 
-def _features(dim: int) -> Column:
+def _features(dim: int | None) -> Column:
     return F.struct(
         F.lit(dim).cast("int").alias("size"),
         F.transform("idx", lambda i: (i - 1).cast("int")).alias("indices"),
@@ -98,7 +98,7 @@ class LibsvmDataset:
     """Parsed examples of one dataset and its feature dimension."""
 
     examples: DataFrame  # path, pos, label, features
-    dim: int
+    dim: int | None
 
 
 def checked_libsvm(lines: DataFrame, prefix: str) -> DataFrame:
@@ -120,14 +120,17 @@ def libsvm_dimension(parsed: DataFrame) -> int:
     return int(row["dim"] or 0)
 
 
-def read_libsvm_dataset(lines: DataFrame, prefix: str = "libsvm/ctr/") -> LibsvmDataset:
+def read_libsvm_dataset(lines: DataFrame, prefix: str = "libsvm/ctr/", sized: bool = True) -> LibsvmDataset:
     """Read one LIBSVM dataset: validated examples plus their dimension.
 
     The dimension scan runs once; the returned examples are lazy and are
-    re-validated when computed, so a bad line always fails the job.
+    re-validated when computed, so a bad line always fails the job.  With
+    ``sized=False`` the scan is skipped: ``dim`` is None and ``features.size``
+    null, for consumers (such as training) that take the dimension from their
+    own pass over the entries instead of reading the input twice.
     """
     parsed = checked_libsvm(lines, prefix)
-    dim = libsvm_dimension(parsed)
+    dim = libsvm_dimension(parsed) if sized else None
     examples = parsed.select("path", "pos", "label", _features(dim).alias("features"))
     return LibsvmDataset(examples, dim)
 
