@@ -8,7 +8,7 @@ with a null ``col_id`` so that it still counts), hash-partitioned and sorted by
 the example key and persisted.  Weights are a dense table ``(col_id, weight)``
 for ``col_id`` in ``0 .. dim-1``.
 
-One iteration is a single Spark job over the persisted entries:
+One iteration is one pass over the persisted entries:
 
 1. join the entries to the current weights on ``col_id``: a broadcast join
    when the weight table is below ``max_broadcast_weights`` rows (its size is
@@ -36,7 +36,7 @@ from dataclasses import dataclass, field
 from typing import Iterator
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradwell.functions.losses import (
@@ -168,14 +168,6 @@ def _weights_side(weights: DataFrame, dim: int, max_broadcast_weights: int) -> D
     return F.broadcast(weights) if dim <= max_broadcast_weights else weights
 
 
-def scored_entries(ts: TrainingSet, weights: DataFrame, max_broadcast_weights: int) -> DataFrame:
-    """Entries with ``margin``, the example's ``w . x``, on every entry row."""
-    joined = ts.entries.join(_weights_side(weights, ts.dim, max_broadcast_weights), "col_id", "left")
-    by_example = Window.partitionBy(*ts.keys)
-    term = F.coalesce(F.col("weight") * F.col("value"), F.lit(0.0))
-    return joined.withColumn("margin", F.sum(term).over(by_example))
-
-
 def example_margins(ts: TrainingSet, weights: DataFrame, max_broadcast_weights: int) -> DataFrame:
     """One row per example: ``(<key>, label, margin)``, grouped inside the key partitioning."""
     joined = ts.entries.join(_weights_side(weights, ts.dim, max_broadcast_weights), "col_id", "left")
