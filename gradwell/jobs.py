@@ -365,9 +365,7 @@ def tiled_als_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean, quarantine = feed_ops.ingest_rating_log(load_table(spark, tables_dir, "rating_log"))
-    out = fresh_path(spark, "rating-ingest")
-    feed_ops.write_ingest(clean, quarantine, out)
-    return spark.read.parquet(f"{out}/clean")
+    return feed_ops.write_ingest(clean, quarantine, fresh_path(spark, "rating-ingest"))
 
 
 def upsert_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradwell.operators.factors import FactorModel, dot
-from gradwell.session import read_text, write_text_atomically
+from gradwell.commit_log import CommitLog
 
 CLEAN_COLUMNS = ["event_id", "user_id", "item_id", "rating", "rated_at", "ingested_at", "source"]
 MICROS_PER_DAY = 86_400_000_000
@@ -61,10 +61,16 @@ def clean_events(log: DataFrame) -> DataFrame:
     return ingest_rating_log(log)[0]
 
 
-def write_ingest(clean: DataFrame, quarantine: DataFrame, output: str) -> None:
-    """Write both outputs; overwriting makes a re-run leave the same rows."""
-    clean.write.mode("overwrite").parquet(f"{output}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{output}/quarantine")
+def write_ingest(clean: DataFrame, quarantine: DataFrame, output: str) -> DataFrame:
+    """Commit both outputs as the next snapshot under ``output``; returns the clean rows.
+
+    Every run commits a complete snapshot and readers take the latest, so a
+    re-run never appends duplicates and nothing is overwritten.
+    """
+    log = CommitLog(clean.sparkSession, output)
+    number = log.latest() + 1
+    log.commit(number, {"clean": clean, "quarantine": quarantine})
+    return log.read("clean", [log.latest()])
 
 
 LATEST_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "event_id", "n_events"]
@@ -108,55 +114,56 @@ def merge_latest(target: DataFrame | None, new_records: DataFrame) -> DataFrame:
 
 
 class LatestRatingsTable:
-    """A current-ratings table stored as numbered versions under ``root``.
+    """A current-ratings table stored as numbered, write-once versions under ``root``.
 
-    A merge writes version ``v+1`` (current rows plus the ledger of merged
-    event ids) and then atomically advances the ``CURRENT`` marker, so a stop
-    mid-merge leaves the previous version in force.  Events already in the
-    ledger are skipped, which makes merging the same records again a no-op.
+    A merge commits version ``v+1`` (the current rows plus the ledger of merged
+    event ids) through a ``CommitLog``, so a stop mid-merge leaves version
+    ``v`` in force and nothing is overwritten.  Events already in the ledger
+    are skipped, which makes merging the same records again a no-op.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, root)
 
     def version(self) -> int:
-        text = read_text(self.spark, f"{self.root}/CURRENT")
-        return int(text.strip()) if text and text.strip() else -1
+        return self.log.latest()
 
     def current(self) -> DataFrame | None:
         v = self.version()
-        return None if v < 0 else self.spark.read.parquet(f"{self.root}/v={v}/rows")
+        return None if v < 0 else self.log.read("rows", [v])
 
     def ledger(self) -> DataFrame | None:
         v = self.version()
-        return None if v < 0 else self.spark.read.parquet(f"{self.root}/v={v}/events")
+        return None if v < 0 else self.log.read("events", [v])
 
     def merge(self, records: DataFrame, version: int | None = None) -> int:
-        """Merge distinct clean ``records``; returns the version written."""
+        """Merge distinct clean ``records``; returns the version in force afterwards.
+
+        With ``version`` given (a micro-batch id), a version committed before is
+        not merged again.
+        """
         v = self.version()
         nxt = v + 1 if version is None else version
-        if version is not None and version <= v:
-            return v  # this batch was merged before a restart
+        if self.log.is_committed(nxt) or nxt <= v:
+            return v
         ledger = self.ledger()
-        new = records.select(*CLEAN_COLUMNS)
+        new = records.select(*CLEAN_COLUMNS).dropDuplicates(["event_id"])
         if ledger is not None:
             new = new.join(ledger, "event_id", "left_anti")
         new = new.persist()
         rows = merge_latest(self.current(), new)
-        rows.write.mode("overwrite").parquet(f"{self.root}/v={nxt}/rows")
         events = new.select("event_id")
         if ledger is not None:
             events = ledger.unionByName(events)
-        events.write.mode("overwrite").parquet(f"{self.root}/v={nxt}/events")
+        self.log.commit(nxt, {"events": events, "rows": rows})
         new.unpersist()
-        write_text_atomically(self.spark, f"{self.root}/CURRENT", str(nxt))
-        return nxt
+        return self.version()
 
     def rows(self) -> DataFrame:
         current = self.current()
         if current is None:
-            raise ValueError(f"no merged version under {self.root}")
+            raise ValueError(f"no merged version under {self.log.root}")
         return current.select(*LATEST_COLUMNS)
 
 

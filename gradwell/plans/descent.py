@@ -331,8 +331,7 @@ class WeightStore:
         # saves renames on every step.
         (
             weights.coalesce(self.files)
-            .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+            .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .parquet(path)
         )

@@ -25,7 +25,7 @@ from gradwell.plans.descent import (
     train,
     train_legs,
 )
-from gradwell.session import list_dir, read_text, write_text_atomically
+from gradwell.commit_log import CommitLog
 from gradwell.sources.entrylist import read_entrylist_dataset
 from gradwell.sources.libsvm import read_libsvm_dataset
 
@@ -268,36 +268,27 @@ def resume_logistic_legs(spark: SparkSession, dataset: Dataset, settings: Descen
                          output: str) -> DataFrame:
     """Staged logistic training that can be stopped and restarted at ``output``.
 
-    Each completed leg's weights are written to ``output/leg=<i>`` and then the
-    progress marker ``output/PROGRESS`` is replaced atomically with that leg
-    number, so a leg is either recorded whole or not at all.  A restart with the
-    same settings reads the marker, starts from the recorded leg's weights and
-    trains only the legs after it; a half-written leg folder from a stop is
-    overwritten.  Returns ``(leg, end_iteration, col_id, weight)`` for all legs.
+    Each completed leg's weights are committed to a ``CommitLog`` at ``output``
+    under the leg number: written to a fresh folder, then recorded by a marker
+    created atomically, so a leg is either recorded whole or not at all and
+    nothing is overwritten.  A restart with the same settings starts from the
+    last committed leg's weights and trains only the legs after it.  Returns
+    ``(leg, end_iteration, col_id, weight)`` for all committed legs.
     """
     settings = replace(settings, loss="logistic").normalized()
-    marker = f"{output}/PROGRESS"
-    done_text = read_text(spark, marker)
-    done = int(done_text.strip()) if done_text and done_text.strip() else -1
-    initial = spark.read.parquet(f"{output}/leg={done}").select("col_id", "weight") if done >= 0 else None
+    log = CommitLog(spark, output)
+    done = log.latest()
+    initial = log.read("weights", [done]).select("col_id", "weight") if done >= 0 else None
     ts = prepare(dataset.examples, dataset.dim)
     store = WeightStore(spark, ts.dim)
     try:
         for result in train_legs(ts, settings, initial=initial, start_leg=done + 1, store=store):
-            (
-                result.weights.select(F.lit(result.end_iteration).alias("end_iteration"), "col_id", "weight")
-                .write.mode("overwrite")
-                .parquet(f"{output}/leg={result.leg}")
-            )
-            write_text_atomically(spark, marker, str(result.leg))
+            log.commit(result.leg, {"weights": result.weights.select(
+                F.lit(result.leg).alias("leg"), F.lit(result.end_iteration).alias("end_iteration"), "col_id", "weight"
+            )})
     finally:
         ts.release()
         store.close()
-    final_done = int((read_text(spark, marker) or "-1").strip() or -1)
-    legs = [name for name in list_dir(spark, output) if name.startswith("leg=")]
-    kept = [f"{output}/{name}" for name in legs if int(name.split("=")[1]) <= final_done]
-    return (
-        spark.read.option("basePath", output)
-        .parquet(*kept)
-        .select(F.col("leg").cast("int").alias("leg"), F.col("end_iteration").cast("int"), "col_id", "weight")
+    return log.read("weights").select(
+        F.col("leg").cast("int").alias("leg"), F.col("end_iteration").cast("int"), "col_id", "weight"
     )

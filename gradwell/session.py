@@ -63,19 +63,36 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file by writing a temporary file and renaming it."""
+def publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Atomically create the small file ``path`` holding ``text``, unless it exists.
+
+    The text is written to a temporary name first and renamed into place, so
+    readers see the whole file or none.  Returns False, leaving the existing
+    file untouched, when ``path`` is already there.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(conf)
+    if fs.exists(target):
+        return False
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex[:8]}")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    moved = bool(fs.rename(tmp, target))
+    if not moved:
+        fs.delete(tmp, False)  # the temporary file written just above
+    return moved
+
+
+def latest_marker(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """The highest-numbered marker ``<n>`` in ``folder`` and its text, or None."""
+    numbers = [int(name) for name in list_dir(spark, folder) if name.isdigit()]
+    if not numbers:
+        return None
+    top = max(numbers)
+    return top, read_text(spark, f"{folder}/{top}") or ""
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

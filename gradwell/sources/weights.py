@@ -11,6 +11,8 @@ from gradwell.plans.descent import dense_weights
 def write_weights(weights: DataFrame, output: str, dim: int | None = None) -> DataFrame:
     """Save a model's weights densely as a table and as one weight per line.
 
+    ``output`` must be a new location; existing data is never replaced.
+
     ``weights`` is a sparse ``(col_id, weight)`` table; indices without a row
     are 0 and indices at or above ``dim`` (default: the largest stored index
     plus 1) are dropped.  The table goes to ``output/table`` and the text to
@@ -23,7 +25,7 @@ def write_weights(weights: DataFrame, output: str, dim: int | None = None) -> Da
         top = weights.agg(F.max("col_id")).first()[0]
         dim = 0 if top is None else int(top) + 1
     dense = dense_weights(spark, weights, dim)
-    dense.write.mode("overwrite").parquet(f"{output}/table")
+    dense.write.parquet(f"{output}/table")
     ordered = dense.repartitionByRange("col_id").sortWithinPartitions("col_id")
-    ordered.select(F.col("weight").cast("string").alias("value")).write.mode("overwrite").text(f"{output}/text")
+    ordered.select(F.col("weight").cast("string").alias("value")).write.text(f"{output}/text")
     return spark.read.parquet(f"{output}/table")

@@ -7,8 +7,8 @@ declared schema.  Every job runs to the end of the available input
 ``checkpoint`` folder:
 
 * appends go through the parquet file sink, whose commit log makes them
-  exactly-once, or through ``foreachBatch`` writes keyed by the batch id, which
-  a replayed batch overwrites instead of duplicating;
+  exactly-once, or through ``foreachBatch`` commits keyed by the batch id
+  (``CommitLog``), which a replayed batch finds and skips;
 * redeliveries are dropped by streaming deduplication on ``event_id``
   (unbounded state, because a copy may arrive arbitrarily late);
 * tables that change (current ratings, running counts, per-day counts) are
@@ -36,7 +36,7 @@ from gradwell.operators.feed import (
     typed_records,
     utc_day,
 )
-from gradwell.session import list_dir
+from gradwell.commit_log import CommitLog
 
 FEED_SCHEMA = StructType(
     [
@@ -70,31 +70,25 @@ def _run(writer, checkpoint: str) -> None:
 def stream_rating_ingest(stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Append clean, deduplicated records to ``output/clean``; quarantine the rest.
 
-    Each micro-batch writes its rows under ``batch=<id>`` with overwrite, so a
-    batch replayed after a failure replaces its own rows.
+    Each micro-batch is committed once, by batch id, to both logs; a batch
+    replayed after a failure finds its commit and is skipped.
     """
     spark = stream.sparkSession
     unique = stream.dropDuplicates(["event_id"])
+    clean_log = CommitLog(spark, f"{output}/clean")
+    quarantine_log = CommitLog(spark, f"{output}/quarantine")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reason", quarantine_reason()).persist()
-        tagged.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(
-            f"{output}/clean/batch={batch_id}"
-        )
-        tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{output}/quarantine/batch={batch_id}"
-        )
+        clean_log.commit(batch_id, {"rows": tagged.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)})
+        quarantine_log.commit(batch_id, {"rows": tagged.filter(F.col("reason").isNotNull())})
         tagged.unpersist()
 
     _run(unique.writeStream.foreachBatch(write_batch), checkpoint)
-    return read_batches(spark, f"{output}/clean", CLEAN_COLUMNS)
-
-
-def read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Rows written by per-batch folders under ``folder``."""
-    if not list_dir(spark, folder):
-        return spark.createDataFrame([], FEED_SCHEMA).select(*columns)
-    return spark.read.option("basePath", folder).parquet(folder).select(*columns)
+    rows = clean_log.read("rows")
+    if rows is None:
+        return spark.createDataFrame([], FEED_SCHEMA).select(*CLEAN_COLUMNS)
+    return rows.select(*CLEAN_COLUMNS)
 
 
 def stream_rating_upsert(stream: DataFrame, target_root: str, checkpoint: str) -> DataFrame:
@@ -104,9 +98,9 @@ def stream_rating_upsert(stream: DataFrame, target_root: str, checkpoint: str) -
     stateful aggregation on ``(user_id, item_id)`` keeps, per pair, the largest
     ``(rated_at, ingested_at, event_id)`` record and the number of distinct
     records, and emits only the pairs a micro-batch changed (update mode).
-    Each batch's changes are written under ``changes/batch=<id>`` (a replayed
-    batch overwrites its own folder), so a batch costs work in proportion to
-    its own records, not to the table.  The table is the latest change of each
+    Each batch's changes are committed under ``changes`` by batch id (a
+    replayed batch is skipped), so a batch costs work in proportion to its own
+    records, not to the table.  The table is the latest change of each
     pair, ``latest_pairs``.
     """
     spark = stream.sparkSession
@@ -116,21 +110,21 @@ def stream_rating_upsert(stream: DataFrame, target_root: str, checkpoint: str) -
         F.count(F.lit(1)).alias("n_events"),
     )
 
+    changes = CommitLog(spark, f"{target_root}/changes")
+
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{target_root}/changes/batch={batch_id}"
-        )
+        changes.commit(batch_id, {"rows": batch.withColumn("batch", F.lit(batch_id).cast("bigint"))})
 
     _run(current.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint)
-    return latest_pairs(spark, f"{target_root}/changes")
+    return latest_pairs(spark, changes)
 
 
-def latest_pairs(spark: SparkSession, changes: str) -> DataFrame:
+def latest_pairs(spark: SparkSession, changes: CommitLog) -> DataFrame:
     """The current-ratings table from a changelog: each pair's change of the latest batch."""
-    if not list_dir(spark, changes):
+    log = changes.read("rows")
+    if log is None:
         return spark.createDataFrame([], "user_id bigint, item_id bigint, rating double, rated_at timestamp, "
                                          "event_id bigint, n_events bigint")
-    log = spark.read.parquet(changes)
     last = log.groupBy("user_id", "item_id").agg(F.max(F.struct("batch", "_b", "n_events")).alias("_c"))
     return last.select(
         "user_id",
@@ -145,10 +139,10 @@ def latest_pairs(spark: SparkSession, changes: str) -> DataFrame:
 def _running_count(stream: DataFrame, column: str, state_root: str, checkpoint: str) -> None:
     distinct = stream.select(column).dropDuplicates([column]).groupBy().agg(F.count(F.lit(1)).alias("n"))
 
+    totals = CommitLog(stream.sparkSession, state_root)
+
     def write_total(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{state_root}/batch={batch_id}"
-        )
+        totals.commit(batch_id, {"rows": batch})
 
     _run(distinct.writeStream.outputMode("complete").foreachBatch(write_total), checkpoint)
 
@@ -167,9 +161,10 @@ def stream_ratings_summary(stream: DataFrame, state_root: str, checkpoint: str)
     for column, name in names.items():
         root = f"{state_root}/{name}"
         _running_count(clean, column, root, f"{checkpoint}/{name}")
-        if list_dir(spark, root):
-            latest = spark.read.parquet(root).orderBy(F.col("batch").desc()).limit(1)
-            totals[name] = latest.select(F.col("n").alias(name))
+        log = CommitLog(spark, root)
+        last = log.latest()
+        if last >= 0:
+            totals[name] = log.read("rows", [last]).select(F.col("n").alias(name))
         else:
             totals[name] = spark.createDataFrame([(0,)], f"{name} bigint")
     parts = [
@@ -187,7 +182,7 @@ def stream_item_daily_counts(stream: DataFrame, state_root: str, checkpoint: str
     Deduplication and the running per-(item, day) sums are streaming state; no
     watermark drops late records, so every record counts in its own day, and
     earlier days change when late records arrive.  Update mode emits only the
-    groups a batch changed, written under ``changes/batch=<id>``; the result is
+    groups a batch changed, committed under ``changes`` by batch id; the result is
     the latest change of every group.
     """
     spark = stream.sparkSession
@@ -196,15 +191,15 @@ def stream_item_daily_counts(stream: DataFrame, state_root: str, checkpoint: str
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum")
     )
 
+    changes = CommitLog(spark, f"{state_root}/changes")
+
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{state_root}/changes/batch={batch_id}"
-        )
+        changes.commit(batch_id, {"rows": batch.withColumn("batch", F.lit(batch_id).cast("bigint"))})
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint)
-    if not list_dir(spark, f"{state_root}/changes"):
+    log = changes.read("rows")
+    if log is None:
         return spark.createDataFrame([], "item_id bigint, day date, n_ratings bigint, avg_rating double")
-    log = spark.read.parquet(f"{state_root}/changes")
     last = log.groupBy("item_id", "day").agg(F.max(F.struct("batch", "n_ratings", "rating_sum")).alias("_c"))
     return last.select(
         "item_id",

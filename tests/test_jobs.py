@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gradwell.plans import linear_jobs
 from gradwell.plans.descent import DescentSettings
-from gradwell.session import delete_path, write_text_atomically
 from tests.conftest import lines_frame
 
 # Made-up LIBSVM lines: a 0/1 dataset and a +1/-1 dataset.
@@ -46,17 +45,28 @@ def test_grid_isolates_rejected_runs_and_reports_legs(spark, libsvm_lines):
     assert last.objective == pytest.approx(out[(1, 1)].objective, abs=1e-12)
 
 
-def test_resumed_legs_equal_an_uninterrupted_run(spark, libsvm_lines, scratch):
+def test_resumed_legs_equal_an_uninterrupted_run(spark, libsvm_lines, scratch, monkeypatch):
+    from gradwell.commit_log import CommitLog
+
     ds = linear_jobs.read_dataset(libsvm_lines, None, "libsvm/a/")
     settings = DescentSettings(penalty="L2", reg_param=0.1, iterations=6, num_legs=3)
     full = linear_jobs.legs_table(ds, settings)
     expected = sorted((r.leg, r.end_iteration, r.col_id, r.weight) for r in full.collect())
     out = f"{scratch}/legs"
-    linear_jobs.resume_logistic_legs(spark, ds, settings, out)
-    # Simulate a stop after the first leg: progress says leg 0, later legs half written.
-    write_text_atomically(spark, f"{out}/PROGRESS", "0")
-    delete_path(spark, f"{out}/leg=2")
+    real_commit = CommitLog.commit
+
+    def stop_at_leg_one(self, number, parts):
+        if number == 1:
+            raise KeyboardInterrupt("stopped")  # simulated stop before leg 1 is recorded
+        return real_commit(self, number, parts)
+
+    monkeypatch.setattr(CommitLog, "commit", stop_at_leg_one)
+    with pytest.raises(KeyboardInterrupt):
+        linear_jobs.resume_logistic_legs(spark, ds, settings, out)
+    monkeypatch.setattr(CommitLog, "commit", real_commit)
+    assert CommitLog(spark, out).latest() == 0
     resumed = linear_jobs.resume_logistic_legs(spark, ds, settings, out)
     got = sorted((r.leg, r.end_iteration, r.col_id, r.weight) for r in resumed.collect())
     assert got == expected
-    assert len({(g[0], g[2]) for g in got}) == len(got)
+    again = linear_jobs.resume_logistic_legs(spark, ds, settings, out)
+    assert sorted((r.leg, r.end_iteration, r.col_id, r.weight) for r in again.collect()) == expected
