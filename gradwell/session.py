@@ -45,14 +45,6 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the file system Spark writes to."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is missing)."""
     jvm = spark.sparkContext._jvm
@@ -86,15 +78,6 @@ def publish(spark: SparkSession, path: str, text: str) -> bool:
     return moved
 
 
-def latest_marker(spark: SparkSession, folder: str) -> tuple[int, str] | None:
-    """The highest-numbered marker ``<n>`` in ``folder`` and its text, or None."""
-    numbers = [int(name) for name in list_dir(spark, folder) if name.isdigit()]
-    if not numbers:
-        return None
-    top = max(numbers)
-    return top, read_text(spark, f"{folder}/{top}") or ""
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small marker file through the Hadoop file system, or None when missing."""
     jvm = spark.sparkContext._jvm
