@@ -53,11 +53,6 @@ def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "row_id", "inner")
 
 
-def example_sizes(examples: DataFrame) -> DataFrame:
-    """Examples with ``nnz``, the number of stored entries of their features."""
-    return examples.withColumn("nnz", F.size("features.indices"))
-
-
 def count_examples(examples: DataFrame, copies: int = 1) -> DataFrame:
     """One row ``(n_examples, n_replicated)`` with ``n_replicated = copies * n_examples``."""
     if copies < 1:

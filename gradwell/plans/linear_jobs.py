@@ -29,7 +29,6 @@ from gradwell.commit_log import CommitLog
 from gradwell.sources.entrylist import read_entrylist_dataset
 from gradwell.sources.libsvm import read_libsvm_dataset
 
-WEIGHTS_SCHEMA = "col_id int, weight double"
 
 
 @dataclass
