@@ -83,6 +83,7 @@ class TrainingSet:
     n_examples: int
     dim: int
     labels_binary: bool
+    partitions: int = 1
     _released: bool = field(default=False, repr=False)
 
     @property
@@ -95,6 +96,28 @@ class TrainingSet:
             self._released = True
 
 
+def layout_partitions(examples: DataFrame, bytes_per_partition: int = 64 * 1024 * 1024) -> int:
+    """Partitions for the training layout, from the size of the files it reads.
+
+    One partition per ``bytes_per_partition`` of input, at least the default
+    parallelism (so every core works) and at most ``spark.sql.shuffle.partitions``
+    (the cluster's own bound).  Small inputs therefore get a handful of
+    partitions however large the configured shuffle width is, which keeps the
+    many short training steps from paying for hundreds of empty tasks.
+    """
+    spark = examples.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in examples.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = spark.sparkContext.defaultParallelism
+    wanted = -(-total // bytes_per_partition)
+    return max(1, min(ceiling, max(floor, wanted)))
+
+
 def prepare(
     examples: DataFrame,
     dim: int | None,
@@ -126,7 +149,7 @@ def prepare(
         F.col("_e.value").cast("double").alias("value"),
     )
     spark = examples.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or layout_partitions(examples)
     shared_dir(spark)
     # A reliable checkpoint in the shared folder: iterations plan against a
     # short leaf instead of the whole parsing plan, and a lost executor reloads
@@ -149,7 +172,7 @@ def prepare(
     )
     if dim is None:
         dim = 0 if stats["top"] is None else int(stats["top"]) + 1
-    return TrainingSet(entries, keys, int(stats["n"]), int(dim), int(stats["bad"]) == 0)
+    return TrainingSet(entries, keys, int(stats["n"]), int(dim), int(stats["bad"]) == 0, n_parts)
 
 
 def zero_weights(spark: SparkSession, dim: int) -> DataFrame:
@@ -374,8 +397,12 @@ def train_legs(
     sizes = batch_sizes(ts, settings.fraction, settings.seed, longest)
     # The loop's plan is fixed in advance (a broadcast join sized by the known
     # dimension, a window inside the existing key partitioning and a partial
-    # aggregate), so adaptive re-planning only adds latency to every step.
-    loop_conf = {} if settings.adaptive else {"spark.sql.adaptive.enabled": "false"}
+    # aggregate), so adaptive re-planning only adds latency to every step.  The
+    # col_id aggregate gets as many partitions as the layout, which scales with
+    # the volume of partial sums the map side produces.
+    loop_conf = {"spark.sql.shuffle.partitions": str(ts.partitions)}
+    if not settings.adaptive:
+        loop_conf["spark.sql.adaptive.enabled"] = "false"
     with _session_conf(spark, loop_conf):
         for leg, begin, end in schedule.legs:
             if leg < start_leg:
