@@ -42,7 +42,7 @@ def logistic_l2_optimum(examples: DataFrame, dim: int, reg_param: float = 0.01,
                         max_iter: int = 500, tol: float = 1e-12) -> DataFrame:
     """Weights minimizing ``mean log loss + 0.5 * lambda * |w|^2`` (labels 0/1)."""
     spark = examples.sparkSession
-    bad = examples.filter(~F.col("label").isin(0.0, 1.0)).limit(1).count()
+    bad = examples.agg(F.count_if(~F.col("label").isin(0.0, 1.0))).first()[0]
     if bad:
         raise ValueError("logistic loss needs labels 0 or 1")
     data = _ml_frame(examples, dim).persist()
