@@ -66,3 +66,17 @@ def test_penalties_per_model(spark):
     assert pen == {"a": 1.5, "b": 0.0}
     pen = {r.model: r.penalty for r in scoring.reg_penalty(table, "L2", 0.5).collect()}
     assert pen["a"] == pytest.approx(1.25)
+
+
+def test_weight_sink_round_trips_exactly_in_index_order(spark, scratch):
+    from gradwell.sources.weights import write_weights
+
+    stored = spark.createDataFrame([(0, 0.1), (3, -1e-17), (4, 1 / 3), (9, 2.0)], "col_id int, weight double")
+    dense = write_weights(stored, scratch, dim=6)
+    assert [(r.col_id, r.weight) for r in dense.orderBy("col_id").collect()] == [
+        (0, 0.1), (1, 0.0), (2, 0.0), (3, -1e-17), (4, 1 / 3), (5, 0.0)
+    ]
+    lines = spark.read.text(f"{scratch}/text")
+    files = sorted(lines.inputFiles())
+    values = [float(r.value) for f in files for r in spark.read.text(f).collect()]
+    assert values == [0.1, 0.0, 0.0, -1e-17, 1 / 3, 0.0]
