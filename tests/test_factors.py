@@ -105,3 +105,16 @@ def test_als_user_vectors_solve_their_normal_equations(spark):
 def test_als_rejects_ids_beyond_32_bits(spark):
     with pytest.raises(ValueError, match="32-bit"):
         factorization.fit_als(_ratings(spark, [(2147483648, 0, 1.0)]), factorization.AlsSettings(rank=2, iterations=1))
+
+
+def test_tiled_als_counts_follow_the_copies(spark, sf0001):
+    from gradwell import jobs
+
+    ratings = jobs.read_ratings(spark, sf0001).select("user_id", "item_id", F.col("rating").cast("float").alias("rating"))
+    fit = factorization.tiled_als(spark, ratings, 2, 3, factorization.AlsSettings(rank=3, iterations=3))
+    rep = fit.report.first()
+    assert rep.tiled_ratings == 6 * rep.n_ratings
+    assert (rep.tiled_users, rep.tiled_items) == (2 * rep.n_users, 3 * rep.n_items)
+    sides = {r.side: r["count"] for r in factorization.read_factor_table(spark, fit.factors_path).groupBy("side").count().collect()}
+    assert sides == {"user": rep.tiled_users, "item": rep.tiled_items}
+    assert rep.rmse == pytest.approx(math.sqrt(rep.se / rep.tiled_ratings), rel=1e-9)
