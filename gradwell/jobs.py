@@ -71,10 +71,13 @@ def read_libsvm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_libsvm_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    quarantine, examples = libsvm.validate_libsvm_lines(_lines(spark, tables_dir, "libsvm_lines"), "libsvm/")
+    lines = libsvm.select_prefix(_lines(spark, tables_dir, "libsvm_lines"), "libsvm/")
+    parsed = libsvm.parse_libsvm_lines(lines).persist()
+    quarantine, examples = libsvm.split_validated(parsed)
     out = fresh_path(spark, "libsvm-validation")
     quarantine.write.parquet(f"{out}/quarantine")
     examples.write.parquet(f"{out}/examples")
+    parsed.unpersist()
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -95,10 +98,12 @@ def read_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    quarantine, good = rating_src.validate_rating_lines(_lines(spark, tables_dir, "rating_lines"), "ratings/")
+    parsed = rating_src.parse_rating_lines(_lines(spark, tables_dir, "rating_lines"), "ratings/").persist()
+    quarantine, good = rating_src.split_validated(parsed)
     out = fresh_path(spark, "rating-validation")
     quarantine.write.parquet(f"{out}/quarantine")
     good.write.parquet(f"{out}/ratings")
+    parsed.unpersist()
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -147,7 +147,15 @@ def validate_libsvm_lines(lines: DataFrame, prefix: str = "libsvm/") -> tuple[Da
     reason)`` for every non-skipped line that breaks a rule; examples are the good
     lines read as ``read_libsvm`` would, sized by the good lines' largest index.
     """
-    parsed = parse_libsvm_lines(select_prefix(lines, prefix))
+    return split_validated(parse_libsvm_lines(select_prefix(lines, prefix)))
+
+
+def split_validated(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(quarantine, examples)`` from lines already parsed by ``parse_libsvm_lines``.
+
+    Callers that write both outputs persist ``parsed`` first, so the text is
+    parsed once for the dimension scan and both outputs.
+    """
     quarantine = parsed.filter(F.col("reason").isNotNull()).select("path", "pos", "line", "reason")
     good = parsed.filter(F.col("reason").isNull())
     dim = libsvm_dimension(good)

@@ -79,7 +79,16 @@ def validate_rating_lines(lines: DataFrame, prefix: str = "ratings/") -> tuple[D
     a line does not hold three tokens and ``number`` otherwise; ratings are the
     good lines as ``read_ratings`` returns them.
     """
-    parsed = _parsed(lines, prefix)
+    return split_validated(parse_rating_lines(lines, prefix))
+
+
+def parse_rating_lines(lines: DataFrame, prefix: str = "ratings/") -> DataFrame:
+    """Kept lines under ``prefix`` with typed fields and a ``reason`` (null when good)."""
+    return _parsed(lines, prefix)
+
+
+def split_validated(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(quarantine, ratings)`` from lines parsed by ``parse_rating_lines``."""
     quarantine = parsed.filter(F.col("reason").isNotNull()).select("path", "pos", "line", "reason")
     ratings = parsed.filter(F.col("reason").isNull()).select("path", "pos", "user_id", "item_id", "rating")
     return quarantine, ratings
