@@ -91,3 +91,22 @@ def test_stream_upsert_and_summary_match_batch(spark, scratch):
     daily = {(r.item_id, r.day): r for r in stream.stream_item_daily_counts(src(), f"{scratch}/d", f"{scratch}/ck3").collect()}
     assert daily[(7, dt.date(2026, 2, 27))].n_ratings == 1
     assert daily[(7, dt.date(2026, 3, 1))].n_ratings == 2
+
+
+def test_approximate_profile_is_within_five_percent(spark, sf001):
+    from gradwell import jobs
+
+    clean = jobs.ingest_rating_log(spark, sf001)
+    exact = clean.agg(F.count(F.lit(1)), F.countDistinct("user_id"), F.countDistinct("item_id")).first()
+    approx = feed.approx_ratings_summary(clean).first()
+    assert approx.n_ratings == exact[0]
+    assert abs(approx.approx_users - exact[1]) <= 0.05 * exact[1]
+    assert abs(approx.approx_items - exact[2]) <= 0.05 * exact[2]
+    counts = sorted(r[0] for r in clean.groupBy("user_id").count().select("count").collect())
+    q = {r.q: r.value for r in feed.approx_user_activity_quantiles(clean).collect()}
+    assert q[1.0] == counts[-1]
+    for level in (0.5, 0.9, 0.99):
+        lo = sum(1 for c in counts if c < q[level])
+        hi = sum(1 for c in counts if c <= q[level])
+        target = level * len(counts)
+        assert lo - 0.01 * len(counts) <= target <= hi + 0.01 * len(counts)
