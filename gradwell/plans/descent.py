@@ -319,7 +319,8 @@ class WeightStore:
     twice (the broadcast side of the margins and the side of the update), so an
     uncut plan would double with every step; ``write_interval`` above 1 trades
     that planning cost against fewer writes and suits only very short runs.
-    Superseded tables are removed; leg results stay until ``close``.
+    Superseded tables are removed as the run goes; leg results stay, and
+    ``close`` removes them when the caller has taken what it needs.
     """
 
     def __init__(self, spark: SparkSession, dim: int, root: str | None = None, write_interval: int = 1):
@@ -421,12 +422,11 @@ def train_legs(
 def train(ts: TrainingSet, settings: DescentSettings, initial: DataFrame | None = None) -> DataFrame:
     """Final weights ``(col_id, weight)`` after all legs of ``settings``.
 
-    The result is persisted in memory and the run's files are removed.
+    The result is read from the run's leg table in the shared folder (kept as
+    the job's output) and persisted; superseded step tables are already gone.
     """
     store = WeightStore(ts.spark, ts.dim)
     last = None
     for result in train_legs(ts, settings, initial, store=store):
         last = result
-    final = materialize(last.weights)
-    store.close()
-    return final
+    return materialize(last.weights)

@@ -26,6 +26,7 @@ from gradwell.plans.descent import (
     train_legs,
 )
 from gradwell.commit_log import CommitLog
+from gradwell.session import materialize
 from gradwell.sources.entrylist import read_entrylist_dataset
 from gradwell.sources.libsvm import read_libsvm_dataset
 
@@ -83,12 +84,10 @@ def legs_table(dataset: Dataset, settings: DescentSettings) -> DataFrame:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        out = out.persist()
-        out.count()
     finally:
         ts.release()
-        store.close()
-    return out
+    # The leg tables stay in the shared folder as the job's output.
+    return materialize(out)
 
 
 def leg_metrics(ts: TrainingSet, settings: DescentSettings) -> list[dict]:
