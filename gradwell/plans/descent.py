@@ -402,8 +402,13 @@ def train_legs(
     # col_id aggregate gets as many partitions as the layout, which scales with
     # the volume of partial sums the map side produces.
     loop_conf = {"spark.sql.shuffle.partitions": str(ts.partitions)}
-    if not settings.adaptive:
+    if not settings.adaptive and ts.dim <= settings.max_broadcast_weights:
         loop_conf["spark.sql.adaptive.enabled"] = "false"
+    elif ts.dim > settings.max_broadcast_weights:
+        # Wide models join on col_id by shuffle; a hot feature would make one
+        # straggler partition, which the adaptive skew-join split removes.
+        loop_conf["spark.sql.adaptive.enabled"] = "true"
+        loop_conf["spark.sql.adaptive.skewJoin.enabled"] = "true"
     with _session_conf(spark, loop_conf):
         for leg, begin, end in schedule.legs:
             if leg < start_leg:
