@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the rating feed.
 
 The feed lands as parquet files in a folder; ``feed_stream`` reads the files
-matching a name pattern in arrival order, one file per micro-batch, with a
-declared schema.  Every job runs to the end of the available input
+matching a name pattern in arrival order, a bounded number of files per
+micro-batch, with a declared schema.  Every job runs to the end of the available input
 (``availableNow``) and can be stopped and started again with the same
 ``checkpoint`` folder:
 
@@ -51,8 +51,13 @@ FEED_SCHEMA = StructType(
 )
 
 
-def feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The feed files of ``folder`` matching ``pattern`` as a stream of typed records."""
+def feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 64) -> DataFrame:
+    """The feed files of ``folder`` matching ``pattern`` as a stream of typed records.
+
+    Files are admitted in arrival order, ``files_per_batch`` per micro-batch.
+    Results do not depend on the batch boundaries: deduplication and the
+    choice of a pair's current record are independent of arrival order.
+    """
     raw = (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)

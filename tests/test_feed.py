@@ -65,7 +65,7 @@ def test_stream_ingest_survives_restart_without_duplicates(spark, scratch):
     landing = f"{scratch}/landing"
     rows = _rows()
     _landing(spark, landing, [rows[:3]])
-    feed_rows = lambda: stream.feed_stream(spark, f"{landing}/*", "*.parquet")
+    feed_rows = lambda: stream.feed_stream(spark, f"{landing}/*", "*.parquet", files_per_batch=1)
     stream.stream_rating_ingest(feed_rows(), f"{scratch}/out", f"{scratch}/ck")
     _landing(spark, f"{landing}", [])
     _log(spark, rows[1:]).coalesce(1).write.parquet(f"{landing}/part-9")  # copies arrive again later
@@ -77,7 +77,7 @@ def test_stream_upsert_and_summary_match_batch(spark, scratch):
     landing = f"{scratch}/landing"
     rows = _rows()
     _landing(spark, landing, [rows[:2], rows[2:5], rows[1:]])
-    src = lambda: stream.feed_stream(spark, f"{landing}/*", "*.parquet")
+    src = lambda: stream.feed_stream(spark, f"{landing}/*", "*.parquet", files_per_batch=1)
     latest = stream.stream_rating_upsert(src(), f"{scratch}/t", f"{scratch}/ck1")
     _log(spark, rows[:3]).coalesce(1).write.parquet(f"{landing}/part-8")  # redeliveries after a restart
     again = stream.stream_rating_upsert(src(), f"{scratch}/t", f"{scratch}/ck1")
