@@ -159,7 +159,8 @@ def prepare(
     with _session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
         laid_out = long.repartition(n_parts, *keys).sortWithinPartitions(*keys)
         entries = laid_out.checkpoint(eager=True)
-    entries = materialize(entries, StorageLevel.MEMORY_AND_DISK)
+    # The statistics below scan every partition, which also fills the cache.
+    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     stats = (
         entries.groupBy(*keys, "label")
         .agg(F.max("col_id").alias("top"))
@@ -427,11 +428,11 @@ def train_legs(
 def train(ts: TrainingSet, settings: DescentSettings, initial: DataFrame | None = None) -> DataFrame:
     """Final weights ``(col_id, weight)`` after all legs of ``settings``.
 
-    The result is read from the run's leg table in the shared folder (kept as
-    the job's output) and persisted; superseded step tables are already gone.
+    The result is the run's last leg table in the shared folder, kept as the
+    job's output; superseded step tables are already gone.
     """
     store = WeightStore(ts.spark, ts.dim)
     last = None
     for result in train_legs(ts, settings, initial, store=store):
         last = result
-    return materialize(last.weights)
+    return last.weights

@@ -26,7 +26,6 @@ from gradwell.plans.descent import (
     train_legs,
 )
 from gradwell.commit_log import CommitLog
-from gradwell.session import materialize
 from gradwell.sources.entrylist import read_entrylist_dataset
 from gradwell.sources.libsvm import read_libsvm_dataset
 
@@ -87,7 +86,7 @@ def legs_table(dataset: Dataset, settings: DescentSettings) -> DataFrame:
     finally:
         ts.release()
     # The leg tables stay in the shared folder as the job's output.
-    return materialize(out)
+    return out
 
 
 def leg_metrics(ts: TrainingSet, settings: DescentSettings) -> list[dict]:
