@@ -17,6 +17,7 @@ from gradwell.operators.scoring import classifier_report, hinge_report
 from gradwell.plans.descent import (
     DescentSettings,
     LabelError,
+    Schedule,
     TrainingSet,
     WeightStore,
     dense_weights,
@@ -275,6 +276,16 @@ def resume_logistic_legs(spark: SparkSession, dataset: Dataset, settings: Descen
     settings = replace(settings, loss="logistic").normalized()
     log = CommitLog(spark, output)
     done = log.latest()
+    last_leg = Schedule.of(settings.iterations, settings.num_legs).legs[-1][0]
+    if done < last_leg:
+        _train_remaining_legs(spark, dataset, settings, log, done)
+    return log.read("weights").select(
+        F.col("leg").cast("int").alias("leg"), F.col("end_iteration").cast("int"), "col_id", "weight"
+    )
+
+
+def _train_remaining_legs(spark: SparkSession, dataset: Dataset, settings: DescentSettings, log: CommitLog,
+                          done: int) -> None:
     initial = log.read("weights", [done]).select("col_id", "weight") if done >= 0 else None
     ts = prepare(dataset.examples, dataset.dim)
     store = WeightStore(spark, ts.dim)
@@ -286,6 +297,3 @@ def resume_logistic_legs(spark: SparkSession, dataset: Dataset, settings: Descen
     finally:
         ts.release()
         store.close()
-    return log.read("weights").select(
-        F.col("leg").cast("int").alias("leg"), F.col("end_iteration").cast("int"), "col_id", "weight"
-    )
