@@ -82,3 +82,14 @@ def test_clean_lines_keeps_inner_text(spark):
     rows = entrylist.clean_lines(lines, "entry/").collect()
     assert [r.line for r in rows] == ["A  b"]
     assert rows[0].pos == 0 and rows[0].path == "entry/a.X"
+
+
+def test_defective_dataset_fails_by_name_and_validates_line_by_line(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/libsvm_lines.parquet")
+    with pytest.raises(Exception, match="libsvm/raw/"):
+        libsvm.read_libsvm(lines, "libsvm/raw/").collect()
+    quarantine, good = libsvm.validate_libsvm_lines(lines, "libsvm/raw/")
+    parsed = libsvm.parse_libsvm_lines(libsvm.select_prefix(lines, "libsvm/raw/"))
+    assert quarantine.count() + good.count() == parsed.count()
+    assert quarantine.count() > 0 and good.count() > 0
+    assert quarantine.groupBy("path", "pos").count().filter("count > 1").count() == 0
