@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from gradwell.llm.rows import text_or_empty
+from gradwell.llm.rows import shuffles_removed, text_or_empty
 
 INDEX_COLUMNS = "digest string, keep_id bigint"
 
@@ -49,13 +49,9 @@ class DigestIndex:
     def add_new(self, groups: DataFrame) -> None:
         """Append the rows (digest, keep_id) whose digest the index lacks."""
         new = groups.select("digest", "keep_id").hint("merge").join(self.read(), "digest", "left_anti")
-        (
-            new.write.format("parquet")
-            .bucketBy(self.buckets, "digest")
-            .sortBy("digest")
-            .mode("append")
-            .saveAsTable(self.table)
-        )
+        with shuffles_removed(self.spark):
+            table = new.write.format("parquet").bucketBy(self.buckets, "digest").sortBy("digest")
+            table.mode("append").saveAsTable(self.table)
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,8 +12,8 @@ has one, and equal windows have the same.
 2. The remaining phrases form a dictionary of distinct phrases, each with the
    smallest document that holds it.
 3. Distinct phrases that share a trigger can overlap in part, as they do where a
-   repeated passage begins or ends.  Their suffixes are put in order by Spark's
-   shuffle, cut at ``min_bytes`` bytes, because longer order cannot change the
+   repeated passage begins or ends.  Their suffixes are brought together by Spark's
+   shuffle, cut at ``min_bytes`` bytes, because what follows cannot change the
    answer; equal suffixes take the smallest document of any.
 4. Every document gathers the windows found in smaller documents.
 
@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradwell.llm.rows import text_or_empty, written
+from gradwell.llm.rows import shuffles_removed, text_or_empty, written
 from gradwell.session import fresh_path
 
 #: Bytes that the rolling hash covers.
@@ -144,7 +144,7 @@ def _shared_phrases(texts: DataFrame, shared: DataFrame, parts: int, min_bytes:
     """The phrases of every document whose trigger occurs in another one too."""
     schema = pa.schema(
         [("block", pa.int64()), ("doc_id", pa.int64()), ("mark", pa.int64()), ("start", pa.int64()), ("windows", pa.int32())]
-        + [("trigger", pa.int64()), ("phrase", pa.binary()), ("content", pa.binary())]
+        + [("trigger", pa.int64()), ("phrase", pa.int64()), ("content", pa.binary())]
     )
 
     def find(texts: pa.Table, shared: pa.Table) -> pa.Table:
@@ -163,37 +163,35 @@ def _shared_phrases(texts: DataFrame, shared: DataFrame, parts: int, min_bytes:
             n = len(content)
             columns = [np.full(n, texts[c][i].as_py()) for c in ("block", "doc_id", "mark")] + [start, windows.astype(np.int32), trigger]
             columns = [pa.array(c) for c in columns]
-            columns += [pa.array(map(xxhash.xxh128_digest, content), pa.binary()), pa.array(content, pa.binary())]
+            phrase = np.frombuffer(b"".join(map(xxhash.xxh64_digest, content)), np.int64)
+            columns += [pa.array(phrase), pa.array(content, pa.binary())]
             out.append(pa.RecordBatch.from_arrays(columns, schema=schema))
         return pa.Table.from_batches(out, schema)
 
     return texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        find, "block long, doc_id long, mark long, start long, windows int, trigger long, phrase binary, content binary"
+        find, "block long, doc_id long, mark long, start long, windows int, trigger long, phrase long, content binary"
     )
 
 
 def _first_documents(found: DataFrame, min_bytes: int) -> DataFrame:
-    """(phrase, first, firsts): the smallest document with each phrase and, where they can differ, with each window."""
-    dictionary = written(
-        found.groupBy("phrase").agg(
-            F.min("doc_id").alias("first"), F.first("trigger").alias("trigger"), F.first("content").alias("content")
-        ),
-        "phrases",
+    """(trigger, phrase, first, firsts): the smallest document with each phrase and, where they can differ, with each window."""
+    dictionary = written(found.groupBy("trigger", "phrase").agg(F.min("doc_id").alias("first")), "phrases")
+    several = dictionary.groupBy("trigger").agg(F.count("*").alias("n")).filter("n > 1")
+    partial = written(
+        found.join(several, "trigger", "left_semi").groupBy("trigger", "phrase", "content").agg(F.min("doc_id").alias("first")),
+        "partial-phrases",
     )
-    several = dictionary.groupBy("trigger").agg(F.count("*").alias("n")).filter("n > 1").select("trigger")
-    suffixes = (
-        dictionary.join(several, "trigger")
-        .withColumn("i", F.explode(F.sequence(F.lit(1), F.length("content") - min_bytes + 1)))
-        .select("phrase", "i", "first", F.substring("content", F.col("i"), F.lit(min_bytes)).alias("suffix"))
+    suffixes = partial.withColumn("i", F.explode(F.sequence(F.lit(1), F.length("content") - min_bytes + 1))).select(
+        "trigger", "phrase", "i", "first", F.xxhash64(F.substring("content", F.col("i"), F.lit(min_bytes))).alias("suffix")
     )
-    suffixes = written(suffixes, "suffixes")
-    smallest = suffixes.groupBy("suffix").agg(F.min("first").alias("smallest"))
+    # Equal suffixes have the same trigger, so the pair tells them apart with 128 bits.
+    smallest = suffixes.groupBy("trigger", "suffix").agg(F.min("first").alias("smallest"))
     firsts = (
-        suffixes.join(smallest, "suffix")
-        .groupBy("phrase")
+        suffixes.join(smallest, ["trigger", "suffix"])
+        .groupBy("trigger", "phrase")
         .agg(F.array_sort(F.collect_list(F.struct("i", "smallest"))).getField("smallest").alias("firsts"))
     )
-    return dictionary.select("phrase", "first").join(firsts, "phrase", "left")
+    return dictionary.join(firsts, ["trigger", "phrase"], "left")
 
 
 OUTPUT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -208,7 +206,8 @@ def _cut(texts: DataFrame, repeats: DataFrame, min_bytes: int) -> DataFrame:
     def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
         repeats = repeats.sort_by("doc_id")
         owner, mark, start = (repeats[c].to_numpy() for c in ("doc_id", "mark", "start"))
-        length, firsts = repeats["windows"].to_numpy(), repeats["firsts"]
+        length, firsts = repeats["windows"].to_numpy(), repeats["firsts"].combine_chunks()
+        partly = firsts.is_valid().to_numpy(zero_copy_only=False)
         out = []
         for doc_id, own, text in zip(texts["doc_id"].to_pylist(), texts["mark"].to_pylist(), texts["text"]):
             text = text.as_py()
@@ -217,11 +216,14 @@ def _cut(texts: DataFrame, repeats: DataFrame, min_bytes: int) -> DataFrame:
             kept, removed, spans = text, 0, 0
             if len(found):
                 change = np.zeros(len(text) + 1, np.int32)
-                for k in found.tolist():
-                    each = firsts[k].as_py()
-                    at = np.arange(length[k]) if each is None else np.flatnonzero(np.array(each) < doc_id)
-                    np.add.at(change, at + start[k], 1)
-                    np.add.at(change, at + start[k] + min_bytes, -1)
+                fully = found[~partly[found]]
+                begins, ends = [start[fully]], [start[fully] + length[fully] + min_bytes - 1]
+                for k in found[partly[found]].tolist():
+                    at = np.flatnonzero(firsts[k].values.to_numpy() < doc_id) + start[k]
+                    begins.append(at)
+                    ends.append(at + min_bytes)
+                np.add.at(change, np.concatenate(begins), 1)
+                np.add.at(change, np.concatenate(ends), -1)
                 gone = np.cumsum(change[:-1]) > 0
                 removed = int(gone.sum())
                 spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
@@ -262,21 +264,20 @@ def remove_repeats(
     buckets = max(4, total // (4 * block_bytes) + 1)
     parts = 4 * buckets
     table = f"passages_{uuid.uuid4().hex}"
-    (
+    blocks = (
         texts.join(copies.select("doc_id", "mark"), ["doc_id", "mark"], "left_anti")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(4 * buckets)))
         .repartition(buckets, "block")
-        .write.bucketBy(buckets, "block")
-        .sortBy("block")
-        .option("path", fresh_path(spark, "passages"))
-        .saveAsTable(table)
     )
+    with shuffles_removed(spark):
+        path = fresh_path(spark, "passages")
+        blocks.write.bucketBy(buckets, "block").sortBy("block").option("path", path).saveAsTable(table)
     blocks = spark.table(table)
     shared = written(_shared_triggers(blocks, parts, min_bytes), "triggers")
     found = written(_shared_phrases(blocks, shared, parts, min_bytes), "shared-phrases")
     repeats = (
-        found.select("block", "doc_id", "mark", "start", "windows", "phrase")
-        .join(_first_documents(found, min_bytes), "phrase")
+        found.select("block", "doc_id", "mark", "start", "windows", "trigger", "phrase")
+        .join(_first_documents(found, min_bytes), ["trigger", "phrase"])
         .filter("first < doc_id or exists(firsts, x -> x < doc_id)")
         .select("block", "doc_id", "mark", "start", "windows", F.expr("if(first < doc_id, null, firsts)").alias("firsts"))
     )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradwell.session import fresh_path
@@ -32,6 +35,24 @@ def one_row_per_id(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return docs.join(repeated, id_col, "left_anti").select(docs.columns).unionByName(once)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each write inside the block when it ends.
+
+    What is written replaces them, so they would only fill the disks.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
@@ -39,5 +60,6 @@ def written(df: DataFrame, label: str) -> DataFrame:
     the size of the table when it chooses how to join it.
     """
     path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
