@@ -29,7 +29,7 @@ import uuid
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradwell.llm.rows import shuffles_removed, text_or_empty, written
@@ -173,25 +173,36 @@ def _shared_phrases(texts: DataFrame, shared: DataFrame, parts: int, min_bytes:
     )
 
 
-def _first_documents(found: DataFrame, min_bytes: int) -> DataFrame:
-    """(trigger, phrase, first, firsts): the smallest document with each phrase and, where they can differ, with each window."""
+def _suffixes(phrases: DataFrame, min_bytes: int) -> DataFrame:
+    """One row for every window of the phrases; equal windows have the same trigger and the same ``suffix``."""
+    return phrases.withColumn("i", F.explode(F.sequence(F.lit(1), F.length("content") - min_bytes + 1))).select(
+        "trigger", "phrase", "i", "first", F.xxhash64(F.substring("content", F.col("i"), F.lit(min_bytes))).alias("suffix")
+    )
+
+
+def _first_documents(found: DataFrame, min_bytes: int, at_once: int = 10_000) -> DataFrame:
+    """(trigger, phrase, first, firsts): the smallest document with each phrase and, where they can differ, with each window.
+
+    The phrases of one trigger are compared inside one task.  A trigger with more
+    than ``at_once`` distinct phrases is too much for that: its windows are
+    shuffled one by one.
+    """
     dictionary = written(found.groupBy("trigger", "phrase").agg(F.min("doc_id").alias("first")), "phrases")
     several = dictionary.groupBy("trigger").agg(F.count("*").alias("n")).filter("n > 1")
     partial = written(
-        found.join(several, "trigger", "left_semi").groupBy("trigger", "phrase", "content").agg(F.min("doc_id").alias("first")),
+        found.join(several, "trigger").groupBy("trigger", "n", "phrase", "content").agg(F.min("doc_id").alias("first")),
         "partial-phrases",
     )
-    suffixes = partial.withColumn("i", F.explode(F.sequence(F.lit(1), F.length("content") - min_bytes + 1))).select(
-        "trigger", "phrase", "i", "first", F.xxhash64(F.substring("content", F.col("i"), F.lit(min_bytes))).alias("suffix")
-    )
-    # Equal suffixes have the same trigger, so the pair tells them apart with 128 bits.
-    smallest = suffixes.groupBy("trigger", "suffix").agg(F.min("first").alias("smallest"))
-    firsts = (
-        suffixes.join(smallest, ["trigger", "suffix"])
-        .groupBy("trigger", "phrase")
-        .agg(F.array_sort(F.collect_list(F.struct("i", "smallest"))).getField("smallest").alias("firsts"))
-    )
-    return dictionary.join(firsts, ["trigger", "phrase"], "left")
+    few = partial.filter(F.col("n") <= at_once).repartition("trigger")
+    near = _suffixes(few, min_bytes).withColumn("smallest", F.min("first").over(Window.partitionBy("trigger", "suffix")))
+    many = _suffixes(partial.filter(F.col("n") > at_once), min_bytes)
+    far = many.join(many.groupBy("trigger", "suffix").agg(F.min("first").alias("smallest")), ["trigger", "suffix"])
+
+    def gathered(windows: DataFrame) -> DataFrame:
+        each = F.array_sort(F.collect_list(F.struct("i", "smallest"))).getField("smallest")
+        return windows.groupBy("trigger", "phrase").agg(each.alias("firsts"))
+
+    return dictionary.join(gathered(near).unionByName(gathered(far)), ["trigger", "phrase"], "left")
 
 
 OUTPUT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -271,7 +282,7 @@ def remove_repeats(
     )
     with shuffles_removed(spark):
         path = fresh_path(spark, "passages")
-        blocks.write.bucketBy(buckets, "block").sortBy("block").option("path", path).saveAsTable(table)
+        blocks.write.bucketBy(buckets, "block").sortBy("block").option("compression", "zstd").option("path", path).saveAsTable(table)
     blocks = spark.table(table)
     shared = written(_shared_triggers(blocks, parts, min_bytes), "triggers")
     found = written(_shared_phrases(blocks, shared, parts, min_bytes), "shared-phrases")

@@ -61,5 +61,5 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """
     path = fresh_path(df.sparkSession, label)
     with shuffles_removed(df.sparkSession):
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
