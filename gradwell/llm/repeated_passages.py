@@ -246,7 +246,7 @@ def _cut(texts: DataFrame, repeats: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 16 << 20, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 << 20, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Remove from every text what documents with smaller ids already hold.
 
