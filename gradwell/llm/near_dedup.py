@@ -25,6 +25,8 @@ from gradwell.llm.rows import text_or_empty, written
 
 #: The bits of each byte value, highest first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+#: With so few bits left to differ in, a shard is small whatever it holds and is not divided again.
+FEW_BITS = 9
 _LANES = (np.arange(8) * 256).astype(np.int64)
 
 
@@ -127,8 +129,8 @@ def links(nodes: DataFrame, radius: int, shard_size: int = 512) -> DataFrame:
     """Links (a, b) that connect all nodes within ``radius`` bits, directly or through others.
 
     ``nodes`` has ``node`` and a distinct ``fingerprint``.  No shard with more than
-    ``shard_size`` fingerprints is searched: it is divided again, until so few
-    bits are free that it cannot hold more.
+    ``shard_size`` fingerprints is searched: it is divided again, until only
+    ``FEW_BITS`` bits are free.
     """
 
     @F.arrow_udf(ArrayType(StructType([StructField("a", LongType()), StructField("b", LongType())])))
@@ -149,9 +151,10 @@ def links(nodes: DataFrame, radius: int, shard_size: int = 512) -> DataFrame:
         rows = rows.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = rows.groupBy("mask", "key").agg(F.count("*").alias("n")).filter("n > 1")
         sized = rows.join(written(sizes, "shards"), ["mask", "key"])
-        small = sized.filter(F.col("n") <= shard_size).groupBy("mask", "key").agg(F.collect_list(members).alias("shard"))
+        crowded = F.col("n") > (shard_size if 64 - masks[0].bit_count() > FEW_BITS else 1 << 64 - min(m.bit_count() for m in masks))
+        small = sized.filter(~crowded).groupBy("mask", "key").agg(F.collect_list(members).alias("shard"))
         found.append(written(small.select(F.inline(search("shard"))), "links"))
-        large = written(sized.filter(F.col("n") > shard_size).select("node", "fingerprint", "mask"), "large-shards")
+        large = written(sized.filter(crowded).select("node", "fingerprint", "mask"), "large-shards")
         if large.isEmpty():
             break
         finer = {m: _split_mask(m, radius + 1) for m in masks}
