@@ -36,8 +36,13 @@ def _lines(spark, tables_dir, name):
     return load_table(spark, tables_dir, name)
 
 
-def _libsvm(spark, tables_dir, prefix=CTR) -> libsvm.LibsvmDataset:
-    return libsvm.read_libsvm_dataset(_lines(spark, tables_dir, "libsvm_lines"), prefix)
+def _libsvm(spark, tables_dir, prefix=CTR, sized=True) -> libsvm.LibsvmDataset:
+    return libsvm.read_libsvm_dataset(_lines(spark, tables_dir, "libsvm_lines"), prefix, sized)
+
+
+def _examples(spark, tables_dir, prefix=CTR) -> DataFrame:
+    """Examples for jobs that have no use for the dimension, without the scan that finds it."""
+    return _libsvm(spark, tables_dir, prefix, sized=False).examples
 
 
 def _dataset(spark, tables_dir, prefix, sized=False) -> linear_jobs.Dataset:
@@ -141,11 +146,11 @@ def count_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feature_ops.label_balance(read_libsvm(spark, tables_dir))
+    return feature_ops.label_balance(_examples(spark, tables_dir))
 
 
 def feature_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feature_ops.feature_frequency(read_libsvm(spark, tables_dir))
+    return feature_ops.feature_frequency(_examples(spark, tables_dir))
 
 
 def replicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,11 +184,11 @@ def repeated_rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Scoring saved linear models ---------------------------------------------------
 
 def predict_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.predict_linear(_libsvm(spark, tables_dir, AD_REG).examples, _model(spark, tables_dir, AD_MODEL))
+    return scoring.predict_linear(_examples(spark, tables_dir, AD_REG), _model(spark, tables_dir, AD_MODEL))
 
 
 def predict_class(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.predict_class(read_libsvm(spark, tables_dir), _model(spark, tables_dir, CTR_MODEL))
+    return scoring.predict_class(_examples(spark, tables_dir), _model(spark, tables_dir, CTR_MODEL))
 
 
 def regression_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +259,7 @@ def minibatch_sample(spark: SparkSession, tables_dir: str, seed: int = 42, itera
                      fraction: float = 1.0) -> DataFrame:
     from gradwell.functions.losses import sample_draw, sample_threshold
 
-    examples = read_libsvm(spark, tables_dir)
+    examples = _examples(spark, tables_dir)
     keep = sample_draw(seed, iteration, F.col("path"), F.col("pos")) < F.lit(sample_threshold(fraction))
     return examples.filter(keep).select("path", "pos")
 
@@ -412,7 +417,9 @@ def daily_rating_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------------------
 
 def _feed(spark, tables_dir):
-    return stream_ops.feed_stream(spark, tables_dir, "rating_log.parquet")
+    load_table(spark, tables_dir, "rating_log")  # fails when there is no feed
+    # As a pattern the path can be one file as well as a folder of part files.
+    return stream_ops.feed_stream(spark, f"{tables_dir.rstrip('/')}/rating_log.parque[t]")
 
 
 def stream_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,25 +97,18 @@ class TrainingSet:
 
 
 def layout_partitions(examples: DataFrame, bytes_per_partition: int = 64 * 1024 * 1024) -> int:
-    """Partitions for the training layout, from the size of the files it reads.
+    """Partitions for the training layout, from the size of the tables it reads.
 
-    One partition per ``bytes_per_partition`` of input, at least the default
-    parallelism (so every core works) and at most ``spark.sql.shuffle.partitions``
-    (the cluster's own bound).  Small inputs therefore get a handful of
-    partitions however large the configured shuffle width is, which keeps the
-    many short training steps from paying for hundreds of empty tasks.
+    One partition per ``bytes_per_partition`` of input, and at least the default
+    parallelism, so every core works.  The number follows the input without a
+    ceiling: small inputs get a handful of partitions however large the session's
+    shuffle width is, and large ones stay at a size that a task can hold.
     """
     spark = examples.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in examples.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = spark.sparkContext.defaultParallelism
-    wanted = -(-total // bytes_per_partition)
-    return max(1, min(ceiling, max(floor, wanted)))
+    leaves = examples._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    known = sum(size for size in sizes if size < 1 << 62)  # a leaf of unknown size reports the largest number
+    return max(1, spark.sparkContext.defaultParallelism, -(-known // bytes_per_partition))
 
 
 def prepare(
@@ -327,7 +320,6 @@ class WeightStore:
     def __init__(self, spark: SparkSession, dim: int, root: str | None = None, write_interval: int = 1):
         self.spark = spark
         self.root = root or fresh_path(spark, "descent")
-        self.files = max(1, dim // 1_000_000)
         self.write_interval = max(1, write_interval)
         self._steps = 0
         self._persisted: DataFrame | None = None
@@ -355,8 +347,7 @@ class WeightStore:
         # the direct (version 2) commit without a success marker is enough and
         # saves renames on every step.
         (
-            weights.coalesce(self.files)
-            .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+            weights.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .parquet(path)
         )

@@ -37,6 +37,7 @@ from gradwell.operators.feed import (
     utc_day,
 )
 from gradwell.commit_log import CommitLog
+from gradwell.session import list_dir
 
 FEED_SCHEMA = StructType(
     [
@@ -67,6 +68,29 @@ def feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", fi
     return typed_records(raw)
 
 
+def _publish(log: CommitLog, batch_id: int, batch: DataFrame, rows: DataFrame) -> None:
+    """Commit ``rows`` of a micro-batch unless an earlier attempt did.
+
+    A replayed batch is still computed in full, because its state is committed
+    only when every partition has been read.
+    """
+    if not log.commit(batch_id, {"rows": rows}):
+        batch.write.format("noop").mode("overwrite").save()
+
+
+def _check_progress(log: CommitLog, checkpoint: str) -> None:
+    """Fail when ``log`` holds batches that ``checkpoint`` does not know.
+
+    Batch numbers restart with a new checkpoint, so its batches would be taken
+    for replays and lost.
+    """
+    if log.latest() >= 0 and not list_dir(log.spark, f"{checkpoint}/offsets"):
+        raise ValueError(
+            f"{log.root} was written with another checkpoint than {checkpoint}: "
+            "restore that checkpoint, or start with a new output folder"
+        )
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -85,10 +109,11 @@ def stream_rating_ingest(stream: DataFrame, output: str, checkpoint: str) -> Dat
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reason", quarantine_reason()).persist()
-        clean_log.commit(batch_id, {"rows": tagged.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)})
-        quarantine_log.commit(batch_id, {"rows": tagged.filter(F.col("reason").isNotNull())})
+        _publish(clean_log, batch_id, tagged, tagged.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS))
+        _publish(quarantine_log, batch_id, tagged, tagged.filter(F.col("reason").isNotNull()))
         tagged.unpersist()
 
+    _check_progress(clean_log, checkpoint)
     _run(unique.writeStream.foreachBatch(write_batch), checkpoint)
     rows = clean_log.read("rows")
     if rows is None:
@@ -118,8 +143,9 @@ def stream_rating_upsert(stream: DataFrame, target_root: str, checkpoint: str) -
     changes = CommitLog(spark, f"{target_root}/changes")
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        changes.commit(batch_id, {"rows": batch.withColumn("batch", F.lit(batch_id).cast("bigint"))})
+        _publish(changes, batch_id, batch, batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
+    _check_progress(changes, checkpoint)
     _run(current.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint)
     return latest_pairs(spark, changes)
 
@@ -147,8 +173,9 @@ def _running_count(stream: DataFrame, column: str, state_root: str, checkpoint:
     totals = CommitLog(stream.sparkSession, state_root)
 
     def write_total(batch: DataFrame, batch_id: int) -> None:
-        totals.commit(batch_id, {"rows": batch})
+        _publish(totals, batch_id, batch, batch)
 
+    _check_progress(totals, checkpoint)
     _run(distinct.writeStream.outputMode("complete").foreachBatch(write_total), checkpoint)
 
 
@@ -199,8 +226,9 @@ def stream_item_daily_counts(stream: DataFrame, state_root: str, checkpoint: str
     changes = CommitLog(spark, f"{state_root}/changes")
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        changes.commit(batch_id, {"rows": batch.withColumn("batch", F.lit(batch_id).cast("bigint"))})
+        _publish(changes, batch_id, batch, batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
+    _check_progress(changes, checkpoint)
     _run(counts.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint)
     log = changes.read("rows")
     if log is None:

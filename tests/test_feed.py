@@ -110,3 +110,26 @@ def test_approximate_profile_is_within_five_percent(spark, sf001):
         hi = sum(1 for c in counts if c <= q[level])
         target = level * len(counts)
         assert lo - 0.01 * len(counts) <= target <= hi + 0.01 * len(counts)
+
+
+def test_streams_read_a_feed_of_part_files(spark, scratch):
+    from gradwell import jobs
+
+    _log(spark, _rows()).repartition(3).write.parquet(f"{scratch}/rating_log.parquet")
+    assert sorted(r.event_id for r in jobs.stream_rating_ingest(spark, scratch).collect()) == [1, 2, 3, 6]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.stream_rating_ingest(spark, f"{scratch}/missing")
+
+
+def test_restart_after_an_output_commit_without_a_batch_commit(spark, scratch):
+    import os
+
+    _log(spark, _rows()).coalesce(1).write.parquet(f"{scratch}/landing/part-0")
+    src = lambda: stream.feed_stream(spark, f"{scratch}/landing/*")
+    first = sorted(stream.stream_rating_upsert(src(), f"{scratch}/t", f"{scratch}/ck").collect())
+    local = scratch.removeprefix("file:")
+    for name in ("0", ".0.crc"):  # as if the stream had stopped before Spark's own commit
+        os.remove(f"{local}/ck/commits/{name}")
+    assert sorted(stream.stream_rating_upsert(src(), f"{scratch}/t", f"{scratch}/ck").collect()) == first
+    with pytest.raises(ValueError, match="another checkpoint"):
+        stream.stream_rating_upsert(src(), f"{scratch}/t", f"{scratch}/new-checkpoint")
