@@ -84,3 +84,18 @@ def with_reason(df, reason: Column, name: str = "reason"):
     runs once per line however the reason is filtered on afterwards.
     """
     return df.select("*", F.inline(F.array(F.struct(reason.alias(name)))))
+
+
+def plain_decimal(number: Column) -> Column:
+    """A double as decimal text without an exponent that reads back exactly."""
+    text = number.cast("string")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", "")
+    power = F.substring_index(text, "E", -1).cast("int")
+    whole = F.concat(F.rpad(digits, power + 1, "0"), F.lit(".0"))
+    split = F.concat(F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits)))
+    size = (
+        F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+        .when(F.length(digits) <= power + 1, whole)
+        .otherwise(split)
+    )
+    return F.when(text.contains("E"), F.concat(F.when(number < 0, F.lit("-")).otherwise(F.lit("")), size)).otherwise(text)

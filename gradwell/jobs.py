@@ -29,6 +29,7 @@ AD_REG = "libsvm/ad_reg/"
 ENTRY_AD = "entry/ad/"
 MAIN_RATINGS = "ratings/main/"
 CTR_MODEL = "ctr_logistic_l2_v3"
+HINGE_MODEL = "ctr_hinge_l1_v1"
 AD_MODEL = "ad_lasso_v2"
 
 
@@ -153,6 +154,16 @@ def feature_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_ops.feature_frequency(_examples(spark, tables_dir))
 
 
+def compact_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    examples, out = _examples(spark, tables_dir), fresh_path(spark, "compact-features")
+    feature_ops.feature_renumbering(examples, 5).write.parquet(f"{out}/renumbering")
+    return feature_ops.renumber_features(examples, spark.read.parquet(f"{out}/renumbering"))
+
+
+def entrylist_to_libsvm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return libsvm.write_libsvm_text(read_entrylist(spark, tables_dir), fresh_path(spark, "libsvm-text"))
+
+
 def replicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_ops.replicate_rows(read_libsvm(spark, tables_dir), 1)
 
@@ -225,6 +236,15 @@ def evaluate_saved_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
     return report.select("n_examples", "error", "loss", "objective")
 
 
+def compare_saved_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    examples, models = _examples(spark, tables_dir), [CTR_MODEL, HINGE_MODEL]
+    scored = [
+        scoring.margins(examples, _model(spark, tables_dir, m)).select(F.lit(m).alias("model"), "label", "margin")
+        for m in models
+    ]
+    return scoring.compare_classifiers(scored[0].unionByName(scored[1]), models)
+
+
 # Gradient-descent training -------------------------------------------------------
 
 def _fit(spark, tables_dir, prefix, **settings) -> DataFrame:
@@ -310,6 +330,20 @@ def svm_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linear_jobs.svm_experiment(spark, _dataset(spark, tables_dir, CTR), DescentSettings(loss="hinge"))
 
 
+def logistic_experiment_replicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linear_jobs.logistic_experiment(spark, _dataset(spark, tables_dir, CTR), DescentSettings(num_legs=4), copies=3)
+
+
+def regression_experiment_libsvm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linear_jobs.regression_experiment(
+        spark, _dataset(spark, tables_dir, AD_REG), DescentSettings(loss="squared", penalty="L1")
+    )
+
+
+def svm_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linear_jobs.svm_legs(spark, _dataset(spark, tables_dir, CTR), DescentSettings(loss="hinge", num_legs=4))
+
+
 def run_training_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linear_jobs.run_training_grid(
         spark,
@@ -371,6 +405,17 @@ def tiled_als_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit.report
 
 
+def refresh_user_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    latest = feed_ops.latest_ratings(_clean(spark, tables_dir))
+    return factor_ops.refresh_user_factors(latest, _factors(spark, tables_dir).items)
+
+
+def tune_factorization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return factorization.tune_factorization(
+        _clean(spark, tables_dir), "2026-06-01T00:00:00Z", [0.05, 0.2, 1.0], factorization.AlsSettings()
+    )
+
+
 # Rating feed -------------------------------------------------------------------------
 
 def ingest_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:

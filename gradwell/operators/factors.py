@@ -182,3 +182,34 @@ def recommend_top_items(model: FactorModel, k: int = 10, users_per_block: int =
         F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())),
     )
     return ranked.filter(F.col("rank") <= k).select("user_id", F.col("rank").cast("int"), "item_id", "score")
+
+
+def refresh_user_factors(ratings: DataFrame, items: DataFrame, rank: int = 8, reg_param: float = 1.0,
+                         max_broadcast: int = DEFAULT_MAX_BROADCAST_FACTORS) -> DataFrame:
+    """``(user_id, n_ratings, features)``: user vectors fitted to fixed item vectors.
+
+    Each vector ``u`` minimizes ``sum (r - u.v)^2 + reg_param * n * |u|^2`` over the
+    user's ``n`` ratings of items that have a vector.  The normal equations are
+    sums, so a user with very many ratings is aggregated before the shuffle; only
+    the small solves run in Arrow batches.
+    """
+    vectors = _side(items.select(F.col("id").alias("item_id"), F.col("features").alias("v")), max_broadcast)
+    rated = ratings.select("user_id", "item_id", F.col("rating").cast("double").alias("r")).join(vectors, "item_id")
+    rated = rated.select("user_id", "r", *[F.col("v")[i].alias(f"v{i}") for i in range(rank)])
+    products = [F.sum(F.col(f"v{i}") * F.col(f"v{j}")) for i in range(rank) for j in range(i, rank)]
+    sums = rated.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.array(*products).alias("gram"),
+        F.array(*[F.sum(F.col("r") * F.col(f"v{i}")) for i in range(rank)]).alias("target"),
+    )
+
+    @F.pandas_udf("array<double>")
+    def solve(n: pd.Series, gram: pd.Series, target: pd.Series) -> pd.Series:
+        left = np.zeros((len(n), rank, rank))
+        upper = np.triu_indices(rank)
+        left[:, upper[0], upper[1]] = np.stack(gram)
+        left[:, upper[1], upper[0]] = np.stack(gram)
+        left += reg_param * n.to_numpy(np.float64)[:, None, None] * np.eye(rank)
+        return pd.Series(list(np.linalg.solve(left, np.stack(target)[:, :, None])[:, :, 0]))
+
+    return sums.select("user_id", "n_ratings", solve("n_ratings", "gram", "target").alias("features"))

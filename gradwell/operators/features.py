@@ -7,7 +7,7 @@ ascending indices.  Long-form ``entries`` are ``(row_id, col_id, value)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -107,3 +107,39 @@ def replicate_rows(examples: DataFrame, copies: int = 1) -> DataFrame:
         "label",
         "features",
     )
+
+
+def feature_renumbering(examples: DataFrame, min_examples: int, block: int = 65536) -> DataFrame:
+    """``(col_id, new_col_id)`` of the features that at least ``min_examples`` examples contain.
+
+    The new numbers run from 0 without gaps in the order of the old ones.  Features
+    are numbered inside blocks of old ids, and only the blocks' sizes are summed up
+    in one place, so no task sees all features of a wide model.
+    """
+    kept = feature_frequency(examples).filter(F.col("n_examples") >= min_examples)
+    kept = kept.select("col_id", F.floor(F.col("col_id") / block).alias("block"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = kept.groupBy("block").agg(F.count(F.lit(1)).alias("n")).select(
+        "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")
+    )
+    rank = F.row_number().over(Window.partitionBy("block").orderBy("col_id"))
+    return kept.join(starts, "block").select("col_id", (F.col("start") + rank - 1).cast("int").alias("new_col_id"))
+
+
+def renumber_features(examples: DataFrame, renumbering: DataFrame) -> DataFrame:
+    """Examples ``(path, pos, label, features)`` with only the features of ``renumbering``, under their new numbers."""
+    size = renumbering.count()
+    zipped = F.arrays_zip(F.col("features.indices").alias("col_id"), F.col("features.values").alias("value"))
+    entries = examples.select("path", "pos", "label", F.explode_outer(zipped).alias("_e")).select(
+        "path", "pos", "label", F.col("_e.col_id").alias("col_id"), F.col("_e.value").alias("value")
+    )
+    entry = F.when(F.col("new_col_id").isNotNull(), F.struct("new_col_id", "value"))  # null entries are not collected
+    rows = entries.join(renumbering, "col_id", "left").groupBy("path", "pos", "label").agg(
+        F.sort_array(F.collect_list(entry)).alias("_e")
+    )
+    features = F.struct(
+        F.lit(size).cast("int").alias("size"),
+        F.col("_e.new_col_id").alias("indices"),
+        F.col("_e.value").alias("values"),
+    )
+    return rows.select("path", "pos", "label", features.alias("features"))

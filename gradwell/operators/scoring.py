@@ -9,11 +9,12 @@ an example's entries to one row before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradwell.functions.losses import hinge_loss, logistic_loss, normalize_penalty, predicted_class
 from gradwell.functions.text import fail_unless
+from gradwell.session import fresh_path
 
 DEFAULT_MAX_BROADCAST_WEIGHTS = 2_000_000
 
@@ -187,3 +188,46 @@ def hinge_report(scored: DataFrame) -> DataFrame:
         F.avg(wrong).alias("error"),
         F.avg(hinge_loss(F.col("margin"), F.col("label"))).alias("hinge"),
     )
+
+
+def compare_classifiers(scored: DataFrame, models: list[str]) -> DataFrame:
+    """Per model ``(model, n_positive, n_negative, auc, error)`` from ``(model, label, margin)`` rows.
+
+    ``auc`` is the share of pairs of a positive and a negative example in which the
+    positive one scores higher, ties counting half, with scores rounded to 9
+    decimals.  Equal scores become one row first.  The distinct scores are then
+    dealt into ranges, and a score's rank is its rank in the range plus the
+    negatives of the ranges below, so no task sorts all scores.
+    """
+    spark = scored.sparkSession
+    positive = F.col("label") == 1.0
+    counts = binary_labels_only(scored).groupBy("model", F.round("margin", 9).alias("score")).agg(
+        F.count_if(positive).alias("positive"),
+        F.count_if(~positive).alias("negative"),
+        F.count_if(predicted_class(F.col("margin")) != F.col("label")).alias("wrong"),
+    )
+    path = fresh_path(spark, "score-ranges")  # written, as another run could draw other ranges
+    counts.repartitionByRange("model", "score").withColumn("range", F.spark_partition_id()).write.parquet(path)
+    ranges = spark.read.parquet(path)
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    below = ranges.groupBy("model", "range").agg(F.sum("negative").alias("n")).select(
+        "model", "range", F.coalesce(F.sum("n").over(earlier(Window.partitionBy("model").orderBy("range"))), F.lit(0)).alias("below")
+    )
+    inside = F.coalesce(F.sum("negative").over(earlier(Window.partitionBy("model", "range").orderBy("score"))), F.lit(0))
+    ranked = ranges.withColumn("inside", inside).join(below, ["model", "range"])
+    wins = F.col("positive") * (F.col("below") + F.col("inside") + F.col("negative") / 2)
+    totals = ranked.groupBy("model").agg(
+        F.sum("positive").alias("n_positive"),
+        F.sum("negative").alias("n_negative"),
+        F.sum("wrong").alias("wrong"),
+        F.sum(wins).alias("wins"),
+    )
+    named = spark.createDataFrame([(m,) for m in models], "model string").join(totals, "model", "left")
+    pairs = F.col("n_positive").cast("double") * F.col("n_negative")
+    return named.select(
+        "model",
+        F.coalesce("n_positive", F.lit(0)).alias("n_positive"),
+        F.coalesce("n_negative", F.lit(0)).alias("n_negative"),
+        F.when(pairs > 0, F.col("wins") / pairs).alias("auc"),
+        (F.col("wrong") / (F.col("n_positive") + F.col("n_negative"))).alias("error"),
+    )

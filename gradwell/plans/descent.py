@@ -48,7 +48,7 @@ from gradwell.functions.losses import (
     sample_threshold,
     updated_weight_sql,
 )
-from gradwell.session import delete_path, fresh_path, materialize, shared_dir
+from gradwell.session import delete_path, fresh_path, shared_dir
 
 DEFAULT_MAX_BROADCAST_WEIGHTS = 2_000_000
 WEIGHTS_SCHEMA = "col_id int, weight double"
@@ -84,6 +84,7 @@ class TrainingSet:
     dim: int
     labels_binary: bool
     partitions: int = 1
+    checkpoint: str | None = None
     _released: bool = field(default=False, repr=False)
 
     @property
@@ -91,8 +92,11 @@ class TrainingSet:
         return self.entries.sparkSession
 
     def release(self) -> None:
+        """Drop the cached entries and the checkpoint that ``prepare`` wrote for them."""
         if not self._released:
             self.entries.unpersist()
+            if self.checkpoint is not None:
+                delete_path(self.spark, self.checkpoint)
             self._released = True
 
 
@@ -152,6 +156,7 @@ def prepare(
     with _session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
         laid_out = long.repartition(n_parts, *keys).sortWithinPartitions(*keys)
         entries = laid_out.checkpoint(eager=True)
+    stored = entries._jdf.queryExecution().logical().rdd().getCheckpointFile()
     # The statistics below scan every partition, which also fills the cache.
     entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     stats = (
@@ -166,7 +171,8 @@ def prepare(
     )
     if dim is None:
         dim = 0 if stats["top"] is None else int(stats["top"]) + 1
-    return TrainingSet(entries, keys, int(stats["n"]), int(dim), int(stats["bad"]) == 0, n_parts)
+    return TrainingSet(entries, keys, int(stats["n"]), int(dim), int(stats["bad"]) == 0, n_parts,
+                       stored.get() if stored.isDefined() else None)
 
 
 def zero_weights(spark: SparkSession, dim: int) -> DataFrame:
@@ -311,36 +317,17 @@ class WeightStore:
     folder and read back, so the next step starts from a short plan and a lost
     executor never recomputes an earlier step.  A step reads the previous table
     twice (the broadcast side of the margins and the side of the update), so an
-    uncut plan would double with every step; ``write_interval`` above 1 trades
-    that planning cost against fewer writes and suits only very short runs.
+    uncut plan would double with every step.
     Superseded tables are removed as the run goes; leg results stay, and
     ``close`` removes them when the caller has taken what it needs.
     """
 
-    def __init__(self, spark: SparkSession, dim: int, root: str | None = None, write_interval: int = 1):
+    def __init__(self, spark: SparkSession, dim: int, root: str | None = None):
         self.spark = spark
         self.root = root or fresh_path(spark, "descent")
-        self.write_interval = max(1, write_interval)
-        self._steps = 0
-        self._persisted: DataFrame | None = None
         self._last: str | None = None
         self._kept: set[str] = set()
 
-    def _release_persisted(self) -> None:
-        if self._persisted is not None:
-            self._persisted.unpersist()
-            self._persisted = None
-
-    def advance(self, weights: DataFrame, name: str) -> DataFrame:
-        """Materialize the table after a step, writing it every ``write_interval`` steps."""
-        self._steps += 1
-        if self._steps % self.write_interval == 0:
-            return self.write(weights, name)
-        nxt = materialize(weights)
-        self._release_persisted()
-        self._persisted = nxt
-        return nxt
-
     def write(self, weights: DataFrame, name: str, keep: bool = False) -> DataFrame:
         path = f"{self.root}/{name}"
         # Step tables are written by one job and read by the next step only, so
@@ -351,7 +338,6 @@ class WeightStore:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .parquet(path)
         )
-        self._release_persisted()
         if self._last is not None and self._last not in self._kept:
             delete_path(self.spark, self._last)
         self._last = path
@@ -360,7 +346,6 @@ class WeightStore:
         return self.spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
 
     def close(self) -> None:
-        self._release_persisted()
         delete_path(self.spark, self.root)
 
 
@@ -411,18 +396,19 @@ def train_legs(
                     continue
                 eta = base_step / math.sqrt(t)
                 nxt = descent_step(ts, weights, settings, eta, sizes[t], t)
-                weights = store.advance(nxt, f"leg-{leg}-t-{t}")
+                weights = store.write(nxt, f"leg-{leg}-t-{t}")
             weights = store.write(weights, f"leg-{leg}", keep=True)
             yield LegResult(leg, end, weights)
 
 
-def train(ts: TrainingSet, settings: DescentSettings, initial: DataFrame | None = None) -> DataFrame:
+def train(ts: TrainingSet, settings: DescentSettings, initial: DataFrame | None = None,
+          store: WeightStore | None = None) -> DataFrame:
     """Final weights ``(col_id, weight)`` after all legs of ``settings``.
 
     The result is the run's last leg table in the shared folder, kept as the
-    job's output; superseded step tables are already gone.
+    job's output until ``store`` is closed; superseded step tables are already gone.
     """
-    store = WeightStore(ts.spark, ts.dim)
+    store = store or WeightStore(ts.spark, ts.dim)
     last = None
     for result in train_legs(ts, settings, initial, store=store):
         last = result

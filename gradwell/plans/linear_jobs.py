@@ -8,6 +8,7 @@ iteration and every metric pass reuses them.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from gradwell.plans.descent import (
     Schedule,
     TrainingSet,
     WeightStore,
+    check_labels,
     dense_weights,
     example_margins,
     prepare,
@@ -30,6 +32,7 @@ from gradwell.commit_log import CommitLog
 from gradwell.sources.entrylist import read_entrylist_dataset
 from gradwell.sources.libsvm import read_libsvm_dataset
 
+LOG = logging.getLogger(__name__)
 
 
 @dataclass
@@ -134,14 +137,17 @@ def logistic_experiment(spark: SparkSession, dataset: Dataset, settings: Descent
 
 
 def regression_report(ts: TrainingSet, weights: DataFrame, reg_param: float,
-                      max_broadcast_weights: int) -> dict:
-    """n_examples, nnz, se, mse and the reported objective ``0.5 se + lambda |w|_1``."""
+                      max_broadcast_weights: int, copies: int = 1) -> dict:
+    """n_examples, nnz, se, mse and the reported objective ``0.5 se + lambda |w|_1``.
+
+    Every example counts ``copies`` times.
+    """
     scored = example_margins(ts, weights, max_broadcast_weights)
     err = F.col("margin") - F.col("label")
     fit = scored.agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("se")).first()
     w = weights.agg(F.count_if(F.col("weight") != 0).alias("nnz"), F.sum(F.abs("weight")).alias("l1")).first()
-    se = float(fit["se"] or 0.0)
-    n = int(fit["n"])
+    se = float(fit["se"] or 0.0) * copies
+    n = int(fit["n"]) * copies
     return {
         "n_examples": n,
         "nnz": int(w["nnz"]),
@@ -155,12 +161,13 @@ def regression_experiment(spark: SparkSession, dataset: Dataset, settings: Desce
     """One row ``(n_examples, nnz, se, mse, objective)`` after least-squares training."""
     settings = replace(settings, loss="squared").normalized()
     ts = prepare(dataset.examples, dataset.dim)
+    store = WeightStore(spark, ts.dim)
     try:
-        weights = train(ts, settings)
+        weights = train(ts, settings, store=store)
         row = regression_report(ts, weights, settings.reg_param, settings.max_broadcast_weights)
-        weights.unpersist()
     finally:
         ts.release()
+        store.close()
     return spark.createDataFrame([row], "n_examples bigint, nnz bigint, se double, mse double, objective double")
 
 
@@ -168,20 +175,42 @@ def svm_experiment(spark: SparkSession, dataset: Dataset, settings: DescentSetti
     """One row ``(n_examples, nnz, error, hinge)`` after hinge-loss training."""
     settings = replace(settings, loss="hinge").normalized()
     ts = prepare(dataset.examples, dataset.dim)
+    store = WeightStore(spark, ts.dim)
     try:
-        weights = train(ts, settings)
+        weights = train(ts, settings, store=store)
         scored = example_margins(ts, weights, settings.max_broadcast_weights)
         rep = hinge_report(scored).first()
         nnz = weights.agg(F.count_if(F.col("weight") != 0)).first()[0]
-        weights.unpersist()
     finally:
         ts.release()
+        store.close()
     return spark.createDataFrame(
         [(int(rep["n_examples"]), int(nnz), rep["error"], rep["hinge"])],
         "n_examples bigint, nnz bigint, error double, hinge double",
     )
 
 
+def svm_legs(spark: SparkSession, dataset: Dataset, settings: DescentSettings) -> DataFrame:
+    """Learning curve of staged hinge-loss training: ``(leg, end_iteration, n_examples, error, hinge)``."""
+    settings = replace(settings, loss="hinge").normalized()
+    ts = prepare(dataset.examples, dataset.dim)
+    store = WeightStore(spark, ts.dim)
+    rows = []
+    try:
+        for result in train_legs(ts, settings, store=store):
+            rep = hinge_report(example_margins(ts, result.weights, settings.max_broadcast_weights)).first()
+            rows.append((result.leg, result.end_iteration, ts.n_examples, rep["error"], rep["hinge"]))
+    finally:
+        ts.release()
+        store.close()
+    return spark.createDataFrame(rows, "leg int, end_iteration int, n_examples bigint, error double, hinge double")
+
+
+def _is_bad_input(error: Exception) -> bool:
+    """Whether a run failed on its settings or its lines, and not on the cluster."""
+    return isinstance(error, ValueError) or "USER_RAISED_EXCEPTION" in str(error)
+
+
 GRID_SCHEMA = (
     "run_id int, leg int, end_iteration int, n_examples bigint, error double, loss double, "
     "objective double, mse double, status string"
@@ -193,27 +222,26 @@ def run_training_grid(spark: SparkSession, runs: DataFrame, libsvm_lines: DataFr
     """Train every configured run and collect its per-leg metrics.
 
     ``runs`` is a small settings table (one row per run), so it is read on the
-    driver.  Each dataset is parsed once and each (dataset, copies) layout is
-    persisted once and shared by the runs that use it.  A run whose labels its
-    loss rejects gets one ``rejected`` row, a run that fails otherwise (such as
-    a dataset with malformed lines) one ``failed`` row, and the others
-    continue.
+    driver.  Each dataset is parsed and laid out once and shared by all its runs.
+    Copies of the examples change neither the mean gradient nor the sample, so
+    they only multiply the counts and sums that are reported.  A run whose labels
+    its loss rejects gets one ``rejected`` row, a run with malformed lines or
+    unusable settings one ``failed`` row with its cause in the log, and the others
+    continue.  Any other failure, such as a lost cluster, ends the grid.
     """
     configs = sorted(runs.collect(), key=lambda r: r["run_id"])
-    datasets: dict[str, Dataset] = {}
-    layouts: dict[tuple[str, int], TrainingSet] = {}
+    layouts: dict[str, TrainingSet] = {}
     rows: list[tuple] = []
     try:
         for cfg in configs:
             try:
                 prefix = cfg["dataset"]
-                if prefix not in datasets:
-                    datasets[prefix] = read_dataset(libsvm_lines, entry_lines, prefix)
                 copies = int(cfg["num_dups"])
-                key = (prefix, copies)
-                if key not in layouts:
-                    layouts[key] = prepare(datasets[prefix].examples, datasets[prefix].dim, copies=copies)
-                ts = layouts[key]
+                if copies < 1:
+                    raise ValueError(f"copies must be at least 1, got {copies}")
+                if prefix not in layouts:
+                    dataset = read_dataset(libsvm_lines, entry_lines, prefix)
+                    layouts[prefix] = prepare(dataset.examples, dataset.dim)
                 settings = DescentSettings(
                     loss=cfg["loss"],
                     penalty=cfg["reg_type"],
@@ -224,8 +252,11 @@ def run_training_grid(spark: SparkSession, runs: DataFrame, libsvm_lines: DataFr
                     fraction=cfg["minibatch_fraction"],
                     seed=cfg["seed"],
                 ).normalized()
-                rows.extend(_grid_rows(cfg["run_id"], ts, settings))
-            except Exception:  # a broken run (bad lines, bad settings) is recorded, the grid goes on
+                rows.extend(_grid_rows(cfg["run_id"], layouts[prefix], settings, copies))
+            except Exception as error:
+                if not _is_bad_input(error):
+                    raise
+                LOG.warning("run %s failed: %s", cfg["run_id"], error)
                 rows.append((cfg["run_id"], 0, None, None, None, None, None, None, "failed"))
     finally:
         for ts in layouts.values():
@@ -233,10 +264,9 @@ def run_training_grid(spark: SparkSession, runs: DataFrame, libsvm_lines: DataFr
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
-def _grid_rows(run_id: int, ts: TrainingSet, settings: DescentSettings) -> list[tuple]:
+def _grid_rows(run_id: int, ts: TrainingSet, settings: DescentSettings, copies: int) -> list[tuple]:
+    n_examples = ts.n_examples * copies
     try:
-        from gradwell.plans.descent import check_labels
-
         check_labels(ts, settings.loss)
     except LabelError:
         return [(run_id, 0, None, None, None, None, None, None, "rejected")]
@@ -247,15 +277,15 @@ def _grid_rows(run_id: int, ts: TrainingSet, settings: DescentSettings) -> list[
             scored = example_margins(ts, result.weights, settings.max_broadcast_weights)
             if settings.loss == "logistic":
                 rep = classifier_report(scored, result.weights, settings.penalty, settings.reg_param).first()
-                out.append((run_id, result.leg, result.end_iteration, ts.n_examples, rep["error"], rep["loss"],
+                out.append((run_id, result.leg, result.end_iteration, n_examples, rep["error"], rep["loss"],
                             rep["objective"], None, "ok"))
             elif settings.loss == "hinge":
                 rep = hinge_report(scored).first()
-                out.append((run_id, result.leg, result.end_iteration, ts.n_examples, rep["error"], None, None, None,
+                out.append((run_id, result.leg, result.end_iteration, n_examples, rep["error"], None, None, None,
                             "ok"))
             else:
-                rep = regression_report(ts, result.weights, settings.reg_param, settings.max_broadcast_weights)
-                out.append((run_id, result.leg, result.end_iteration, ts.n_examples, None, None, rep["objective"],
+                rep = regression_report(ts, result.weights, settings.reg_param, settings.max_broadcast_weights, copies)
+                out.append((run_id, result.leg, result.end_iteration, n_examples, None, None, rep["objective"],
                             rep["mse"], "ok"))
     finally:
         store.close()

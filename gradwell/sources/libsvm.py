@@ -19,6 +19,7 @@ from gradwell.functions.text import (
     is_kept,
     location,
     matches,
+    plain_decimal,
     split_spaces,
     spread,
     token,
@@ -140,6 +141,30 @@ def read_libsvm(lines: DataFrame, prefix: str = "libsvm/ctr/") -> DataFrame:
     return read_libsvm_dataset(lines, prefix).examples
 
 
+def libsvm_text(label: Column, features: Column) -> Column:
+    """An example as a LIBSVM line: the label, then ``index:value`` with 1-based indices."""
+    pairs = F.zip_with(
+        features["indices"],
+        features["values"],
+        lambda i, v: F.concat((i.cast("bigint") + 1).cast("string"), F.lit(":"), plain_decimal(v)),
+    )
+    return F.concat_ws(" ", F.array(plain_decimal(label)), pairs)
+
+
+def write_libsvm_text(examples: DataFrame, output: str) -> DataFrame:
+    """Write ``examples`` as LIBSVM text files under ``output/text``.
+
+    Returns the examples' other columns with ``label`` and ``line``, read back from
+    ``output/table``.  ``output`` must be a new location.
+    """
+    others = [c for c in examples.columns if c not in ("label", "features")]
+    line = libsvm_text(F.col("label"), F.col("features")).alias("line")
+    examples.select(*others, "label", line).write.parquet(f"{output}/table")
+    table = examples.sparkSession.read.parquet(f"{output}/table")
+    table.select("line").write.text(f"{output}/text")
+    return table
+
+
 def validate_libsvm_lines(lines: DataFrame, prefix: str = "libsvm/") -> tuple[DataFrame, DataFrame]:
     """Split lines under ``prefix`` into a quarantine and the good examples.
 
