@@ -10,6 +10,7 @@ and mean gradient ``g``:
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +49,30 @@ def residual_sql(loss: str, margin: str = "margin", label: str = "label") -> str
     raise ValueError(f"unknown loss {loss!r}")
 
 
+def residuals(loss: str, margin: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """The factors of ``residual_sql`` for arrays of margins and labels."""
+    if loss == "logistic":
+        with np.errstate(over="ignore"):  # exp overflows to infinity, which gives the right limit 0
+            return 1.0 / (1.0 + np.exp(-margin)) - label
+    if loss == "squared":
+        return 2.0 * (margin - label)
+    if loss == "hinge":
+        s = 2.0 * label - 1.0
+        return np.where(s * margin < 1.0, -s, 0.0)
+    raise ValueError(f"unknown loss {loss!r}")
+
+
+def updated_weights(weights: np.ndarray, grad: np.ndarray, eta: float, reg_param: float | np.ndarray,
+                    penalty: str) -> np.ndarray:
+    """The weights after a step with rate ``eta`` and mean gradient ``grad``."""
+    if penalty == "L2":
+        weights = (1.0 - eta * reg_param) * weights
+    moved = weights - eta * grad
+    if penalty == "L1":
+        return np.sign(moved) * np.maximum(0.0, np.abs(moved) - eta * reg_param)
+    return moved
+
+
 def updated_weight_sql(weight: str, grad: str, eta: float, reg_param: float, penalty: str) -> str:
     """SQL text of the new weight after a step with rate ``eta`` and mean gradient ``grad``."""
     eta_s = repr(float(eta)) + "D"

@@ -1,31 +1,23 @@
 """Distributed gradient descent for sparse linear models.
 
-Design
-------
-Examples are laid out once as long-form entries ``(<key>, label, col_id,
-value)``, one row per stored entry (an example without entries keeps one row
-with a null ``col_id`` so that it still counts), hash-partitioned and sorted by
-the example key and persisted.  Weights are a dense table ``(col_id, weight)``
-for ``col_id`` in ``0 .. dim-1``.
-
-One iteration is one pass over the persisted entries:
-
-1. join the entries to the current weights on ``col_id``: a broadcast join
-   when the weight table is below ``max_broadcast_weights`` rows (its size is
-   the known dimension), a shuffle join otherwise;
-2. the margin of each example is a window sum over its key.  The entries are
-   already clustered and sorted by key, so the window needs no exchange;
-3. the residual of the example times each entry value is a gradient
-   contribution keyed by ``col_id``; contributions are unioned with the
-   current weights and aggregated by ``col_id``.  Partial aggregation on the
-   map side means a hot feature ships one row per task, not one per example;
-4. the aggregate applies the update rule to every weight, including features
-   absent from the batch, so penalties decay them too.
-
-Each new weight table is written as parquet under the shared checkpoint folder
-and read back, so every iteration starts from a short plan (no lineage grows
-across iterations) and a lost executor never forces recomputation of earlier
-steps.  Nothing but scalars (counts and the dimension) reaches the driver.
+Examples are laid out once, one row each with its arrays of feature numbers and
+values, spread over partitions that a task can hold, checkpointed to the shared
+folder and cached.
+
+Up to ``max_broadcast_weights`` features, the weights are one vector on Spark's
+driver.  A step is one job: every task sums the gradient of its partition in
+Arrow batches, the partial sums are added up by feature, and the update is
+applied to the vector (``gradwell.plans.gradients``).
+
+Wider models keep their weights as a table ``(col_id, weight)`` and never pass
+through the driver.  A step joins the examples' entries to the weights by
+shuffle, sums each example's margin, and adds up the gradient by feature with
+partial aggregation, so a hot feature ships one row per task.  Each new table is
+written to the shared folder and read back, so plans stay short and a lost
+executor never forces earlier steps to be computed again.
+
+Both apply the update to every weight, so penalties also decay features that are
+absent from the batch.
 """
 
 from __future__ import annotations
@@ -35,6 +27,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +37,12 @@ from gradwell.functions.losses import (
     check_loss,
     normalize_penalty,
     residual_sql,
-    sample_draw,
     sample_draw_sql,
     sample_threshold,
     updated_weight_sql,
+    updated_weights,
 )
+from gradwell.plans.gradients import gradient_sums
 from gradwell.session import delete_path, fresh_path, shared_dir
 
 DEFAULT_MAX_BROADCAST_WEIGHTS = 2_000_000
@@ -76,9 +71,9 @@ def _session_conf(spark: SparkSession, values: dict[str, str]):
 
 @dataclass
 class TrainingSet:
-    """Persisted long-form examples ready for iterations."""
+    """Cached examples ``(<keys>, label, indices, values)`` ready for iterations."""
 
-    entries: DataFrame
+    examples: DataFrame
     keys: list[str]
     n_examples: int
     dim: int
@@ -89,12 +84,18 @@ class TrainingSet:
 
     @property
     def spark(self) -> SparkSession:
-        return self.entries.sparkSession
+        return self.examples.sparkSession
+
+    @property
+    def entries(self) -> DataFrame:
+        """One row per entry; an example without entries keeps one row with a null ``col_id``."""
+        entry = F.explode_outer(F.arrays_zip(F.col("indices").alias("col_id"), F.col("values").alias("value")))
+        return self.examples.select(*self.keys, "label", entry.alias("_e")).select(*self.keys, "label", "_e.*")
 
     def release(self) -> None:
-        """Drop the cached entries and the checkpoint that ``prepare`` wrote for them."""
+        """Drop the cached examples and the checkpoint that ``prepare`` wrote for them."""
         if not self._released:
-            self.entries.unpersist()
+            self.examples.unpersist()
             if self.checkpoint is not None:
                 delete_path(self.spark, self.checkpoint)
             self._released = True
@@ -122,10 +123,11 @@ def prepare(
     copies: int = 1,
     partitions: int | None = None,
 ) -> TrainingSet:
-    """Lay out ``examples`` (keys, label, features) as persisted long-form entries.
+    """Lay out ``examples`` (keys, label, features) for training.
 
-    ``dim`` None takes the dimension from the entries (largest index plus 1),
-    in the same small job that counts the examples and checks the labels.
+    ``dim`` None takes the dimension from the examples (largest index plus 1),
+    in the same small job that counts them and checks the labels.  A ``fold``
+    column is kept for cross-validation.
 
     With ``copies > 1`` every example is emitted that many times with a
     ``copy`` number that joins the key, so the replicated set is what gets
@@ -134,44 +136,36 @@ def prepare(
     keys = list(keys or ["path", "pos"])
     if copies < 1:
         raise ValueError(f"copies must be at least 1, got {copies}")
-    base = examples.select(*keys, F.col("label").cast("double").alias("label"), "features")
-    if copies > 1:
-        base = base.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        keys = keys + ["copy"]
-    zipped = F.arrays_zip(F.col("features.indices").alias("col_id"), F.col("features.values").alias("value"))
-    long = base.select(*keys, "label", F.explode_outer(zipped).alias("_e")).select(
+    rows = examples.select(
         *keys,
-        "label",
-        F.col("_e.col_id").alias("col_id"),
-        F.col("_e.value").cast("double").alias("value"),
+        F.col("label").cast("double").alias("label"),
+        F.coalesce("features.indices", F.array().cast("array<int>")).alias("indices"),
+        F.coalesce(F.col("features.values").cast("array<double>"), F.array().cast("array<double>")).alias("values"),
+        *[c for c in examples.columns if c == "fold"],
     )
+    if copies > 1:
+        rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        keys = keys + ["copy"]
     spark = examples.sparkSession
     n_parts = partitions or layout_partitions(examples)
     shared_dir(spark)
     # A reliable checkpoint in the shared folder: iterations plan against a
     # short leaf instead of the whole parsing plan, and a lost executor reloads
-    # its partition of the entries instead of re-parsing the text.  Fixed
-    # partitioning (no adaptive re-planning) keeps the key partitioning and
-    # ordering on the checkpoint, so the per-example window needs no shuffle.
+    # its partition instead of parsing the text again.  Adaptive execution would
+    # change the number of partitions and forget what they are partitioned by.
     with _session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
-        laid_out = long.repartition(n_parts, *keys).sortWithinPartitions(*keys)
-        entries = laid_out.checkpoint(eager=True)
-    stored = entries._jdf.queryExecution().logical().rdd().getCheckpointFile()
+        laid_out = rows.repartition(n_parts, *keys).checkpoint(eager=True)
+    stored = laid_out._jdf.queryExecution().logical().rdd().getCheckpointFile()
     # The statistics below scan every partition, which also fills the cache.
-    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = (
-        entries.groupBy(*keys, "label")
-        .agg(F.max("col_id").alias("top"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(~F.col("label").isin(0.0, 1.0)).alias("bad"),
-            F.max("top").alias("top"),
-        )
-        .first()
-    )
+    laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
+    stats = laid_out.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(~F.col("label").isin(0.0, 1.0)).alias("bad"),
+        F.max(F.array_max("indices")).alias("top"),
+    ).first()
     if dim is None:
         dim = 0 if stats["top"] is None else int(stats["top"]) + 1
-    return TrainingSet(entries, keys, int(stats["n"]), int(dim), int(stats["bad"]) == 0, n_parts,
+    return TrainingSet(laid_out, keys, int(stats["n"]), int(dim), int(stats["bad"]) == 0, n_parts,
                        stored.get() if stored.isDefined() else None)
 
 
@@ -187,6 +181,21 @@ def dense_weights(spark: SparkSession, stored: DataFrame, dim: int) -> DataFrame
     return dense.select("col_id", F.coalesce("w", F.lit(0.0)).alias("weight"))
 
 
+def weight_vector(weights: DataFrame | None, dim: int) -> np.ndarray:
+    """The weights of a table (or zeros) as a vector; ``dim`` is bounded by the caller."""
+    out = np.zeros(dim)
+    if weights is not None:
+        stored = weights.select("col_id", "weight").toArrow()
+        out[stored.column("col_id").to_numpy()] = stored.column("weight").to_numpy()
+    return out
+
+
+def vector_table(spark: SparkSession, weights: np.ndarray) -> DataFrame:
+    """The table ``(col_id, weight)`` of a weight vector."""
+    return spark.createDataFrame(pa.table({"col_id": np.arange(len(weights), dtype=np.int32), "weight": weights}),
+                                 WEIGHTS_SCHEMA)
+
+
 def _weights_side(weights: DataFrame, dim: int, max_broadcast_weights: int) -> DataFrame:
     return F.broadcast(weights) if dim <= max_broadcast_weights else weights
 
@@ -233,7 +242,6 @@ class DescentSettings:
     fraction: float = 1.0
     seed: int = 42
     max_broadcast_weights: int = DEFAULT_MAX_BROADCAST_WEIGHTS
-    adaptive: bool = False
 
     def normalized(self) -> "DescentSettings":
         return DescentSettings(
@@ -246,7 +254,6 @@ class DescentSettings:
             1.0 if self.fraction is None else float(self.fraction),
             42 if self.seed is None else int(self.seed),
             int(self.max_broadcast_weights),
-            bool(self.adaptive),
         )
 
 
@@ -255,19 +262,23 @@ def check_labels(ts: TrainingSet, loss: str) -> None:
         raise LabelError(f"{loss} loss needs labels 0 or 1; the dataset has other labels")
 
 
-def batch_sizes(ts: TrainingSet, fraction: float, seed: int, max_t: int) -> dict[int, int]:
-    """Examples in the sample of each iteration number ``1 .. max_t`` (one job)."""
-    if fraction >= 1.0 or max_t == 0:
-        return {t: ts.n_examples for t in range(1, max_t + 1)}
-    examples = ts.entries.groupBy(*ts.keys).agg(F.lit(1).alias("one"))
-    drawn = examples.select(*ts.keys, F.explode(F.sequence(F.lit(1), F.lit(max_t))).alias("t")).filter(
-        sample_draw(seed, F.col("t"), F.col("path"), F.col("pos")) < F.lit(sample_threshold(fraction))
-    )
-    counts = {int(r["t"]): int(r["n"]) for r in drawn.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {t: counts.get(t, 0) for t in range(1, max_t + 1)}
+def sample(examples: DataFrame, settings: DescentSettings, iteration: int) -> DataFrame:
+    """The examples, or their entries, in the mini-batch of an iteration."""
+    if settings.fraction >= 1.0:
+        return examples
+    return examples.where(f"{sample_draw_sql(settings.seed, iteration)} < {sample_threshold(settings.fraction)!r}D")
+
+
+def vector_step(ts: TrainingSet, weights: np.ndarray, settings: DescentSettings, eta: float,
+                iteration: int) -> np.ndarray:
+    """The weight vector after one step; an empty mini-batch leaves it as it is."""
+    counts, sums = gradient_sums(sample(ts.examples, settings, iteration), weights[None, :], settings.loss)
+    if counts[0] == 0:
+        return weights
+    return updated_weights(weights, sums[0] / counts[0], eta, settings.reg_param, settings.penalty)
 
 
-def descent_step(
+def table_step(
     ts: TrainingSet,
     weights: DataFrame,
     settings: DescentSettings,
@@ -275,20 +286,9 @@ def descent_step(
     batch_size: int,
     iteration: int,
 ) -> DataFrame:
-    """The weight table after one step (lazy).
-
-    Expressions are passed as SQL text, which builds the same plan as column
-    objects with a handful of calls into the JVM instead of hundreds; for the
-    many short steps of a run that planning overhead dominates.
-    """
-    entries = ts.entries
-    if settings.fraction < 1.0:
-        entries = entries.where(
-            f"{sample_draw_sql(settings.seed, iteration)} < {sample_threshold(settings.fraction)!r}D"
-        )
-    side = F.broadcast(weights) if ts.dim <= settings.max_broadcast_weights else weights
+    """The weight table after one step (lazy)."""
     keys = ", ".join(f"`{k}`" for k in ts.keys)
-    scored = entries.join(side, "col_id", "left").selectExpr(
+    scored = sample(ts.entries, settings, iteration).join(weights, "col_id", "left").selectExpr(
         "col_id",
         "value",
         "label",
@@ -311,13 +311,10 @@ class LegResult:
 
 
 class WeightStore:
-    """Weight tables of one training run.
+    """Weight tables of one training run, written to the shared folder and read back.
 
-    After every step the new table is written as parquet under the shared
-    folder and read back, so the next step starts from a short plan and a lost
-    executor never recomputes an earlier step.  A step reads the previous table
-    twice (the broadcast side of the margins and the side of the update), so an
-    uncut plan would double with every step.
+    A table that is written starts the next step from a short plan, and a lost
+    executor never forces earlier steps to be computed again.
     Superseded tables are removed as the run goes; leg results stay, and
     ``close`` removes them when the caller has taken what it needs.
     """
@@ -369,36 +366,33 @@ def train_legs(
     check_labels(ts, settings.loss)
     spark = ts.spark
     store = store or WeightStore(spark, ts.dim)
-    weights = initial if initial is not None else zero_weights(spark, ts.dim)
-    schedule = Schedule.of(settings.iterations, settings.num_legs)
-    longest = max(end - begin for _, begin, end in schedule.legs)
-    sizes = batch_sizes(ts, settings.fraction, settings.seed, longest)
-    # The loop's plan is fixed in advance (a broadcast join sized by the known
-    # dimension, a window inside the existing key partitioning and a partial
-    # aggregate), so adaptive re-planning only adds latency to every step.  The
-    # col_id aggregate gets as many partitions as the layout, which scales with
-    # the volume of partial sums the map side produces.
-    loop_conf = {"spark.sql.shuffle.partitions": str(ts.partitions)}
-    if not settings.adaptive and ts.dim <= settings.max_broadcast_weights:
-        loop_conf["spark.sql.adaptive.enabled"] = "false"
-    elif ts.dim > settings.max_broadcast_weights:
-        # Wide models join on col_id by shuffle; a hot feature would make one
-        # straggler partition, which the adaptive skew-join split removes.
-        loop_conf["spark.sql.adaptive.enabled"] = "true"
-        loop_conf["spark.sql.adaptive.skewJoin.enabled"] = "true"
+    wide = ts.dim > settings.max_broadcast_weights
+    if wide:
+        weights = initial if initial is not None else zero_weights(spark, ts.dim)
+        # A hot feature would make one straggler of the join; the skew split removes it.
+        loop_conf = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true"}
+    else:
+        weights = weight_vector(initial, ts.dim)
+        # The plan of a step is fixed in advance; planning it again only adds latency.
+        loop_conf = {"spark.sql.adaptive.enabled": "false"}
+    loop_conf["spark.sql.shuffle.partitions"] = str(ts.partitions)
     with _session_conf(spark, loop_conf):
-        for leg, begin, end in schedule.legs:
+        for leg, begin, end in Schedule.of(settings.iterations, settings.num_legs).legs:
             if leg < start_leg:
                 continue
             base_step = settings.step_size / math.sqrt(begin + 1)
             for t in range(1, end - begin + 1):
-                if sizes[t] == 0:
-                    continue
                 eta = base_step / math.sqrt(t)
-                nxt = descent_step(ts, weights, settings, eta, sizes[t], t)
-                weights = store.write(nxt, f"leg-{leg}-t-{t}")
-            weights = store.write(weights, f"leg-{leg}", keep=True)
-            yield LegResult(leg, end, weights)
+                if not wide:
+                    weights = vector_step(ts, weights, settings, eta, t)
+                    continue
+                size = ts.n_examples if settings.fraction >= 1.0 else sample(ts.examples, settings, t).count()
+                if size:
+                    weights = store.write(table_step(ts, weights, settings, eta, size, t), f"leg-{leg}-t-{t}")
+            table = store.write(weights if wide else vector_table(spark, weights), f"leg-{leg}", keep=True)
+            if wide:
+                weights = table
+            yield LegResult(leg, end, table)
 
 
 def train(ts: TrainingSet, settings: DescentSettings, initial: DataFrame | None = None,

@@ -1,6 +1,8 @@
 """The physical plans keep the shapes the design relies on."""
 
+import numpy as np
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from gradwell.plans import descent
 from gradwell.plans.descent import DescentSettings
@@ -17,20 +19,23 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_training_step_shuffles_once_and_broadcasts_the_weights(spark):
+def test_training_step_sums_partitions_before_its_only_shuffle(spark, monkeypatch):
+    plans = []
+    collect = DataFrame.toArrow
+    monkeypatch.setattr(DataFrame, "toArrow", lambda df: plans.append(_plan(df)) or collect(df))
     ts = descent.prepare(_examples(spark), None)
     try:
         spark.conf.set("spark.sql.adaptive.enabled", "false")
-        plan = _plan(descent.descent_step(ts, descent.zero_weights(spark, ts.dim), DescentSettings().normalized(),
-                                          0.1, ts.n_examples, 1))
+        descent.vector_step(ts, np.zeros(ts.dim), DescentSettings().normalized(), 0.1, 1)
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         ts.release()
-    assert plan.count("BroadcastExchange") == 1
-    assert plan.count("Exchange hashpartitioning") == 1  # the col_id aggregate only
-    assert "Window" in plan
-    assert "Sort [" not in plan  # the layout is already sorted by example key
+    plan = plans[0]
+    assert plan.count("Exchange hashpartitioning(slot") == 1
+    assert plan.count("Exchange") == 1
+    assert plan.index("Exchange") < plan.index("MapInArrow") < plan.index("InMemoryTableScan")
     assert "partial_sum" in plan
+    assert "Coalesce" not in plan
 
 
 def test_wide_models_fall_back_to_a_shuffle_join(spark):
@@ -39,7 +44,7 @@ def test_wide_models_fall_back_to_a_shuffle_join(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "false")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         settings = DescentSettings(max_broadcast_weights=0).normalized()
-        plan = _plan(descent.descent_step(ts, descent.zero_weights(spark, ts.dim), settings, 0.1, ts.n_examples, 1))
+        plan = _plan(descent.table_step(ts, descent.zero_weights(spark, ts.dim), settings, 0.1, ts.n_examples, 1))
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
