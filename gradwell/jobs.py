@@ -17,7 +17,7 @@ from gradwell.operators import features as feature_ops
 from gradwell.operators import feed as feed_ops
 from gradwell.operators import scale as scale_ops
 from gradwell.operators import scoring
-from gradwell.plans import factorization, linear_jobs, optimum
+from gradwell.plans import factorization, linear_jobs, model_selection, optimum
 from gradwell.plans.descent import DescentSettings
 from gradwell.session import fresh_path, load_table
 from gradwell.sources.weights import write_weights as write_weights_sink
@@ -344,6 +344,13 @@ def svm_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linear_jobs.svm_legs(spark, _dataset(spark, tables_dir, CTR), DescentSettings(loss="hinge", num_legs=4))
 
 
+def cross_validate_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    examples = libsvm.read_libsvm_folds(_lines(spark, tables_dir, "libsvm_lines"), CTR, 5)
+    return model_selection.cross_validate_logistic(
+        spark, examples, [0.001, 0.01, 0.1, 1.0], 5, DescentSettings(iterations=40)
+    )
+
+
 def run_training_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linear_jobs.run_training_grid(
         spark,
@@ -419,8 +426,8 @@ def tune_factorization(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Rating feed -------------------------------------------------------------------------
 
 def ingest_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean, quarantine = feed_ops.ingest_rating_log(load_table(spark, tables_dir, "rating_log"))
-    return feed_ops.write_ingest(clean, quarantine, fresh_path(spark, "rating-ingest"))
+    records = feed_ops.checked_records(load_table(spark, tables_dir, "rating_log"))
+    return feed_ops.write_ingest(records, fresh_path(spark, "rating-ingest"))
 
 
 def upsert_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -459,6 +466,12 @@ def daily_rating_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.daily_rating_errors(scored)
 
 
+def evaluate_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.evaluate_recommendations(
+        _clean(spark, tables_dir), _factors(spark, tables_dir), "2026-06-01T00:00:00Z", 10
+    )
+
+
 # Streaming -----------------------------------------------------------------------------
 
 def _feed(spark, tables_dir):

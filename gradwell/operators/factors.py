@@ -122,54 +122,72 @@ def rating_errors(ratings: DataFrame, model: FactorModel,
 RECOMMEND_SCHEMA = "user_id bigint, item_id bigint, score double"
 
 
-def _block_top_k(k: int):
+def _block_top_k(k: int, scores_at_once: int = 4_000_000):
     def top_k(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
-        u = np.vstack(users["features"].to_numpy()).astype(np.float64)
-        v = np.vstack(items["features"].to_numpy()).astype(np.float64)
+        items = items.sort_values("id")
         item_ids = items["id"].to_numpy(dtype=np.int64)
-        # Order items by id once, so a stable sort on the score breaks ties
-        # by the smaller item id.
-        order = np.argsort(item_ids, kind="stable")
-        v, item_ids = v[order], item_ids[order]
-        scores = u @ v.T
-        take = min(k, len(item_ids))
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :take]
-        rows = np.repeat(np.arange(len(users)), take)
-        cols = best.reshape(-1)
-        return pd.DataFrame(
-            {
-                "user_id": users["id"].to_numpy(dtype=np.int64)[rows],
-                "item_id": item_ids[cols],
-                "score": scores[rows, cols],
-            }
-        )
+        v = np.vstack(items["features"].to_numpy()).astype(np.float64)
+        take = min(k, len(items))
+        found = []
+        step = max(1, scores_at_once // len(items))
+        for start in range(0, len(users), step):
+            part = users.iloc[start : start + step]
+            scores = np.vstack(part["features"].to_numpy()).astype(np.float64) @ v.T
+            order = scores.copy()
+            for row, known in enumerate(part["known"]):
+                if known is not None and len(known):
+                    order[row, np.isin(item_ids, known)] = np.nan
+            order[np.isnan(order)] = -np.inf
+            # All items at least as good as the k-th; among equal ones the smaller ids are kept.
+            least = np.partition(order, len(items) - take, axis=1)[:, len(items) - take, None]
+            rows, cols = np.nonzero((order >= least) & (order > -np.inf))
+            best = np.lexsort((cols, -order[rows, cols], rows))
+            rows, cols = rows[best], cols[best]
+            first = np.searchsorted(rows, rows)
+            kept = np.arange(len(rows)) - first < take
+            rows, cols = rows[kept], cols[kept]
+            ids = part["id"].to_numpy(dtype=np.int64)
+            found.append(pd.DataFrame({"user_id": ids[rows], "item_id": item_ids[cols], "score": scores[rows, cols]}))
+        return pd.concat(found)
 
     return top_k
 
 
-def recommend_top_items(model: FactorModel, k: int = 10, users_per_block: int = 2048,
-                        items_per_block: int = 2048) -> DataFrame:
+def recommend_top_items(model: FactorModel, k: int = 10, known: DataFrame | None = None,
+                        users_per_block: int = 16_384, items_per_block: int = 65_536) -> DataFrame:
     """The ``k`` best-scored items of every user: ``(user_id, rank, item_id, score)``.
 
-    Users and items are hashed into blocks of bounded size; each pair of a
-    user block and an item block is scored as one dense matrix product inside
-    an Arrow-batched task that keeps only each user's ``k`` best items of that
-    block.  The per-user candidates (``k`` per item block) are then ranked by a
-    window, ties going to the smaller item id.  No task ever holds more than
-    one block of each side, and only ``k`` rows per user and item block leave
-    the tasks.
+    ``known`` lists distinct pairs ``(user_id, item_id)`` that are not to be recommended.
+
+    Users and items are hashed into blocks of bounded size.  A task scores one
+    user block against one item block, a slice of users at a time, and keeps only
+    each user's ``k`` best items of that block.  The candidates (``k`` per user and
+    item block) are then ranked by a window, ties going to the smaller item id.
+    Scores that are not numbers are never recommended.
     """
-    counts = model.users.agg(F.count(F.lit(1))).first()[0], model.items.agg(F.count(F.lit(1))).first()[0]
-    n_user_blocks = max(1, math.ceil(counts[0] / users_per_block))
-    n_item_blocks = max(1, math.ceil(counts[1] / items_per_block))
-    ub = F.pmod(F.xxhash64("id"), F.lit(n_user_blocks)).cast("int")
-    ib = F.pmod(F.xxhash64("id"), F.lit(n_item_blocks)).cast("int")
-    users = model.users.select("id", "features", ub.alias("ub")).withColumn(
+    n_users, n_items = model.users.count(), model.items.count()
+    # Small models still give every core a block.
+    cores = model.users.sparkSession.sparkContext.defaultParallelism
+    n_user_blocks = max(1, math.ceil(n_users / users_per_block), min(cores, n_users // 256))
+    n_item_blocks = max(1, math.ceil(n_items / items_per_block))
+
+    def block(column: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+
+    users = model.users.select("id", "features", block("id", n_user_blocks).alias("ub")).withColumn(
         "ib", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1)))
     )
-    items = model.items.select("id", "features", ib.alias("ib")).withColumn(
+    if known is None:
+        users = users.withColumn("known", F.lit(None).cast("array<bigint>"))
+    else:
+        # A list holds the items of one block at most.
+        lists = known.groupBy(F.col("user_id").alias("id"), block("item_id", n_item_blocks).alias("ib")).agg(
+            F.collect_list("item_id").alias("known")
+        )
+        users = users.join(lists, ["id", "ib"], "left")
+    items = model.items.select("id", "features", block("id", n_item_blocks).alias("ib")).withColumn(
         "ub", F.explode(F.sequence(F.lit(0), F.lit(n_user_blocks - 1)))
     )
     candidates = (
@@ -184,6 +202,33 @@ def recommend_top_items(model: FactorModel, k: int = 10, users_per_block: int =
     return ranked.filter(F.col("rank") <= k).select("user_id", F.col("rank").cast("int"), "item_id", "score")
 
 
+def ranking_quality(recommended: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:
+    """One row on how well ranked items match what the users went on to like.
+
+    ``recommended`` is ``(user_id, rank, item_id)`` and ``relevant`` distinct pairs
+    ``(user_id, item_id)``; the users are those of ``relevant``.  Returns ``n_users``,
+    ``n_relevant``, ``n_hits``, ``precision`` (hits among ``k`` places), ``recall`` (mean
+    share of a user's relevant items) and ``ndcg`` (mean discounted gain over the best
+    one possible).  Without users the last three are null.
+    """
+    gain = F.when(F.col("rank").isNotNull(), 1.0 / F.log2(F.col("rank") + 1.0)).otherwise(0.0)
+    per_user = (
+        relevant.join(recommended.select("user_id", "item_id", "rank"), ["user_id", "item_id"], "left")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("relevant"), F.count("rank").alias("hits"), F.sum(gain).alias("gain"))
+    )
+    possible = F.array(*[F.lit(sum(1 / math.log2(p + 1) for p in range(1, n + 1))) for n in range(1, k + 1)])
+    best = F.element_at(possible, F.least(F.col("relevant"), F.lit(k)).cast("int"))
+    return per_user.agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.coalesce(F.sum("relevant"), F.lit(0)).alias("n_relevant"),
+        F.coalesce(F.sum("hits"), F.lit(0)).alias("n_hits"),
+        (F.sum("hits") / F.nullif(k * F.count(F.lit(1)), F.lit(0))).alias("precision"),
+        F.avg(F.col("hits") / F.col("relevant")).alias("recall"),
+        F.avg(F.col("gain") / best).alias("ndcg"),
+    )
+
+
 def refresh_user_factors(ratings: DataFrame, items: DataFrame, rank: int = 8, reg_param: float = 1.0,
                          max_broadcast: int = DEFAULT_MAX_BROADCAST_FACTORS) -> DataFrame:
     """``(user_id, n_ratings, features)``: user vectors fitted to fixed item vectors.

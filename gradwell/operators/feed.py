@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradwell.operators.factors import FactorModel, dot
+from gradwell.operators.factors import FactorModel, dot, ranking_quality, recommend_top_items
 from gradwell.commit_log import CommitLog
 
 CLEAN_COLUMNS = ["event_id", "user_id", "item_id", "rating", "rated_at", "ingested_at", "source"]
@@ -43,34 +43,37 @@ def quarantine_reason() -> Column:
     )
 
 
-def ingest_rating_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantine)`` records of the feed, one row per distinct ``event_id``.
+def checked_records(log: DataFrame) -> DataFrame:
+    """The feed's records, one row per distinct ``event_id``, with a ``reason`` where unusable.
 
     Redeliveries are dropped by a shuffle on ``event_id`` (an id repeats only a
-    few times, so the shuffle is not skewed).  Records with a null user or
-    rating go to the quarantine with a reason; out-of-range ratings, late
-    records and re-rates are kept.
+    few times, so the shuffle is not skewed).  A null user or rating makes a record
+    unusable; out-of-range ratings, late records and re-rates do not.
     """
-    records = typed_records(log).dropDuplicates(["event_id"]).withColumn("reason", quarantine_reason())
-    clean = records.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-    quarantine = records.filter(F.col("reason").isNotNull())
-    return clean, quarantine
+    return typed_records(log).dropDuplicates(["event_id"]).withColumn("reason", quarantine_reason())
+
+
+def ingest_rating_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean, quarantine)``: the usable records of the feed, and the others with a reason."""
+    records = checked_records(log)
+    return records.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS), records.filter(F.col("reason").isNotNull())
 
 
 def clean_events(log: DataFrame) -> DataFrame:
     return ingest_rating_log(log)[0]
 
 
-def write_ingest(clean: DataFrame, quarantine: DataFrame, output: str) -> DataFrame:
-    """Commit both outputs as the next snapshot under ``output``; returns the clean rows.
+def write_ingest(records: DataFrame, output: str) -> DataFrame:
+    """Commit ``checked_records`` as the next snapshot under ``output``; returns the clean rows.
 
-    Every run commits a complete snapshot and readers take the latest, so a
-    re-run never appends duplicates and nothing is overwritten.
+    One write puts clean and quarantined records into separate partitions
+    (``quarantined``).  Every run commits a complete snapshot and readers take the
+    latest, so a re-run never appends duplicates and nothing is overwritten.
     """
-    log = CommitLog(clean.sparkSession, output)
-    number = log.latest() + 1
-    log.commit(number, {"clean": clean, "quarantine": quarantine})
-    return log.read("clean", [log.latest()])
+    log = CommitLog(records.sparkSession, output)
+    tagged = records.withColumn("quarantined", F.col("reason").isNotNull())
+    log.commit(log.latest() + 1, {"records": tagged}, partition_by=["quarantined"])
+    return log.read("records", [log.latest()], tagged.schema).filter(~F.col("quarantined")).select(*CLEAN_COLUMNS)
 
 
 LATEST_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "event_id", "n_events"]
@@ -114,11 +117,11 @@ def merge_latest(target: DataFrame | None, new_records: DataFrame) -> DataFrame:
 
 
 class LatestRatingsTable:
-    """A current-ratings table stored as numbered, write-once versions under ``root``.
+    """A current-ratings table stored under ``root`` as the changes of each merge.
 
-    A merge commits version ``v+1`` (the current rows plus the ledger of merged
-    event ids) through a ``CommitLog``, so a stop mid-merge leaves version
-    ``v`` in force and nothing is overwritten.  Events already in the ledger
+    A merge writes the pairs that it changed and the ids of its events, never the
+    whole table.  It commits them through a ``CommitLog``, so a stop mid-merge leaves
+    the version before in force and nothing is overwritten.  Events merged before
     are skipped, which makes merging the same records again a no-op.
     """
 
@@ -130,33 +133,26 @@ class LatestRatingsTable:
         return self.log.latest()
 
     def current(self) -> DataFrame | None:
-        v = self.version()
-        return None if v < 0 else self.log.read("rows", [v])
-
-    def ledger(self) -> DataFrame | None:
-        v = self.version()
-        return None if v < 0 else self.log.read("events", [v])
-
-    def merge(self, records: DataFrame, version: int | None = None) -> int:
-        """Merge distinct clean ``records``; returns the version in force afterwards.
-
-        With ``version`` given (a micro-batch id), a version committed before is
-        not merged again.
-        """
-        v = self.version()
-        nxt = v + 1 if version is None else version
-        if self.log.is_committed(nxt) or nxt <= v:
-            return v
-        ledger = self.ledger()
+        """The latest change of every pair."""
+        changes = self.log.read("rows")
+        if changes is None or self.version() == 0:
+            return None if changes is None else changes.drop("version")
+        others = [c for c in changes.columns if c not in ("user_id", "item_id", "version")]
+        last = changes.groupBy("user_id", "item_id").agg(F.max(F.struct("version", *others)).alias("_c"))
+        return last.select("user_id", "item_id", *[f"_c.{c}" for c in others])
+
+    def merge(self, records: DataFrame) -> int:
+        """Merge distinct clean ``records``; returns the version in force afterwards."""
+        version = self.version() + 1
         new = records.select(*CLEAN_COLUMNS).dropDuplicates(["event_id"])
-        if ledger is not None:
-            new = new.join(ledger, "event_id", "left_anti")
+        target = self.current()
+        if target is not None:
+            new = new.join(self.log.read("events"), "event_id", "left_anti")
         new = new.persist()
-        rows = merge_latest(self.current(), new)
-        events = new.select("event_id")
-        if ledger is not None:
-            events = ledger.unionByName(events)
-        self.log.commit(nxt, {"events": events, "rows": rows})
+        if target is not None:
+            target = target.join(new.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_semi")
+        changed = merge_latest(target, new).withColumn("version", F.lit(version))
+        self.log.commit(version, {"events": new.select("event_id"), "rows": changed})
         new.unpersist()
         return self.version()
 
@@ -252,3 +248,21 @@ def daily_rating_errors(scored: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_scored"), F.sum(err * err).alias("se"))
         .select("day", "n_scored", "se", F.sqrt(F.col("se") / F.col("n_scored")).alias("rmse"))
     )
+
+
+def evaluate_recommendations(clean: DataFrame, model: FactorModel, cutoff: str, k: int = 10) -> DataFrame:
+    """``ranking_quality`` of each user's ``k`` best new items against later ratings.
+
+    Items with an event before ``cutoff`` are known to the user and count neither as
+    recommended nor as relevant.  An item is relevant when the user's current
+    rating since ``cutoff`` is at least 4.  Users without a valid vector are left out;
+    relevant items without one count as missed.
+    """
+    later = F.col("rated_at") >= F.lit(cutoff).cast("timestamp")
+    known = clean.filter(~later).select("user_id", "item_id").distinct()
+    liked = latest_ratings(clean.filter(later)).filter("rating >= 4").select("user_id", "item_id")
+    users = model.users.select(F.col("id").alias("user_id"))
+    relevant = liked.join(known, ["user_id", "item_id"], "left_anti").join(users, "user_id", "left_semi")
+    asked = relevant.select(F.col("user_id").alias("id")).distinct()
+    served = FactorModel(model.users.join(asked, "id", "left_semi"), model.items, model.rank)
+    return ranking_quality(recommend_top_items(served, k, known), relevant, k)

@@ -141,6 +141,18 @@ def read_libsvm(lines: DataFrame, prefix: str = "libsvm/ctr/") -> DataFrame:
     return read_libsvm_dataset(lines, prefix).examples
 
 
+def read_libsvm_folds(lines: DataFrame, prefix: str, folds: int) -> DataFrame:
+    """Examples with a ``fold`` for cross-validation, drawn from the MD5 of the trimmed line.
+
+    Repeated lines share a fold, so no model is tested on a line that it has seen.
+    """
+    digits = F.substring(F.md5(trim_control(F.col("line"))), 1, 8)
+    fold = F.conv(digits, 16, 10).cast("bigint") % folds
+    return checked_libsvm(lines, prefix).select(
+        "path", "pos", "label", _features(None).alias("features"), fold.cast("int").alias("fold")
+    )
+
+
 def libsvm_text(label: Column, features: Column) -> Column:
     """An example as a LIBSVM line: the label, then ``index:value`` with 1-based indices."""
     pairs = F.zip_with(

@@ -167,45 +167,28 @@ def latest_pairs(spark: SparkSession, changes: CommitLog) -> DataFrame:
     )
 
 
-def _running_count(stream: DataFrame, column: str, state_root: str, checkpoint: str) -> None:
-    distinct = stream.select(column).dropDuplicates([column]).groupBy().agg(F.count(F.lit(1)).alias("n"))
+def stream_ratings_summary(stream: DataFrame, state_root: str, checkpoint: str) -> DataFrame:
+    """Running ``(n_ratings, n_users, n_items)`` of clean distinct events so far.
 
+    One query turns each record into its three ids, drops the ids seen before and
+    counts the rest by kind, so the three numbers always describe the same records.
+    """
+    names = {"event_id": "n_ratings", "user_id": "n_users", "item_id": "n_items"}
+    ids = F.array(*[F.struct(F.lit(name).alias("kind"), F.col(column).alias("id")) for column, name in names.items()])
+    clean = stream.filter(quarantine_reason().isNull())
+    distinct = clean.select(F.inline(ids)).dropDuplicates(["kind", "id"])
+    counts = distinct.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
     totals = CommitLog(stream.sparkSession, state_root)
 
-    def write_total(batch: DataFrame, batch_id: int) -> None:
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
         _publish(totals, batch_id, batch, batch)
 
     _check_progress(totals, checkpoint)
-    _run(distinct.writeStream.outputMode("complete").foreachBatch(write_total), checkpoint)
-
-
-def stream_ratings_summary(stream: DataFrame, state_root: str, checkpoint: str) -> DataFrame:
-    """Running ``(n_ratings, n_users, n_items)`` of clean distinct events so far.
-
-    Three streaming queries share the source: each deduplicates one id column
-    in its state store and keeps a running count, so a batch touches only its
-    own ids.  The summary is each count of the latest batch.
-    """
-    spark = stream.sparkSession
-    clean = stream.filter(quarantine_reason().isNull())
-    names = {"event_id": "n_ratings", "user_id": "n_users", "item_id": "n_items"}
-    totals = {}
-    for column, name in names.items():
-        root = f"{state_root}/{name}"
-        _running_count(clean, column, root, f"{checkpoint}/{name}")
-        log = CommitLog(spark, root)
-        last = log.latest()
-        if last >= 0:
-            totals[name] = log.read("rows", [last]).select(F.col("n").alias(name))
-        else:
-            totals[name] = spark.createDataFrame([(0,)], f"{name} bigint")
-    parts = [
-        totals[name].select(*[(F.col(name) if other == name else F.lit(None).cast("bigint")).alias(other)
-                              for other in names.values()])
-        for name in names.values()
-    ]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return union.agg(*[F.max(c).alias(c) for c in names.values()])
+    _run(counts.writeStream.outputMode("complete").foreachBatch(write_totals), checkpoint)
+    last = totals.read("rows", [totals.latest()])
+    if last is None:
+        last = stream.sparkSession.createDataFrame([], "kind string, n bigint")
+    return last.agg(*[F.coalesce(F.sum(F.when(F.col("kind") == n, F.col("n"))), F.lit(0)).alias(n) for n in names.values()])
 
 
 def stream_item_daily_counts(stream: DataFrame, state_root: str, checkpoint: str) -> DataFrame:

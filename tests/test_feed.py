@@ -133,3 +133,12 @@ def test_restart_after_an_output_commit_without_a_batch_commit(spark, scratch):
     assert sorted(stream.stream_rating_upsert(src(), f"{scratch}/t", f"{scratch}/ck").collect()) == first
     with pytest.raises(ValueError, match="another checkpoint"):
         stream.stream_rating_upsert(src(), f"{scratch}/t", f"{scratch}/new-checkpoint")
+
+
+def test_ingest_runs_commit_whole_snapshots(spark, scratch):
+    write = lambda rows: feed.write_ingest(feed.checked_records(_log(spark, rows)), scratch)
+    assert write([]).count() == 0
+    assert sorted(r.event_id for r in write(_rows()).collect()) == [1, 2, 3, 6]
+    again = write(_rows())
+    assert sorted(r.event_id for r in again.collect()) == [1, 2, 3, 6]
+    assert again.columns == feed.CLEAN_COLUMNS
