@@ -3,7 +3,7 @@
 A factor model is two tables ``(id bigint, features array<double>)``, one for
 users and one for items; a pair is scored by the dot product of its two
 vectors.  Factor tables are joined to the ratings with plain equi-joins: each
-side is broadcast only after being counted below a limit, and otherwise the
+side is broadcast only after its size is found below a limit, and otherwise the
 adaptive skew-join split handles hot items (one item may hold a tenth of all
 ratings).
 """
@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_FACTORS = 1_000_000
+#: Factor tables of up to this size are sent to every task of a join.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 FACTOR_SCHEMA = "side string, id bigint, features array<double>"
 
@@ -69,21 +70,26 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _side(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
+def fits_broadcast(factors: DataFrame, rank: int, max_bytes: int) -> bool:
+    """Whether a table of vectors of ``rank`` doubles is small enough for every task."""
+    return factors.count() * (8 * rank + 48) <= max_bytes
 
 
-def _with_factors(ratings: DataFrame, model: FactorModel, how: str, max_rows: int) -> DataFrame:
-    users = _side(model.users.select(F.col("id").alias("user_id"), F.col("features").alias("_u")), max_rows)
-    items = _side(model.items.select(F.col("id").alias("item_id"), F.col("features").alias("_v")), max_rows)
+def _side(df: DataFrame, rank: int, max_bytes: int) -> DataFrame:
+    return F.broadcast(df) if fits_broadcast(df, rank, max_bytes) else df
+
+
+def _with_factors(ratings: DataFrame, model: FactorModel, how: str, max_bytes: int) -> DataFrame:
+    users = _side(model.users.select(F.col("id").alias("user_id"), F.col("features").alias("_u")), model.rank, max_bytes)
+    items = _side(model.items.select(F.col("id").alias("item_id"), F.col("features").alias("_v")), model.rank, max_bytes)
     joined = ratings.join(users, "user_id", how).join(items, "item_id", how)
     return joined.withColumn("prediction", dot(F.col("_u"), F.col("_v"))).drop("_u", "_v")
 
 
 def predict_ratings(ratings: DataFrame, model: FactorModel,
-                    max_broadcast: int = DEFAULT_MAX_BROADCAST_FACTORS) -> DataFrame:
+                    max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """One row per rating line whose user and item both have factors."""
-    scored = _with_factors(ratings, model, "inner", max_broadcast)
+    scored = _with_factors(ratings, model, "inner", max_bytes)
     return scored.select("path", "pos", "user_id", "item_id", "prediction")
 
 
@@ -98,13 +104,13 @@ def match_predictions(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def rating_errors(ratings: DataFrame, model: FactorModel,
-                  max_broadcast: int = DEFAULT_MAX_BROADCAST_FACTORS) -> DataFrame:
+                  max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """One row ``(n_input, n_scored, se, rmse)`` scoring every rating line once.
 
     ``se`` is the mean squared error times the number of input lines, as the
     original job reports it; both are null when nothing is scored.
     """
-    scored = _with_factors(ratings, model, "left", max_broadcast)
+    scored = _with_factors(ratings, model, "left", max_bytes)
     err = F.col("prediction") - F.col("rating").cast("double")
     agg = scored.agg(
         F.count(F.lit(1)).alias("n_input"),
@@ -230,7 +236,7 @@ def ranking_quality(recommended: DataFrame, relevant: DataFrame, k: int = 10) ->
 
 
 def refresh_user_factors(ratings: DataFrame, items: DataFrame, rank: int = 8, reg_param: float = 1.0,
-                         max_broadcast: int = DEFAULT_MAX_BROADCAST_FACTORS) -> DataFrame:
+                         max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``(user_id, n_ratings, features)``: user vectors fitted to fixed item vectors.
 
     Each vector ``u`` minimizes ``sum (r - u.v)^2 + reg_param * n * |u|^2`` over the
@@ -238,7 +244,7 @@ def refresh_user_factors(ratings: DataFrame, items: DataFrame, rank: int = 8, re
     sums, so a user with very many ratings is aggregated before the shuffle; only
     the small solves run in Arrow batches.
     """
-    vectors = _side(items.select(F.col("id").alias("item_id"), F.col("features").alias("v")), max_broadcast)
+    vectors = _side(items.select(F.col("id").alias("item_id"), F.col("features").alias("v")), rank, max_bytes)
     rated = ratings.select("user_id", "item_id", F.col("rating").cast("double").alias("r")).join(vectors, "item_id")
     rated = rated.select("user_id", "r", *[F.col("v")[i].alias(f"v{i}") for i in range(rank)])
     products = [F.sum(F.col(f"v{i}") * F.col(f"v{j}")) for i in range(rank) for j in range(i, rank)]

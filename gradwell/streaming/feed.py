@@ -29,7 +29,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from gradwell.operators.factors import FactorModel, dot
+from gradwell.operators.factors import MAX_BROADCAST_BYTES, FactorModel, dot, fits_broadcast
 from gradwell.operators.feed import (
     CLEAN_COLUMNS,
     quarantine_reason,
@@ -225,18 +225,33 @@ def stream_item_daily_counts(stream: DataFrame, state_root: str, checkpoint: str
     )
 
 
-def stream_rating_predictions(stream: DataFrame, model: FactorModel, output: str, checkpoint: str) -> DataFrame:
+def _with_vector(events: DataFrame, factors: DataFrame, key: str, name: str, rank: int, max_bytes: int,
+                 parts: int = 32) -> DataFrame:
+    """``events`` whose ``key`` has a vector, with the vector as ``name``.
+
+    A stream's joins are not split when a key turns out to be hot.  A table too large
+    for a broadcast is therefore copied ``parts`` times, and the events of one
+    key spread over the copies.
+    """
+    vectors = factors.select(F.col("id").alias(key), F.col("features").alias(name))
+    if fits_broadcast(factors, rank, max_bytes):
+        return events.join(F.broadcast(vectors), key)
+    copies = vectors.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    part = F.pmod(F.xxhash64("event_id"), F.lit(parts)).cast("int")
+    return events.withColumn("_part", part).join(copies, [key, "_part"]).drop("_part")
+
+
+def stream_rating_predictions(stream: DataFrame, model: FactorModel, output: str, checkpoint: str,
+                              max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Score every clean distinct event whose user and item have factors.
 
     A stream-static join against the fixed factor tables; the parquet file sink
     appends each event exactly once.
     """
-    spark = stream.sparkSession
     clean = stream.filter(quarantine_reason().isNull()).dropDuplicates(["event_id"])
-    users = model.users.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
-    items = model.items.select(F.col("id").alias("item_id"), F.col("features").alias("_v"))
-    scored = clean.join(users, "user_id", "inner").join(items, "item_id", "inner").select(
+    scored = _with_vector(clean, model.users, "user_id", "_u", model.rank, max_bytes)
+    scored = _with_vector(scored, model.items, "item_id", "_v", model.rank, max_bytes).select(
         "event_id", "user_id", "item_id", "rating", "rated_at", dot(F.col("_u"), F.col("_v")).alias("prediction")
     )
     _run(scored.writeStream.format("parquet").option("path", output), checkpoint)
-    return spark.read.parquet(output)
+    return stream.sparkSession.read.schema(scored.schema).parquet(output)

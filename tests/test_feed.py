@@ -142,3 +142,17 @@ def test_ingest_runs_commit_whole_snapshots(spark, scratch):
     again = write(_rows())
     assert sorted(r.event_id for r in again.collect()) == [1, 2, 3, 6]
     assert again.columns == feed.CLEAN_COLUMNS
+
+
+@pytest.mark.parametrize("max_bytes", [1 << 20, 0])
+def test_stream_predictions_match_batch(spark, scratch, max_bytes):
+    from gradwell.operators.factors import model_from_factors
+
+    vectors = lambda ids: spark.createDataFrame([(i, [float(i), 0.5]) for i in ids], "id bigint, features array<double>")
+    model = model_from_factors(vectors([10, 11]), vectors([7]), rank=2)
+    _log(spark, _rows()).coalesce(1).write.parquet(f"{scratch}/landing/part-0")
+    source = stream.feed_stream(spark, f"{scratch}/landing/*")
+    got = stream.stream_rating_predictions(source, model, f"{scratch}/out", f"{scratch}/ck", max_bytes)
+    expected = feed.score_events(feed.clean_events(_log(spark, _rows())), model)
+    assert sorted(got.select(*expected.columns).collect()) == sorted(expected.collect())
+    assert got.count() == 3
