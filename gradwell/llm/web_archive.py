@@ -33,6 +33,7 @@ from gradwell.llm.rows import text_or_empty
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURES = "url_key string, page_id long, file string, offset long, length long"
 BLOCKS = "first_key string, file string, offset long, length long"
+DIRECTORY = f"{BLOCKS}, key_range int"
 RECORDS = (
     "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 )
@@ -194,10 +195,12 @@ def write_archive(
             out.out.close()
 
     def write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out, lines, first_key, blocks = None, [], "", []
+        from pyspark import TaskContext
+
+        out, lines, first_key, blocks, key_range = None, [], "", [], TaskContext.get().partitionId()
 
         def end_block() -> None:
-            blocks.append((first_key, out.name, *out.add("\n".join(lines).encode())))
+            blocks.append((first_key, out.name, *out.add("\n".join(lines).encode()), key_range))
             lines.clear()
 
         for batch in batches:
@@ -214,8 +217,16 @@ def write_archive(
         if out:
             out.out.close()
         yield pa.RecordBatch.from_pylist(
-            [dict(zip(("first_key", "file", "offset", "length"), b)) for b in blocks],
-            pa.schema([("first_key", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]),
+            [dict(zip(("first_key", "file", "offset", "length", "key_range"), b)) for b in blocks],
+            pa.schema(
+                [
+                    ("first_key", pa.string()),
+                    ("file", pa.string()),
+                    ("offset", pa.int64()),
+                    ("length", pa.int64()),
+                    ("key_range", pa.int32()),
+                ]
+            ),
         )
 
     spark = pages.sparkSession
@@ -223,7 +234,7 @@ def write_archive(
     # The page id and place divide the captures of one URL among several ranges.
     order = ["url_key", "page_id", "file", "offset"]
     captures = spark.read.schema(CAPTURES).parquet(f"{folder}/captures").repartitionByRange(*order).sortWithinPartitions(*order)
-    captures.mapInArrow(write_blocks, BLOCKS).write.parquet(f"{folder}/directory")
+    captures.mapInArrow(write_blocks, DIRECTORY).write.parquet(f"{folder}/directory")
 
 
 def look_up(spark: SparkSession, folder: str, urls: DataFrame, url_col: str = "url") -> DataFrame:
@@ -240,9 +251,10 @@ def look_up(spark: SparkSession, folder: str, urls: DataFrame, url_col: str = "u
 
         store, path = _store(f"{folder}/directory")
         files = [f.path for f in store.get_file_info(pyarrow.fs.FileSelector(path)) if f.path.endswith(".parquet")]
+        # Blocks of one first key follow each other by range: only the last of them can hold later keys.
         directory = pyarrow.dataset.dataset(files, filesystem=store).to_table().sort_by(
-            [("first_key", "ascending"), ("file", "ascending"), ("offset", "ascending")]
-        )
+            [("first_key", "ascending"), ("key_range", "ascending"), ("offset", "ascending")]
+        ).drop_columns("key_range")
         first_keys = directory["first_key"].to_pylist()
         for batch in batches:
             keys, places = [], []

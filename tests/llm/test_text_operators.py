@@ -211,6 +211,21 @@ def test_archive_round_trip(spark, scratch):
     assert sorted(r.page_id for r in one.collect()) == [1, 4]
 
 
+def test_archive_finds_urls_after_one_that_fills_several_ranges(spark, scratch):
+    hosts = ["a"] * 900 + ["b"] * 3 + ["c"] * 900 + ["d"] * 3
+    frame = spark.createDataFrame([(i, f"http://{h}.example.com/", str(i)) for i, h in enumerate(hosts)], "page_id long, url string, html string")
+    settings = {"spark.sql.shuffle.partitions": "48", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        web_archive.write_archive(frame, scratch, "2026-01-01T00:00:00Z", block_captures=10)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.page_id for r in web_archive.look_up(spark, scratch, frame).collect()) == list(range(len(hosts)))
+
+
 def test_main_text_of_pages():
     long = "Rain fell on the harbour, and the boats, all of them, stayed in until the wind had turned again."
     page = (
