@@ -2,8 +2,10 @@
 
 Every paragraph passes points for its length and its commas to the elements
 around it, fewer the further up.  An element's points are discounted by the share
-of its text that lies in links.  The best element is the article's container; it
-is kept with those siblings that read like text as well.
+of its text that lies in links.  The best element, or the <article> or <main>
+around it, is the article's container.  On pages without these two the article may
+be divided among elements of any size and depth, so everything beside the container
+stays as well unless it is mostly links.
 """
 
 from __future__ import annotations
@@ -51,21 +53,20 @@ class _Tree:
     """Elements in page order; each list has one entry per element."""
 
     def __init__(self) -> None:
-        self.tag, self.parent, self.last = ["#page"], [-1], [0]
+        self.tag, self.parent = ["#page"], [-1]
         self.points, self.chars, self.linked = [0.0], [0], [0]
-        self.blocks: list[tuple[int, str]] = []
+        self.blocks: list[tuple[int, str, int]] = []
 
     def add(self, tag: str, parent: int) -> int:
         self.tag.append(tag)
         self.parent.append(parent)
-        self.last.append(len(self.tag) - 1)
         self.points.append(0.0)
         self.chars.append(0)
         self.linked.append(0)
         return len(self.tag) - 1
 
     def add_block(self, at: int, text: str, linked: int) -> None:
-        self.blocks.append((at, text))
+        self.blocks.append((at, text, linked))
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         up, share = (self.parent[at] if self.tag[at] in _PARAGRAPHS else at), 1
         while at >= 0:
@@ -95,9 +96,7 @@ def _parse(page: str) -> _Tree:
 
     def close(depth: int) -> None:
         nonlocal links
-        for i, tag, _ in stack[depth:]:
-            tree.last[i] = len(tree.tag) - 1
-            links -= tag == "a"
+        links -= sum(tag == "a" for _, tag, _ in stack[depth:])
         del stack[depth:]
 
     def take(text: str) -> None:
@@ -149,8 +148,6 @@ def _parse(page: str) -> _Tree:
         links += tag == "a"
         stack.append((tree.add(tag, stack[-1][0]), tag, aside))
     flush()
-    close(1)
-    tree.last[0] = len(tree.tag) - 1
     return tree
 
 
@@ -163,17 +160,31 @@ def main_text(page: str) -> str:
     around = best
     while around > 0 and tree.tag[around] not in ("article", "main"):
         around = tree.parent[around]
-    best = around if around > 0 else best
-    kept = [best]
-    enough = max(3.0, 0.2 * tree.score(best))
-    for i in range(best and 1, len(tree.tag)):
-        if i == best or tree.parent[i] != tree.parent[best] or not tree.chars[i]:
-            continue
-        plain = tree.linked[i] / tree.chars[i] < 0.25
-        reads = tree.tag[i] in _HEADINGS or tree.tag[i] == "p" and tree.chars[i] > 80
-        if tree.score(i) >= enough or plain and reads:
-            kept.append(i)
-    return "\n\n".join(text for at, text in tree.blocks if any(k <= at <= tree.last[k] for k in kept))
+    above = set()
+    if around > 0:
+        best = around
+        enough = max(3.0, 0.2 * tree.score(best))
+    else:
+        at = tree.parent[best]
+        while at >= 0:
+            above.add(at)
+            at = tree.parent[at]
+
+    def belongs(i: int) -> bool:
+        if not tree.chars[i]:
+            return False
+        share = tree.linked[i] / tree.chars[i]
+        if around <= 0:
+            return tree.parent[i] in above and i not in above and share < 0.5
+        if tree.parent[i] != tree.parent[best]:
+            return False
+        reads = tree.tag[i] in _HEADINGS or tree.tag[i] == "article" or tree.tag[i] == "p" and tree.chars[i] > 80
+        return tree.score(i) >= enough or share < 0.25 and reads
+
+    kept = [best == 0]
+    for i in range(1, len(tree.tag)):
+        kept.append(kept[tree.parent[i]] or i == best or belongs(i))
+    return "\n\n".join(text for at, text, linked in tree.blocks if kept[at] or at in above and linked < 0.5 * len(text))
 
 
 @F.arrow_udf(StringType())

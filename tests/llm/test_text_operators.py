@@ -241,6 +241,17 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p) for p in ("", "<nav>x</nav>", "<", "<!--", "a < b")] == ["", "", "<", "", "a < b"]
 
 
+def test_main_text_of_an_article_in_unequal_sections():
+    line = "Rain fell on the harbour, and the boats, all of them, stayed in until the wind, at last, had turned again."
+    section = lambda name, n: "<section>" + "".join(f"<p>{name} {i}: {line}</p>" for i in range(n)) + "</section>"
+    page = (
+        "<body><div><a href=x>One</a> <a href=y>Two</a></div><div><p>A lead.</p></div><div>Bare text"
+        f"{section('long', 50)}<blockquote>Quoted.</blockquote><pre>code</pre>{section('short', 5)}<section><p>The end.</p></section></div>"
+    )
+    parts = ["A lead.", "Bare text", *(f"long {i}: {line}" for i in range(50)), "Quoted.", "code"]
+    assert html_text.main_text(page) == "\n\n".join([*parts, *(f"short {i}: {line}" for i in range(5)), "The end."])
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
