@@ -6,6 +6,11 @@ of its text that lies in links.  The best element, or the <article> or <main>
 around it, is the article's container.  On pages without these two the article may
 be divided among elements of any size and depth, so everything beside the container
 stays as well unless it is mostly links.
+
+Navigation, comments, forms and the like are left out by their tag or by words in
+their names.  Such a word can also stand on a wrapper around the article, so text
+is collected everywhere first: what surrounds the largest <article> or <main> stays,
+and so does an element with most of its text, or of the page's when there is neither.
 """
 
 from __future__ import annotations
@@ -38,7 +43,7 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | {"p", "pre", "li", "dt", "dd", "blockquote", "figcaption", "caption"}
 #: Elements that a new one of the given kind closes when they are still open.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Elements that never belong to an article, and words of class, id and role that say the same.
+#: Elements that do not belong to an article, and words of class, id and role that say the same.
 _ASIDE_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "object", "select", "svg"}
 _ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments "
@@ -46,6 +51,13 @@ _ASIDE_WORDS = set(
     "newsletter notice notices notification pagination popup promo promoted related replies search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that name discussions, notices and advertising, which can be longer than a short article.
+_EXTRA_WORDS = set(
+    "ad ads advert adverts advertisement advertising alert comment comments consent cookie cookies disqus newsletter notice "
+    "notices notification popup promo promoted related replies signup sponsor sponsored subscribe".split()
+)
+#: Parts of names that tell what an element has or lacks, not what it is.
+_STATES = re.compile(r"\b(?:has|no|with|without)-\S*")
 _WHOLE = {"html", "body", "article", "main"}
 
 
@@ -53,13 +65,14 @@ class _Tree:
     """Elements in page order; each list has one entry per element."""
 
     def __init__(self) -> None:
-        self.tag, self.parent = ["#page"], [-1]
+        self.tag, self.parent, self.mark = ["#page"], [-1], [""]
         self.points, self.chars, self.linked = [0.0], [0], [0]
         self.blocks: list[tuple[int, str, int]] = []
 
-    def add(self, tag: str, parent: int) -> int:
+    def add(self, tag: str, parent: int, mark: str) -> int:
         self.tag.append(tag)
         self.parent.append(parent)
+        self.mark.append(mark)
         self.points.append(0.0)
         self.chars.append(0)
         self.linked.append(0)
@@ -81,29 +94,77 @@ class _Tree:
         return self.points[at] * (1 - self.linked[at] / max(1, self.chars[at]))
 
 
+def _mark(tag: str, attributes: str) -> str:
+    """Why an element seems not to belong to an article: "tag", "extra", "name", or "" when it does."""
+    if tag in _ASIDE_TAGS:
+        return "name" if tag == "form" else "tag"
+    if tag in _WHOLE or "=" not in attributes:
+        return ""
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
+    names = re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower().replace("_", "-")
+    words = set(re.split(r"[^a-z]+", _STATES.sub("", names)))
+    return "extra" if words & _EXTRA_WORDS else "name" if words & _ASIDE_WORDS else ""
+
+
+def _left_out(tree: _Tree, found: list[tuple[int, list[tuple[int, str, bool]]]]) -> list[bool]:
+    """For each element whether it is left out, by its own mark or that of one around it."""
+    n = len(tree.tag)
+    own = [0] * n
+    for _, pieces in found:
+        for at, text, linked in pieces:
+            own[at] += 0 if linked else len(text.strip())
+    # unlinked text of each element: all of it, and without navigation and extras
+    whole, plain, hidden = own[:], own[:], [False] * n
+    for i in range(1, n):
+        hidden[i] = hidden[tree.parent[i]] or tree.mark[i] in ("tag", "extra")
+        plain[i] = 0 if hidden[i] else own[i]
+    for i in range(n - 1, 0, -1):
+        whole[tree.parent[i]] += whole[i]
+        plain[tree.parent[i]] += plain[i]
+
+    articles = [i for i in range(n) if tree.tag[i] in ("article", "main")]
+    core = max(articles, key=plain.__getitem__, default=0)
+    core = core if plain[core] else 0
+    around, needed = set(), set()
+    at = core
+    while at > 0:
+        around.add(at)
+        at = tree.parent[at]
+    for at in articles:
+        while at > 0 and 2 * whole[at] > whole[0] and at not in needed:
+            needed.add(at)
+            at = tree.parent[at]
+
+    out, within = [False] * n, [core == 0] * n
+    for i in range(1, n):
+        within[i] = i == core or within[tree.parent[i]]
+        mark = tree.mark[i]
+        if mark == "name":
+            stays = i in around or within[i] and 2 * plain[i] > plain[core]
+        else:
+            stays = not mark or mark == "extra" and not core and 2 * whole[i] > whole[0]
+        out[i] = out[tree.parent[i]] or not (stays or i in needed)
+    return out
+
+
 def _parse(page: str) -> _Tree:
-    tree, stack, pending, linked, links = _Tree(), [(0, "#page", False)], [], 0, 0
+    tree, stack, pending, blocks, links = _Tree(), [(0, "#page")], [], [], 0
     position, end = 0, len(page)
 
     def flush() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(pending)).split())
-        if text:
-            at = next(i for i, tag, _ in reversed(stack) if tag in _BLOCKS or i == 0)
-            tree.add_block(at, text, linked)
-        pending.clear()
-        linked = 0
+        if pending:
+            at = next(i for i, tag in reversed(stack) if tag in _BLOCKS or i == 0)
+            blocks.append((at, pending[:]))
+            pending.clear()
 
     def close(depth: int) -> None:
         nonlocal links
-        links -= sum(tag == "a" for _, tag, _ in stack[depth:])
+        links -= sum(tag == "a" for _, tag in stack[depth:])
         del stack[depth:]
 
     def take(text: str) -> None:
-        nonlocal linked
-        if text and not stack[-1][2]:
-            pending.append(text)
-            linked += len(text) if links else 0
+        if text:
+            pending.append((stack[-1][0], text, links > 0))
 
     while position < end:
         found = _MARKUP.search(page, position)
@@ -124,7 +185,7 @@ def _parse(page: str) -> _Tree:
             take(" ")
         if found[1]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][1] == tag), 0)
-            if depth and (block or not any(t in _BLOCKS for _, t, _ in stack[depth + 1 :])):
+            if depth and (block or not any(t in _BLOCKS for _, t in stack[depth + 1 :])):
                 close(depth)
             continue
         if tag in _RAW:
@@ -134,20 +195,22 @@ def _parse(page: str) -> _Tree:
         if tag in _VOID or found[3].endswith("/") and not block:
             continue
         if block:
-            ends = _CLOSES.get(tag, set()) | {"p"}
+            ends = _CLOSES.get(tag, set()) | {"p", "head"}
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k][1] in ends:
                     close(k)
                     break
                 if stack[k][1] in _BLOCKS:
                     break
-        aside = stack[-1][2] or tag in _ASIDE_TAGS
-        if not aside and tag not in _WHOLE and "=" in found[3]:
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3]))
-            aside = not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
         links += tag == "a"
-        stack.append((tree.add(tag, stack[-1][0]), tag, aside))
+        stack.append((tree.add(tag, stack[-1][0], _mark(tag, found[3])), tag))
     flush()
+    out = _left_out(tree, blocks)
+    for at, pieces in blocks:
+        pieces = [p for p in pieces if not out[p[0]]]
+        text = " ".join(html.unescape("".join(t for _, t, _ in pieces)).split())
+        if text:
+            tree.add_block(at, text, sum(len(t) for _, t, linked in pieces if linked))
     return tree
 
 

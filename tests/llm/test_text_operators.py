@@ -252,6 +252,24 @@ def test_main_text_of_an_article_in_unequal_sections():
     assert html_text.main_text(page) == "\n\n".join([*parts, *(f"short {i}: {line}" for i in range(5)), "The end."])
 
 
+def test_main_text_inside_marked_wrappers():
+    line = "Rain fell on the harbour, and the boats, all of them, stayed in until the wind, at last, had turned again."
+    body, text = f"<p>{line}</p>" * 3, "\n\n".join([line] * 3)
+    nav, talk = "<nav>Menu</nav>", f"<div id=comments>{f'<article class=comment><p>{line}</p></article>' * 9}</div>"
+    opening = ["<form>", "<div class='content has-sidebar'>", "<div id=no-sidebar>", "<div class=sidebar-left>", "<div class=widget>", "<header>"]
+    for tag in opening:
+        end = f"</{tag[1:-1].split()[0]}>"
+        assert html_text.main_text(f"<body>{nav}{tag}<article>{body}</article>{end}") == text
+        assert html_text.main_text(f"<body>{nav}<main>{tag}<article>{body}</article>{end}</main>") == text
+        if tag != "<header>":
+            assert html_text.main_text(f"<body>{nav}{tag}{body}{end}") == text
+            assert html_text.main_text(f"<body>{nav}{tag}<article>{body}</article>{talk}{end}") == text
+    assert html_text.main_text(f"<main><div>{body}</div>{talk}</main>") == text
+    assert html_text.main_text(f"<head><title>T</title><body>{body}") == text
+    for page in ("<div class=ad>{0}</div><article>Short.</article>", "<article>Short.<div class=ad>{0}</div></article>"):
+        assert html_text.main_text(page.format(body)) == "Short."
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
