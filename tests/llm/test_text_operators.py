@@ -166,6 +166,16 @@ def test_benchmark_items_inside_long_texts(spark, docs):
     assert got == {(100, 1): 1.0, (101, 2): 1.0}
 
 
+def test_benchmark_items_shorter_than_a_shingle(spark):
+    items = [(1, "Quartz"), (2, "violet heron, 7"), (3, "a b c d"), (4, "..."), (5, "one two three four five")]
+    texts = [(1, "The VIOLET heron 7 flew."), (2, "violet heron and 7 quartz, quartz"), (3, "a b c d"), (4, "a b c"), (5, None)]
+    texts += [(6, "so one two three four five a b c d")]
+    frame = lambda rows, name: spark.createDataFrame(rows, f"{name} long, text string")
+    got = decontamination.find_items(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 2), (2, 1), (3, 3), (6, 3), (6, 5)]
+    assert {(r.n_shingles, r.n_found, r.containment) for r in got} == {(1, 1, 1.0)}
+
+
 def test_packing_gives_every_text_back(docs, texts):
     capacities = [64, 256, 1024]
     rows = packing.pack_documents(docs, capacities).filter("doc_id is not null").collect()
