@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradwell.llm import decontamination, exact_dedup, near_dedup, packing, quality
 from gradwell.llm.jobs import MAX_BITS, SEQUENCE_BYTES, SHINGLE_WORDS, quality_model
-from gradwell.llm.rows import drop_ids, one_row_per_id, written
+from gradwell.llm.rows import drop_rows, written
 from gradwell.session import fresh_path, load_table
 
 
@@ -24,18 +24,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of every text."""
     index = exact_dedup.DigestIndex(spark, fresh_path(spark, "digest-index"))
-    return one_row_per_id(drop_ids(docs, exact_dedup.deduplicate(docs, index).filter("not kept")))
+    return drop_rows(docs, lambda rows: exact_dedup.deduplicate(rows, index).filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of every near-duplicate group."""
-    groups = near_dedup.near_duplicates(docs, SHINGLE_WORDS, MAX_BITS)
-    return drop_ids(docs, groups.filter("doc_id != component_id"))
+    groups = lambda rows: near_dedup.near_duplicates(rows, SHINGLE_WORDS, MAX_BITS)
+    return drop_rows(docs, lambda rows: groups(rows).filter("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    return drop_ids(docs, decontamination.find_items(docs, load_table(spark, tables_dir, "benchmark")))
+    benchmark = load_table(spark, tables_dir, "benchmark")
+    return drop_rows(docs, lambda rows: decontamination.find_items(rows, benchmark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

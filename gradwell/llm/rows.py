@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,25 @@ def drop_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFra
     return docs.join(unwanted, id_col, "left_anti").select(docs.columns)
 
 
+def drop_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows that ``choose`` returns by id, whatever ids they carry.
+
+    ``choose`` gets the rows with distinct ids.  Those are the given ones unless an
+    id is null or repeated; then the rows are written once with their numbers in the
+    order of the given ids.
+    """
+    unclear = docs.groupBy(id_col).agg(F.count("*").alias("n")).filter(F.col(id_col).isNull() | (F.col("n") > 1))
+    if unclear.isEmpty():
+        return drop_ids(docs, choose(docs), id_col)
+    # The place divides the rows of one id among several ranges.
+    order = ["_given_id", "_place"]
+    placed = docs.withColumnRenamed(id_col, "_given_id").withColumn("_place", F.monotonically_increasing_id())
+    numbered = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_place")
+    rows = written(numbered.withColumn(id_col, F.monotonically_increasing_id()), "numbered-rows")
+    left = drop_ids(rows, choose(rows), id_col)
+    return left.drop(id_col).withColumnRenamed("_given_id", id_col).select(docs.columns)
+
+
 def one_row_per_id(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` with one row for each id that several rows carry; only those rows are shuffled."""
     repeated = docs.filter(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count("*").alias("n")).filter("n > 1")
