@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradwell.llm import (
+    bpe,
     decontamination,
     exact_dedup,
     html_text,
@@ -102,3 +103,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load_table(spark, tables_dir, "documents")
     scored = quality.score_documents(docs, quality_model(docs, load_table(spark, tables_dir, "labels")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the tokens of all documents and of the texts they decode to, to compare tokenizer versions."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = bpe.encode_documents(load_table(spark, tables_dir, "documents"), path)
+    return encoded.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
