@@ -193,8 +193,8 @@ class BpeCodec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids: the names of the tokens, joined by spaces."""
-        names = pa.LargeListArray.from_arrays(ids.offsets.cast(pa.int64()), self.names.take(ids.values))
-        return pc.binary_join(names, " ").cast(pa.string())
+        names = pa.ListArray.from_arrays(ids.offsets, self.names.take(ids.values))
+        return pc.binary_join(names, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
 @lru_cache(maxsize=2)
