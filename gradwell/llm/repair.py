@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from gradwell.llm.rows import written
-from gradwell.llm.turns import number_turns
+from gradwell.llm.turns import digest_in_order, number_turns
 
 DELETE, INSERT, REROLE, TRUNCATED = 4, 3, 3, 3  # costs; the last one is paid for a truncated turn that stays
 #: States: nothing yet, behind a system turn, behind a user turn, behind an assistant turn.
@@ -197,3 +197,22 @@ def find_repairs(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
         "conv_id", "pos", "step", role.alias("role"), F.when(F.col("edit").isin("u", "a"), "").otherwise(F.col("text")).alias("text")
     )
     return report, repaired
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The report of ``find_repairs`` for every id that ``conversations`` lists in ``conv_id``.
+
+    ``repaired_sha256`` is the SHA-256 of the repaired turns, written ``role:text`` and
+    joined by line breaks.  A conversation without turns has zeros, an empty audit and
+    the digest of the empty text; null ids are left out.
+    """
+    report, repaired = find_repairs(turns)
+    lines = repaired.select("conv_id", "pos", "step", F.concat("role", F.lit(":"), "text").alias("line"))
+    digests = digest_in_order(lines, "conv_id", ["pos", "step"], "line", "\n")
+    ids = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).filter("conv_id IS NOT NULL").distinct()
+    found = ids.join(report, "conv_id", "left").join(digests, "conv_id", "left")
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select(
+        "conv_id", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+    )
