@@ -12,17 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradwell.operators import factors as factor_ops
+from gradwell.operators import activity, factors as factor_ops, history, intervals, item_index, similarity
 from gradwell.operators import features as feature_ops
 from gradwell.operators import feed as feed_ops
 from gradwell.operators import scale as scale_ops
 from gradwell.operators import scoring
-from gradwell.plans import factorization, linear_jobs, model_selection, optimum
+from gradwell.plans import consensus, factorization, linear_jobs, model_selection, optimum
 from gradwell.plans.descent import DescentSettings
 from gradwell.session import fresh_path, load_table
 from gradwell.sources.weights import write_weights as write_weights_sink
 from gradwell.sources import entrylist, libsvm, ratings as rating_src
-from gradwell.streaming import feed as stream_ops
+from gradwell.streaming import clicks, feed as stream_ops
 
 CTR = "libsvm/ctr/"
 AD_REG = "libsvm/ad_reg/"
@@ -245,6 +245,15 @@ def compare_saved_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame
     return scoring.compare_classifiers(scored[0].unionByName(scored[1]), models)
 
 
+def classifier_difference_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    examples = _examples(spark, tables_dir)
+    a, b = (
+        scoring.margins(examples, _model(spark, tables_dir, m)).select("path", "pos", "label", F.col("margin").alias(name))
+        for m, name in ((CTR_MODEL, "a"), (HINGE_MODEL, "b"))
+    )
+    return intervals.difference_interval(a.join(b.drop("label"), ["path", "pos"]))
+
+
 # Gradient-descent training -------------------------------------------------------
 
 def _fit(spark, tables_dir, prefix, **settings) -> DataFrame:
@@ -311,6 +320,10 @@ def logistic_l2_optimum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return optimum.logistic_l2_optimum(ds.examples, ds.dim, 0.01)
 
 
+def consensus_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return consensus.consensus_logistic(_examples(spark, tables_dir), 0.01)
+
+
 def lasso_optimum(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = _dataset(spark, tables_dir, AD_REG, sized=True)
     return optimum.lasso_optimum(ds.examples, ds.dim, 0.01)
@@ -392,6 +405,11 @@ def recommend_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return factor_ops.recommend_top_items(_factors(spark, tables_dir), k=10)
 
 
+def recommend_from_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = _factors(spark, tables_dir)
+    return item_index.recommend_from_index(model, item_index.build_item_index(model.items), k=10)
+
+
 def als_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return factorization.als_factor_table(_ratings(spark, tables_dir), factorization.AlsSettings())
 
@@ -466,6 +484,20 @@ def daily_rating_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.daily_rating_errors(scored)
 
 
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.point_in_time_features(_clean(spark, tables_dir))
+
+
+def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.similar_items(feed_ops.latest_ratings(_clean(spark, tables_dir)), k=10)
+
+
+def active_user_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = fresh_path(spark, "daily-summaries")
+    activity.daily_summaries(_clean(spark, tables_dir)).write.parquet(path)
+    return activity.active_user_trend(spark.read.parquet(path))
+
+
 def evaluate_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.evaluate_recommendations(
         _clean(spark, tables_dir), _factors(spark, tables_dir), "2026-06-01T00:00:00Z", 10
@@ -500,6 +532,17 @@ def stream_item_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_ops.stream_item_daily_counts(_feed(spark, tables_dir), f"{root}/state", f"{root}/checkpoint")
 
 
+def stream_rating_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_path(spark, "stream-bursts")
+    return stream_ops.stream_rating_bursts(_feed(spark, tables_dir), f"{root}/state", f"{root}/checkpoint")
+
+
+def stream_train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_path(spark, "stream-clicks")
+    lines = clicks.line_stream(spark, f"{tables_dir.rstrip('/')}/libsvm_lines.parque[t]")
+    return clicks.stream_train_logistic(lines, CTR, f"{root}/model", f"{root}/checkpoint")
+
+
 def stream_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_path(spark, "stream-predictions")
     scored = stream_ops.stream_rating_predictions(

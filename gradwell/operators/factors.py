@@ -128,7 +128,7 @@ def rating_errors(ratings: DataFrame, model: FactorModel,
 RECOMMEND_SCHEMA = "user_id bigint, item_id bigint, score double"
 
 
-def _block_top_k(k: int, scores_at_once: int = 4_000_000):
+def best_items(k: int, scores_at_once: int = 4_000_000):
     def top_k(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
@@ -199,7 +199,7 @@ def recommend_top_items(model: FactorModel, k: int = 10, known: DataFrame | None
     candidates = (
         users.groupBy("ub", "ib")
         .cogroup(items.groupBy("ub", "ib"))
-        .applyInPandas(_block_top_k(k), RECOMMEND_SCHEMA)
+        .applyInPandas(best_items(k), RECOMMEND_SCHEMA)
     )
     ranked = candidates.withColumn(
         "rank",

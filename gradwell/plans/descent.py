@@ -54,7 +54,7 @@ class LabelError(ValueError):
 
 
 @contextmanager
-def _session_conf(spark: SparkSession, values: dict[str, str]):
+def session_conf(spark: SparkSession, values: dict[str, str]):
     """Temporarily set SQL settings, restoring the caller's values afterwards."""
     saved = {k: spark.conf.get(k, None) for k in values}
     for k, v in values.items():
@@ -153,7 +153,7 @@ def prepare(
     # short leaf instead of the whole parsing plan, and a lost executor reloads
     # its partition instead of parsing the text again.  Adaptive execution would
     # change the number of partitions and forget what they are partitioned by.
-    with _session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
         laid_out = rows.repartition(n_parts, *keys).checkpoint(eager=True)
     stored = laid_out._jdf.queryExecution().logical().rdd().getCheckpointFile()
     # The statistics below scan every partition, which also fills the cache.
@@ -376,7 +376,7 @@ def train_legs(
         # The plan of a step is fixed in advance; planning it again only adds latency.
         loop_conf = {"spark.sql.adaptive.enabled": "false"}
     loop_conf["spark.sql.shuffle.partitions"] = str(ts.partitions)
-    with _session_conf(spark, loop_conf):
+    with session_conf(spark, loop_conf):
         for leg, begin, end in Schedule.of(settings.iterations, settings.num_legs).legs:
             if leg < start_leg:
                 continue

@@ -1,9 +1,10 @@
 """Passes over sparse examples for one or more dense weight vectors.
 
-The examples ``(label, indices, values)`` reach the tasks in Arrow batches, and
-each task turns its whole partition into one partial sum per feature.  A hot
-feature therefore ships one row per task.  The weight vectors travel with the
-function; callers bound their size.
+The examples ``(label, indices, values)`` reach the tasks in Arrow batches.  There
+is one task a core, which works through many cached partitions and turns them into
+one partial sum per feature.  What a pass shuffles therefore follows the cores and
+not the examples.  The weight vectors travel with the function; callers bound their
+size.
 """
 
 from __future__ import annotations
@@ -58,7 +59,8 @@ def gradient_sums(
         )
 
     inputs = ["label", "indices", "values"] + ([] if left_out is None else ["fold"])
-    partials = examples.select(*inputs).mapInArrow(partial, "slot bigint, total double")
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    partials = examples.select(*inputs).coalesce(cores).mapInArrow(partial, "slot bigint, total double")
     totals = partials.groupBy("slot").agg({"total": "sum"}).toArrow()
     slot, total = (totals.column(i).to_numpy() for i in range(2))
     counts, sums = np.zeros(n_models), np.zeros(n_models * dim)

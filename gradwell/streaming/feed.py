@@ -18,7 +18,7 @@ micro-batch, with a declared schema.  Every job runs to the end of the available
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     FloatType,
@@ -78,7 +78,7 @@ def _publish(log: CommitLog, batch_id: int, batch: DataFrame, rows: DataFrame) -
         batch.write.format("noop").mode("overwrite").save()
 
 
-def _check_progress(log: CommitLog, checkpoint: str) -> None:
+def check_progress(log: CommitLog, checkpoint: str) -> None:
     """Fail when ``log`` holds batches that ``checkpoint`` does not know.
 
     Batch numbers restart with a new checkpoint, so its batches would be taken
@@ -91,7 +91,7 @@ def _check_progress(log: CommitLog, checkpoint: str) -> None:
         )
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_to_end(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -113,8 +113,8 @@ def stream_rating_ingest(stream: DataFrame, output: str, checkpoint: str) -> Dat
         _publish(quarantine_log, batch_id, tagged, tagged.filter(F.col("reason").isNotNull()))
         tagged.unpersist()
 
-    _check_progress(clean_log, checkpoint)
-    _run(unique.writeStream.foreachBatch(write_batch), checkpoint)
+    check_progress(clean_log, checkpoint)
+    run_to_end(unique.writeStream.foreachBatch(write_batch), checkpoint)
     rows = clean_log.read("rows")
     if rows is None:
         return spark.createDataFrame([], FEED_SCHEMA).select(*CLEAN_COLUMNS)
@@ -145,8 +145,8 @@ def stream_rating_upsert(stream: DataFrame, target_root: str, checkpoint: str) -
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         _publish(changes, batch_id, batch, batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
-    _check_progress(changes, checkpoint)
-    _run(current.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint)
+    check_progress(changes, checkpoint)
+    run_to_end(current.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint)
     return latest_pairs(spark, changes)
 
 
@@ -183,8 +183,8 @@ def stream_ratings_summary(stream: DataFrame, state_root: str, checkpoint: str)
     def write_totals(batch: DataFrame, batch_id: int) -> None:
         _publish(totals, batch_id, batch, batch)
 
-    _check_progress(totals, checkpoint)
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write_totals), checkpoint)
+    check_progress(totals, checkpoint)
+    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(write_totals), checkpoint)
     last = totals.read("rows", [totals.latest()])
     if last is None:
         last = stream.sparkSession.createDataFrame([], "kind string, n bigint")
@@ -211,8 +211,8 @@ def stream_item_daily_counts(stream: DataFrame, state_root: str, checkpoint: str
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         _publish(changes, batch_id, batch, batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
-    _check_progress(changes, checkpoint)
-    _run(counts.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint)
+    check_progress(changes, checkpoint)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint)
     log = changes.read("rows")
     if log is None:
         return spark.createDataFrame([], "item_id bigint, day date, n_ratings bigint, avg_rating double")
@@ -225,6 +225,25 @@ def stream_item_daily_counts(stream: DataFrame, state_root: str, checkpoint: str
     )
 
 
+def stream_rating_bursts(stream: DataFrame, state_root: str, checkpoint: str, least: int = 5) -> DataFrame:
+    """Items that get far more ratings on a day than usual: ``(item_id, day, n_ratings, usual)``.
+
+    A day is a burst when the item has at least ``least`` ratings on it and three times
+    its mean of the seven days before, and has been rated before those days.  The
+    stream keeps the counts per item and day; the bursts are read off the current
+    counts, so a late rating adds, corrects or withdraws a burst.
+    """
+    counts = stream_item_daily_counts(stream, state_root, checkpoint).select("item_id", "day", "n_ratings")
+    number = F.datediff("day", F.lit("1970-01-01"))
+    week = Window.partitionBy("item_id").orderBy(number)
+    earlier = F.coalesce(F.sum("n_ratings").over(week.rangeBetween(-7, -1)), F.lit(0))
+    known = F.count("*").over(week.rangeBetween(Window.unboundedPreceding, -7)) > 0
+    seen = counts.select("*", earlier.alias("earlier"), known.alias("known"))
+    # Three times the mean of seven days is three sevenths of their sum.
+    burst = seen.filter(F.col("known") & (F.col("n_ratings") >= least) & (7 * F.col("n_ratings") >= 3 * F.col("earlier")))
+    return burst.select("item_id", "day", "n_ratings", (F.col("earlier") / 7).alias("usual"))
+
+
 def _with_vector(events: DataFrame, factors: DataFrame, key: str, name: str, rank: int, max_bytes: int,
                  parts: int = 32) -> DataFrame:
     """``events`` whose ``key`` has a vector, with the vector as ``name``.
@@ -253,5 +272,5 @@ def stream_rating_predictions(stream: DataFrame, model: FactorModel, output: str
     scored = _with_vector(scored, model.items, "item_id", "_v", model.rank, max_bytes).select(
         "event_id", "user_id", "item_id", "rating", "rated_at", dot(F.col("_u"), F.col("_v")).alias("prediction")
     )
-    _run(scored.writeStream.format("parquet").option("path", output), checkpoint)
+    run_to_end(scored.writeStream.format("parquet").option("path", output), checkpoint)
     return stream.sparkSession.read.schema(scored.schema).parquet(output)

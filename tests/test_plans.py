@@ -23,7 +23,8 @@ def test_training_step_sums_partitions_before_its_only_shuffle(spark, monkeypatc
     plans = []
     collect = DataFrame.toArrow
     monkeypatch.setattr(DataFrame, "toArrow", lambda df: plans.append(_plan(df)) or collect(df))
-    ts = descent.prepare(_examples(spark), None)
+    cores = spark.sparkContext.defaultParallelism
+    ts = descent.prepare(_examples(spark), None, partitions=5 * cores)
     try:
         spark.conf.set("spark.sql.adaptive.enabled", "false")
         descent.vector_step(ts, np.zeros(ts.dim), DescentSettings().normalized(), 0.1, 1)
@@ -33,9 +34,10 @@ def test_training_step_sums_partitions_before_its_only_shuffle(spark, monkeypatc
     plan = plans[0]
     assert plan.count("Exchange hashpartitioning(slot") == 1
     assert plan.count("Exchange") == 1
-    assert plan.index("Exchange") < plan.index("MapInArrow") < plan.index("InMemoryTableScan")
+    # One task a core sums many cached partitions, so the partial sums follow the cores.
+    order = [plan.index(part) for part in ("Exchange", "MapInArrow", f"Coalesce {cores}", "InMemoryTableScan")]
+    assert order == sorted(order)
     assert "partial_sum" in plan
-    assert "Coalesce" not in plan
 
 
 def test_wide_models_fall_back_to_a_shuffle_join(spark):
