@@ -272,12 +272,13 @@ def remove_repeats(
     copies = known.join(groups.filter("n > 1"), "digest").filter("doc_id > first").select("doc_id", "mark", "n_bytes")
     copies = written(copies, "copies")
     total = known.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
-    buckets = max(4, total // (4 * block_bytes) + 1)
-    parts = 4 * buckets
+    parts = 4 * max(4, total // (4 * block_bytes) + 1)
+    # A bucket holds four blocks of text, or more of them where Spark allows no more buckets.
+    buckets = min(parts // 4, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     table = f"passages_{uuid.uuid4().hex}"
     blocks = (
         texts.join(copies.select("doc_id", "mark"), ["doc_id", "mark"], "left_anti")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(4 * buckets)))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
         .repartition(buckets, "block")
     )
     with shuffles_removed(spark):

@@ -121,8 +121,13 @@ def test_repeated_passages_match_brute_force(docs, texts):
         seen |= own
         kept = bytes(b for b, g in zip(raw, gone) if not g)
         expected[i] = (len(raw), sum(gone), len(re.findall(rb"\x01+", gone)), kept)
-    for at_once in (4 << 20, 1000):
-        rows = repeated_passages.remove_repeats(docs, 50, at_once).collect()
+    limit, spark = "spark.sql.sources.bucketing.maxBuckets", docs.sparkSession
+    for at_once, buckets in ((4 << 20, "100000"), (1000, "100000"), (1000, "3")):
+        spark.conf.set(limit, buckets)
+        try:
+            rows = repeated_passages.remove_repeats(docs, 50, at_once).collect()
+        finally:
+            spark.conf.unset(limit)
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
 
 
