@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from gradwell.llm.rows import text_or_empty
+from gradwell.llm.rows import text_or_empty, written
 
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURES = "url_key string, page_id long, file string, offset long, length long"
@@ -91,7 +91,9 @@ def url_key(url: str | None) -> str:
 
 @F.arrow_udf(StringType())
 def _keys(urls: pa.Array) -> pa.Array:
-    return pa.array([url_key(u) for u in urls.to_pylist()], pa.string())
+    # As the index stores them, a key to a line: URLs that differ only in this escaping share a key.
+    keys = (url_key(u).replace("\n", "%0A").replace("\t", "%09") for u in urls.to_pylist())
+    return pa.array(keys, pa.string())
 
 
 def payload_digest(payload: bytes) -> str:
@@ -168,7 +170,8 @@ def write_archive(
     rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), text_or_empty(html_col).alias("page")
     ).withColumn("digest", _digests("page"))
-    first = rows.groupBy("digest").agg(F.min("page_id").alias("first"))
+    # Written, so that Spark knows its size, and can divide a payload that very many pages share.
+    first = written(rows.groupBy("digest").agg(F.min("page_id").alias("first")), "payloads")
     decided = rows.join(first, "digest").select(
         "page_id", "url", "page", "digest", F.expr("if(page_id > first, first, null)").alias("refers_to"), _keys("url").alias("url_key")
     )
@@ -208,8 +211,7 @@ def write_archive(
             for x in batch.to_pylist():
                 if not lines:
                     first_key = x["url_key"]
-                key = x["url_key"].replace("\n", "%0A").replace("\t", "%09")
-                lines.append(f"{key}\t{x['file']}\t{x['offset']}\t{x['length']}")
+                lines.append(f"{x['url_key']}\t{x['file']}\t{x['offset']}\t{x['length']}")
                 if len(lines) == block_captures:
                     end_block()
         if lines:
@@ -237,12 +239,12 @@ def write_archive(
     captures.mapInArrow(write_blocks, DIRECTORY).write.parquet(f"{folder}/directory")
 
 
-def look_up(spark: SparkSession, folder: str, urls: DataFrame, url_col: str = "url") -> DataFrame:
+def look_up(spark: SparkSession, folder: str, urls: DataFrame, url_col: str = "url", keys_per_task: int = 2000) -> DataFrame:
     """All records of the given URLs, as rows of ``RECORDS``; URLs without a capture give none.
 
     Each task holds the directory, one row for every few thousand captures.  The
-    blocks found are then read by different tasks, so one URL with very many
-    captures is shared out.  A revisit has the digest and length of its payload,
+    blocks found are then read by different tasks, about ``keys_per_task`` URLs each, so
+    one URL with very many captures is shared out.  A revisit has the digest and length of its payload,
     which ``refers_to`` holds, and a null ``payload``.
     """
 
@@ -278,8 +280,7 @@ def look_up(spark: SparkSession, folder: str, urls: DataFrame, url_col: str = "u
                     for line in index.read(x["file"], x["offset"], x["length"]).decode().split("\n"):
                         key, *where = line.split("\t")
                         lines.setdefault(key, []).append(where)
-                key = x["url_key"].replace("\n", "%0A").replace("\t", "%09")
-                for file, offset, length in sorted(lines.get(key, [])):
+                for file, offset, length in sorted(lines.get(x["url_key"], [])):
                     out.append(parse_record(archive.read(file, int(offset), int(length))))
                     size += out[-1]["payload_bytes"]
                     if size > 16 << 20:
@@ -288,9 +289,11 @@ def look_up(spark: SparkSession, folder: str, urls: DataFrame, url_col: str = "u
             yield _record_batch(out)
 
     keys = urls.select(_keys(F.col(url_col).cast("string")).alias("url_key")).distinct()
-    blocks = keys.mapInArrow(find_blocks, BLOCKS.replace("first_key", "url_key"))
+    blocks = written(keys.mapInArrow(find_blocks, BLOCKS.replace("first_key", "url_key")), "blocks")
+    # These rows are tiny beside the records that they stand for, so their number decides on the tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, blocks.count() // keys_per_task)
     place = ["file", "offset"]
-    return blocks.repartition(*place).sortWithinPartitions(*place).mapInArrow(read_records, RECORDS)
+    return blocks.repartition(tasks, *place).sortWithinPartitions(*place).mapInArrow(read_records, RECORDS)
 
 
 def _record_batch(records: list[dict]) -> pa.RecordBatch:

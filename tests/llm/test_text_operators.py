@@ -226,6 +226,13 @@ def test_archive_round_trip(spark, scratch):
     assert sorted(r.page_id for r in one.collect()) == [1, 4]
 
 
+def test_archive_gives_urls_that_share_a_key_once(spark, scratch):
+    pages = [(1, "http://a.example.com/x\ny", "one"), (2, "http://a.example.com/x%0Ay", "two"), (3, "http://a.example.com/x", "3")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    web_archive.write_archive(frame, scratch, "2026-01-01T00:00:00Z")
+    assert sorted(r.page_id for r in web_archive.look_up(spark, scratch, frame).collect()) == [1, 2, 3]
+
+
 def test_archive_finds_urls_after_one_that_fills_several_ranges(spark, scratch):
     hosts = ["a"] * 900 + ["b"] * 3 + ["c"] * 900 + ["d"] * 3
     frame = spark.createDataFrame([(i, f"http://{h}.example.com/", str(i)) for i, h in enumerate(hosts)], "page_id long, url string, html string")
