@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from gradwell.llm.rows import shuffles_removed, text_or_empty
+from gradwell.llm.rows import shuffles_removed, text_or_empty, written
 
 INDEX_COLUMNS = "digest string, keep_id bigint"
 
@@ -73,7 +73,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     ).persist()
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     index.add_new(groups)
-    decided = groups.select("digest", "group_size").hint("merge").join(index.read(), "digest")
+    # Written, so that Spark knows its size, and can divide a text that very many documents share.
+    decided = written(groups.select("digest", "group_size").hint("merge").join(index.read(), "digest"), "decisions")
     return digests.join(decided, "digest").select(
         "doc_id",
         "keep_id",
