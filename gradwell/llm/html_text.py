@@ -7,9 +7,9 @@ around it, is the article's container.  On pages without these two the article m
 be divided among elements of any size and depth, so everything beside the container
 stays as well unless it is mostly links.
 
-Navigation, comments, forms and the like are left out by their tag or by words in
-their names.  Such a word can also stand on a wrapper around the article, so text
-is collected everywhere first: what surrounds the largest <article> or <main> stays,
+Navigation, comments, forms and the like are left out by their tag or by their names;
+headings and paragraphs are never judged by name.  Such a name can also stand on a wrapper
+around the article, so text is collected everywhere first: what surrounds the largest <article> or <main> stays,
 and so does an element with most of its text, or of the page's when there is neither.
 """
 
@@ -43,7 +43,9 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | {"p", "pre", "li", "dt", "dd", "blockquote", "figcaption", "caption"}
 #: Elements that a new one of the given kind closes when they are still open.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Elements that do not belong to an article, and words of class, id and role that say the same.
+#: Elements whose names say what they are about, not what they are.
+_UNNAMED = _HEADINGS | {"p"}
+#: Elements that do not belong to an article, and names in class, id and role that say the same.
 _ASIDE_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "object", "select", "svg"}
 _ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments "
@@ -56,8 +58,13 @@ _EXTRA_WORDS = set(
     "ad ads advert adverts advertisement advertising alert comment comments consent cookie cookies disqus newsletter notice "
     "notices notification popup promo promoted related replies signup sponsor sponsored subscribe".split()
 )
-#: Parts of names that tell what an element has or lacks, not what it is.
-_STATES = re.compile(r"\b(?:has|no|with|without)-\S*")
+#: Words that may stand beside them in a name, as in "sidebar-left"; any other word gives the name another meaning.
+_PLACE_WORDS = set(
+    "area article bar blog block body bottom box container content global group holder inner item items left list lower main "
+    "message outer page panel post primary right secondary section site slot text thread top unit upper user wrap wrapper".split()
+)
+#: Elements around a block of text that get points for it.
+_LEVELS = 6
 _WHOLE = {"html", "body", "article", "main"}
 
 
@@ -80,15 +87,21 @@ class _Tree:
 
     def add_block(self, at: int, text: str, linked: int) -> None:
         self.blocks.append((at, text, linked))
+        self.chars[at] += len(text)
+        self.linked[at] += min(linked, len(text))
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        up, share = (self.parent[at] if self.tag[at] in _PARAGRAPHS else at), 1
-        while at >= 0:
-            self.chars[at] += len(text)
-            self.linked[at] += min(linked, len(text))
-            at = self.parent[at]
-        while up >= 0:
+        up = self.parent[at] if self.tag[at] in _PARAGRAPHS else at
+        for share in range(1, _LEVELS + 1):
+            if up < 0:
+                break
             self.points[up] += points / share
-            up, share = self.parent[up], share + 1
+            up = self.parent[up]
+
+    def add_up(self) -> None:
+        """Give every element the text inside it, once all blocks are in."""
+        for i in range(len(self.tag) - 1, 0, -1):
+            self.chars[self.parent[i]] += self.chars[i]
+            self.linked[self.parent[i]] += self.linked[i]
 
     def score(self, at: int) -> float:
         return self.points[at] * (1 - self.linked[at] / max(1, self.chars[at]))
@@ -98,12 +111,15 @@ def _mark(tag: str, attributes: str) -> str:
     """Why an element seems not to belong to an article: "tag", "extra", "name", or "" when it does."""
     if tag in _ASIDE_TAGS:
         return "name" if tag == "form" else "tag"
-    if tag in _WHOLE or "=" not in attributes:
+    if tag in _WHOLE or tag in _UNNAMED or "=" not in attributes:
         return ""
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    names = re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower().replace("_", "-")
-    words = set(re.split(r"[^a-z]+", _STATES.sub("", names)))
-    return "extra" if words & _EXTRA_WORDS else "name" if words & _ASIDE_WORDS else ""
+    mark = ""
+    for name in re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words & _ASIDE_WORDS and words <= _ASIDE_WORDS | _PLACE_WORDS:
+            mark = "extra" if words & _EXTRA_WORDS else mark or "name"
+    return mark
 
 
 def _left_out(tree: _Tree, found: list[tuple[int, list[tuple[int, str, bool]]]]) -> list[bool]:
@@ -147,35 +163,58 @@ def _left_out(tree: _Tree, found: list[tuple[int, list[tuple[int, str, bool]]]])
     return out
 
 
+class _Open:
+    """The elements still open, and where each kind of them lies; every step takes constant time."""
+
+    def __init__(self) -> None:
+        self.stack = [(0, "#page")]
+        self.blocks = [0]  # depths of elements that hold blocks of text
+        self.depths: dict[str, list[int]] = {}
+
+    def push(self, at: int, tag: str) -> None:
+        depth = len(self.stack)
+        self.stack.append((at, tag))
+        self.depths.setdefault(tag, []).append(depth)
+        if tag in _BLOCKS:
+            self.blocks.append(depth)
+
+    def last(self, tag: str) -> int:
+        """The depth of the innermost open element of this kind; 0 when there is none."""
+        return (self.depths.get(tag) or [0])[-1]
+
+    def close(self, depth: int) -> None:
+        while len(self.stack) > depth:
+            _, tag = self.stack.pop()
+            self.depths[tag].pop()
+            if tag in _BLOCKS:
+                self.blocks.pop()
+
+
 def _parse(page: str) -> _Tree:
-    tree, stack, pending, blocks, links = _Tree(), [(0, "#page")], [], [], 0
+    tree, opened, pending, blocks = _Tree(), _Open(), [], []
     position, end = 0, len(page)
+    last = page.rfind(">") + 1  # no tag ends after this
 
     def flush() -> None:
         if pending:
-            at = next(i for i, tag in reversed(stack) if tag in _BLOCKS or i == 0)
-            blocks.append((at, pending[:]))
+            blocks.append((opened.stack[opened.blocks[-1]][0], pending[:]))
             pending.clear()
 
-    def close(depth: int) -> None:
-        nonlocal links
-        links -= sum(tag == "a" for _, tag in stack[depth:])
-        del stack[depth:]
-
     def take(text: str) -> None:
         if text:
-            pending.append((stack[-1][0], text, links > 0))
+            pending.append((opened.stack[-1][0], text, opened.last("a") > 0))
 
     while position < end:
-        found = _MARKUP.search(page, position)
+        found = _MARKUP.search(page, position, last) if position < last else None
         if not found:
-            # a tag cut off at the end of the page is no text
-            rest = page[position:]
-            take(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", rest))
+            # a comment or tag cut off at the end of the page is no text
+            take(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", page[position:].partition("<!--")[0]))
             break
         take(page[position : found.start()])
         position = found.end()
         if not found[2]:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                break
             continue
         tag = found[2].lower()
         block = tag in _BLOCKS
@@ -184,9 +223,9 @@ def _parse(page: str) -> _Tree:
         if tag == "br":
             take(" ")
         if found[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][1] == tag), 0)
-            if depth and (block or not any(t in _BLOCKS for _, t in stack[depth + 1 :])):
-                close(depth)
+            depth = opened.last(tag)
+            if depth and (block or opened.blocks[-1] <= depth):
+                opened.close(depth)
             continue
         if tag in _RAW:
             closing = re.compile(f"</{tag}[^>]*>?", re.IGNORECASE).search(page, position)
@@ -195,15 +234,10 @@ def _parse(page: str) -> _Tree:
         if tag in _VOID or found[3].endswith("/") and not block:
             continue
         if block:
-            ends = _CLOSES.get(tag, set()) | {"p", "head"}
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][1] in ends:
-                    close(k)
-                    break
-                if stack[k][1] in _BLOCKS:
-                    break
-        links += tag == "a"
-        stack.append((tree.add(tag, stack[-1][0], _mark(tag, found[3])), tag))
+            depth = max(opened.blocks[-1], opened.last("head"))
+            if opened.stack[depth][1] in _CLOSES.get(tag, set()) | {"p", "head"}:
+                opened.close(depth)
+        opened.push(tree.add(tag, opened.stack[-1][0], _mark(tag, found[3])), tag)
     flush()
     out = _left_out(tree, blocks)
     for at, pieces in blocks:
@@ -211,6 +245,7 @@ def _parse(page: str) -> _Tree:
         text = " ".join(html.unescape("".join(t for _, t, _ in pieces)).split())
         if text:
             tree.add_block(at, text, sum(len(t) for _, t, linked in pieces if linked))
+    tree.add_up()
     return tree
 
 
