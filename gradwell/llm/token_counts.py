@@ -1,9 +1,13 @@
 """Token counts of whole texts, without keeping the tokens.
 
 Texts are cut at boundaries that no token crosses, distinct pieces are encoded in
-batches of about equal bytes, and only lengths leave the tokenizer.  A long text
-is therefore never encoded in one call, and a word that occurs a thousand times
-in a batch is encoded once.
+batches of about equal bytes, and only lengths leave the tokenizer.  A word that
+occurs a thousand times in a batch is encoded once.
+
+Text without white space can be one piece of any length.  It is encoded a stretch at a
+time: each stretch begins between two tokens of the one before, where a byte-pair
+tokenizer would not merge the neighbours.  Such encodings put together are the encoding
+of the whole, as every pair of neighbours in them is one that the tokenizer leaves apart.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from sys import getsizeof
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,16 +26,28 @@ from gradwell.llm.rows import text_or_empty
 #: A cut falls between a character that is no white space and a space, tab or line
 #: break.  Byte-level tokenizers split there before they merge, so counts add up.
 PIECE = re.compile(r"\s*\S+(?:[^\S \t\r\n]\s*\S*)*|\s+")
+#: What a remembered piece takes beside its text: its place in the dictionary and its length.
+_ENTRY_BYTES = 100
+#: Tokens at the end of a stretch that are tried as the beginning of the next one.
+_TRIES = 50
+
+
+def _within_word(text: str, at: int) -> bool:
+    """Whether the characters around ``at`` are of one kind, so that no tokenizer's word rule divides them there."""
+    near = text[max(0, at - 3) : at + 1]
+    kinds = {"L" if c.isalpha() else "N" if c.isnumeric() else "S" if c.isspace() or c < " " else "P" for c in near}
+    return len(kinds) == 1 and "S" not in kinds
 
 
 class TokenCounter:
     """Counts tokens with a ``tokenizers`` file that splits words before white space.
 
-    ``batch_bytes`` bounds what is encoded in one call, ``remembered`` the number
-    of pieces whose length is kept for later texts.
+    ``batch_bytes`` bounds what is encoded in one call, ``stretch`` the characters of
+    one piece encoded in one call, and ``remembered`` the memory, in bytes, of the pieces
+    whose length is kept for later texts.
     """
 
-    def __init__(self, path: str, batch_bytes: int = 1 << 20, remembered: int = 500_000):
+    def __init__(self, path: str, batch_bytes: int = 1 << 20, remembered: int = 64 << 20, stretch: int = 1 << 16):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
         from tokenizers import Tokenizer
 
@@ -39,11 +56,21 @@ class TokenCounter:
         self.tokenizer.no_padding()
         self.batch_bytes = batch_bytes
         self.remembered = remembered
+        self.stretch = stretch
         self.lengths: dict[str, int] = {}
+        self.held = 0
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, found: set[str]) -> None:
+        """Know the length of every piece in ``found``; the known ones are forgotten when they fill the memory."""
+        if self.held > self.remembered:
+            self.lengths.clear()
+            self.held = 0
         batch, size = [], 0
-        for piece in pieces:
+        for piece in found.difference(self.lengths):
+            self.held += getsizeof(piece) + _ENTRY_BYTES
+            if len(piece) > self.stretch:
+                self.lengths[piece] = self._count_long(piece)
+                continue
             batch.append(piece)
             size += len(piece)
             if size >= self.batch_bytes:
@@ -56,12 +83,32 @@ class TokenCounter:
         encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
         self.lengths.update(zip(batch, map(len, encoded)))
 
+    def _apart(self, text: str, left: tuple[int, int], right: tuple[int, int]) -> bool:
+        """Whether the tokenizer leaves two neighbouring tokens of a text as they are."""
+        return len(self.tokenizer.encode(text[left[0] : right[1]], add_special_tokens=False)) == 2
+
+    def _count_long(self, text: str) -> int:
+        """The tokens of a text, encoded a stretch at a time."""
+        encode = lambda at, size: self.tokenizer.encode(text[at : at + size], add_special_tokens=False).offsets
+        start, size, total = 0, self.stretch, 0
+        spans = encode(start, size)
+        while start + size < len(text):
+            for k in range(len(spans) - 1, max(0, len(spans) - _TRIES), -1):
+                cut = start + spans[k][0]
+                if spans[k - 1][1] != spans[k][0] or not _within_word(text, cut):
+                    continue
+                following = encode(cut, self.stretch)
+                left = (start + spans[k - 1][0], cut)
+                if self._apart(text, left, (cut, cut + following[0][1])):
+                    start, size, total, spans = cut, self.stretch, total + k, following
+                    break
+            else:  # no place to cut: look further on
+                size *= 2
+                spans = encode(start, size)
+        return total + len(spans)
+
     def count(self, text: str) -> int:
-        pieces = PIECE.findall(text)
-        if len(self.lengths) > self.remembered:
-            self.lengths.clear()
-        self._learn(list(set(pieces).difference(self.lengths)))
-        return sum(map(self.lengths.__getitem__, pieces))
+        return self._count_group([text])[0]
 
     def count_all(self, texts: list[str]) -> list[int]:
         """Token counts of several texts, encoding what they share once."""
@@ -76,9 +123,7 @@ class TokenCounter:
 
     def _count_group(self, texts: list[str]) -> list[int]:
         pieces = [PIECE.findall(t) for t in texts]
-        if len(self.lengths) > self.remembered:
-            self.lengths.clear()
-        self._learn(list(set().union(*pieces).difference(self.lengths)))
+        self._learn(set().union(*pieces))
         length = self.lengths.__getitem__
         return [sum(map(length, p)) for p in pieces]
 
