@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradwell.llm.rows import text_or_empty, written
@@ -45,17 +45,18 @@ def item_shingles(items: DataFrame, words: int, containment: float, id_col: str,
     text = text_or_empty(text_col)
     length = F.least(F.size(words_of(text)), F.lit(words))
     all_runs = F.when(length < words, F.array(F.xxhash64(words_of(text)))).otherwise(shingles(text, words))
-    whole = items.select(
-        F.col(id_col).cast("long").alias("item_id"),
-        length.alias("length"),
-        F.array_sort(F.array_distinct(all_runs)).alias("all"),
+    runs = items.select(
+        F.col(id_col).cast("long").alias("item_id"), length.alias("length"), F.explode(F.array_distinct(all_runs)).alias("shingle")
     ).filter("length > 0")
+    # An id may have several texts: its shingles are those of all, each once.
+    item = Window.partitionBy("item_id")
+    whole = runs.groupBy("item_id", "shingle").agg(F.min("length").alias("length")).select(
+        "*", F.count("*").over(item).alias("n_shingles"), F.row_number().over(item.orderBy("shingle")).alias("rank")
+    )
     # Classes hold sizes from one power of two to the next; the largest size sets the sketch length.
-    largest = F.pow(F.lit(2), F.floor(F.log2(F.size("all"))) + 1) - 1
+    largest = F.pow(F.lit(2), F.floor(F.log2("n_shingles")) + 1) - 1
     sketch = F.floor(largest * (1 - containment) + 1e-9) + 1
-    return whole.select(
-        "item_id", "length", F.size("all").alias("n_shingles"), sketch.alias("sketch"), F.posexplode("all").alias("rank", "shingle")
-    ).select("item_id", "shingle", "n_shingles", (F.col("rank") < F.col("sketch")).alias("sketched"), "length")
+    return whole.select("item_id", "shingle", "n_shingles", (F.col("rank") <= sketch).alias("sketched"), "length")
 
 
 def find_items(

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 import xxhash
@@ -181,6 +182,16 @@ def test_benchmark_items_shorter_than_a_shingle(spark):
     assert {(r.n_shingles, r.n_found, r.containment) for r in got} == {(1, 1, 1.0)}
 
 
+def test_benchmark_items_with_several_texts_need_the_words_of_all(spark):
+    rng = random.Random(4)
+    first, second = prose(rng, 24), prose(rng, 24)
+    items = spark.createDataFrame([(1, first), (1, second), (1, first), (2, "short one"), (2, second)], "item_id long, text string")
+    texts = [(1, first), (2, f"{first} and {second}"), (3, f"{second} short one")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.n_shingles, r.n_found) for r in decontamination.find_items(docs, items).collect()}
+    assert got == {(2, 1): (40, 40), (2, 2): (21, 20), (3, 2): (21, 21)}
+
+
 def test_packing_gives_every_text_back(docs, texts):
     capacities = [64, 256, 1024]
     rows = packing.pack_documents(docs, capacities).filter("doc_id is not null").collect()
@@ -201,7 +212,11 @@ def test_token_counts_equal_the_tokenizer(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
     odd = ["a \x1c b\x85 c  \n\n d", "x<|endoftext|> y", "it's  3 %%% \t", "　wide\xa0 space ", "  ", "don 't\r\n"]
-    counter = token_counts.TokenCounter(path, batch_bytes=50, remembered=20)
+    counter = token_counts.TokenCounter(path, batch_bytes=50, remembered=2000, stretch=100)
+    rng = random.Random(2)
+    # Made-up text without white space: letters, Chinese characters, digits, marks, and all of them.
+    kinds = ["etaoinshrdlu", "的一是不了人我在有他这中大来上，。", "0123456789", "=-_*'.", "ab'st的。19=é🙂", "a"]
+    odd += ["".join(rng.choices(kind, k=5000)) for kind in kinds] + [" ".join(kinds) * 40]
     for text in [*odd, *(t or "" for _, t in texts)]:
         assert counter.count(text) == len(whole.encode(text, add_special_tokens=False))
     got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, path, 512).collect()}
@@ -292,6 +307,28 @@ def test_main_text_inside_marked_wrappers():
         assert html_text.main_text(page.format(body)) == "Short."
 
 
+def test_main_text_judges_whole_names():
+    line = "Rain fell on the harbour, and the boats, all of them, stayed in until the wind, at last, had turned again."
+    kept = [
+        ("<h2 id='comments'>", "Comments on law"), ("<h2 id=search>", "The search"), ("<p class='notice-board'>", "A board"),
+        ("<div class='form-of-government'>", "A republic"), ("<div class='shared-memory'>", "Memory"), ("<p class=ad>", "Anno"),
+    ]
+    gone = "".join(f"<div class='{n}'>Gone</div>" for n in ("ad", "ad-slot left", "cookieNotice", "user_comments", "site-footer"))
+    parts = "".join(f"{tag}{text}</{tag[1:].split()[0]}>" for tag, text in kept)
+    expected = "\n\n".join([line, *(text for _, text in kept)])
+    assert html_text.main_text(f"<article><p>{line}</p>{parts}{gone}</article>") == expected
+
+
+@pytest.mark.parametrize("part, n", [("<div>x", 100_000), ("<a", 500_000), ("<b></i>x", 60_000), ("<!a", 300_000), ("<span>x", 60_000)])
+def test_main_text_takes_linear_time(part, n):
+    seconds = []
+    for times in (n // 8, n):
+        began = time.process_time()
+        html_text.main_text("5 > 3 " + part * times)
+        seconds.append(time.process_time() - began)
+    assert seconds[1] < 24 * max(seconds[0], 0.02)
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
