@@ -47,7 +47,7 @@ class TokenCounter:
     whose length is kept for later texts.
     """
 
-    def __init__(self, path: str, batch_bytes: int = 1 << 20, remembered: int = 64 << 20, stretch: int = 1 << 16):
+    def __init__(self, path: str, batch_bytes: int = 1 << 20, remembered: int = 96 << 20, stretch: int = 1 << 16):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
         from tokenizers import Tokenizer
 
@@ -83,29 +83,32 @@ class TokenCounter:
         encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
         self.lengths.update(zip(batch, map(len, encoded)))
 
-    def _apart(self, text: str, left: tuple[int, int], right: tuple[int, int]) -> bool:
-        """Whether the tokenizer leaves two neighbouring tokens of a text as they are."""
-        return len(self.tokenizer.encode(text[left[0] : right[1]], add_special_tokens=False)) == 2
+    def _encoded(self, text: str) -> tuple[list[int], list[tuple[int, int]]]:
+        encoded = self.tokenizer.encode(text, add_special_tokens=False)
+        return encoded.ids, encoded.offsets
 
     def _count_long(self, text: str) -> int:
         """The tokens of a text, encoded a stretch at a time."""
-        encode = lambda at, size: self.tokenizer.encode(text[at : at + size], add_special_tokens=False).offsets
         start, size, total = 0, self.stretch, 0
-        spans = encode(start, size)
+        ids, spans = self._encoded(text[:size])
+        # Tokens can hold parts of a character, which stay together: a cut lies where one ends and the next begins.
+        whole = lambda spans, k: spans[k - 1][1] <= spans[k][0]
         while start + size < len(text):
-            for k in range(len(spans) - 1, max(0, len(spans) - _TRIES), -1):
+            for k in range(len(ids) - 1, max(0, len(ids) - _TRIES), -1):
                 cut = start + spans[k][0]
-                if spans[k - 1][1] != spans[k][0] or not _within_word(text, cut):
+                if not whole(spans, k) or not _within_word(text, cut):
                     continue
-                following = encode(cut, self.stretch)
-                left = (start + spans[k - 1][0], cut)
-                if self._apart(text, left, (cut, cut + following[0][1])):
-                    start, size, total, spans = cut, self.stretch, total + k, following
+                next_ids, next_spans = self._encoded(text[cut : cut + self.stretch])
+                first = next(j for j in range(k - 1, -1, -1) if j == 0 or whole(spans, j))
+                end = next(j for j in range(1, len(next_ids) + 1) if j == len(next_ids) or whole(next_spans, j))
+                both = text[start + spans[first][0] : cut + next_spans[end - 1][1]]
+                if self._encoded(both)[0] == ids[first:k] + next_ids[:end]:
+                    start, size, total, ids, spans = cut, self.stretch, total + k, next_ids, next_spans
                     break
             else:  # no place to cut: look further on
                 size *= 2
-                spans = encode(start, size)
-        return total + len(spans)
+                ids, spans = self._encoded(text[start : start + size])
+        return total + len(ids)
 
     def count(self, text: str) -> int:
         return self._count_group([text])[0]

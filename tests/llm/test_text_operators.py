@@ -215,7 +215,7 @@ def test_token_counts_equal_the_tokenizer(docs, texts):
     counter = token_counts.TokenCounter(path, batch_bytes=50, remembered=2000, stretch=100)
     rng = random.Random(2)
     # Made-up text without white space: letters, Chinese characters, digits, marks, and all of them.
-    kinds = ["etaoinshrdlu", "的一是不了人我在有他这中大来上，。", "0123456789", "=-_*'.", "ab'st的。19=é🙂", "a"]
+    kinds = ["etaoinshrdlu", "的一是不了人我在有他这中大来上，。", "".join(map(chr, range(0x5000, 0x5200))), "0123456789", "=-_*'.", "ab'st的。19=é🙂", "a"]
     odd += ["".join(rng.choices(kind, k=5000)) for kind in kinds] + [" ".join(kinds) * 40]
     for text in [*odd, *(t or "" for _, t in texts)]:
         assert counter.count(text) == len(whole.encode(text, add_special_tokens=False))
