@@ -27,8 +27,13 @@ from gradwell.session import fresh_path, load_table
 
 #: SimHash near-dedup: words in a shingle, and bits in which linked fingerprints may differ.
 SHINGLE_WORDS, MAX_BITS = 3, 3
-#: Permitted training sequence lengths, in UTF-8 bytes.
-SEQUENCE_BYTES = [2048, 4096, 8192, 16384, 32768]
+#: Permitted training sequence lengths, in tokens.
+SEQUENCE_TOKENS = [512, 1024, 2048, 4096, 8192]
+
+
+def byte_tokenizer() -> str:
+    """The tokenizer file that texts are counted and packed with, in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -69,8 +74,7 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents; the folder of tokenizer files is TOKENIZER_DIR."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_counts.count_tokens(load_table(spark, tables_dir, "documents"), path, limit=512)
+    return token_counts.count_tokens(load_table(spark, tables_dir, "documents"), byte_tokenizer(), limit=512)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +94,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
-    return packing.pack_documents(load_table(spark, tables_dir, "documents"), SEQUENCE_BYTES)
+    return packing.pack_documents(load_table(spark, tables_dir, "documents"), SEQUENCE_TOKENS, byte_tokenizer())
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel | None:

@@ -124,6 +124,29 @@ class TokenCounter:
                 group, size = [], 0
         return out + self._count_group(group)
 
+    def split(self, text: str, limit: int) -> Iterator[tuple[str, int]]:
+        """The text in parts of at most ``limit`` tokens, each with its number of tokens.
+
+        Parts end before white space.  A single word of more tokens is halved until its
+        parts fit; a character is never cut, so ``limit`` must hold the tokens of any one.
+        """
+        start = end = tokens = 0
+        for found in PIECE.finditer(text):
+            n = self.count(found[0])
+            if tokens + n > limit and end > start:
+                yield text[start:end], tokens
+                start, tokens = end, 0
+            if n > limit:
+                middle = len(found[0]) // 2
+                for half in (found[0][:middle], found[0][middle:]):
+                    yield from self.split(half, limit)
+                start = found.end()
+            else:
+                tokens += n
+            end = found.end()
+        if end > start:
+            yield text[start:end], tokens
+
     def _count_group(self, texts: list[str]) -> list[int]:
         pieces = [PIECE.findall(t) for t in texts]
         self._learn(set().union(*pieces))

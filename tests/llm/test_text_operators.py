@@ -53,6 +53,11 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 @pytest.fixture(scope="module")
 def empty(spark):
     return spark.createDataFrame([], SCHEMA)
@@ -192,13 +197,17 @@ def test_benchmark_items_with_several_texts_need_the_words_of_all(spark):
     assert got == {(2, 1): (40, 40), (2, 2): (21, 20), (3, 2): (21, 21)}
 
 
-def test_packing_gives_every_text_back(docs, texts):
-    capacities = [64, 256, 1024]
-    rows = packing.pack_documents(docs, capacities).filter("doc_id is not null").collect()
+def test_packing_gives_every_text_back(docs, texts, tokenizer):
+    from tokenizers import Tokenizer
+
+    whole_text, capacities = Tokenizer.from_file(tokenizer), [16, 64, 256]
+    rows = packing.pack_documents(docs, capacities, tokenizer).filter("doc_id is not null").collect()
     whole, used = {}, {}
     for r in rows:
         whole.setdefault(r.doc_id, {})[r.piece] = r.text
-        used.setdefault((r.sequence_id, r.capacity), []).append((r.seq_offset, r.n_bytes))
+        used.setdefault((r.sequence_id, r.capacity), []).append((r.seq_offset, r.n_tokens))
+        assert r.n_tokens == len(whole_text.encode(r.text, add_special_tokens=False))
+        assert r.n_bytes == len(r.text.encode())
     assert {i: "".join(p[k] for k in sorted(p)) for i, p in whole.items()} == {i: t or "" for i, t in texts}
     for (_, capacity), places in used.items():
         ends = [o + n for o, n in sorted(places)]
@@ -206,20 +215,39 @@ def test_packing_gives_every_text_back(docs, texts):
         assert all(a <= b for a, (b, _) in zip(ends, sorted(places)[1:]))
 
 
-def test_token_counts_equal_the_tokenizer(docs, texts):
+def test_packing_costs_little_more_than_the_best():
+    capacities, rng = [8, 16, 32], random.Random(6)
+    price = lambda used: next(64 + c + c * c / 16384 for c in capacities if c >= used)
+
+    def best(lengths, sequences=()):
+        """The least cost over all ways to deal the texts to sequences."""
+        if not lengths:
+            return sum(map(price, sequences))
+        n, rest = lengths[0], lengths[1:]
+        joined = [best(rest, (*sequences[:k], u + n, *sequences[k + 1 :])) for k, u in enumerate(sequences) if u + n <= 32]
+        return min([best(rest, (*sequences, n)), *joined])
+
+    spent = least = 0
+    for _ in range(40):
+        lengths = [rng.randrange(1, 25) for _ in range(7)]
+        spent += sum({k: price(c) for k, _, c in packing.pack(lengths, capacities)}.values())
+        least += best(lengths)
+    assert least <= spent <= 1.05 * least
+
+
+def test_token_counts_equal_the_tokenizer(docs, texts, tokenizer):
     from tokenizers import Tokenizer
 
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    whole = Tokenizer.from_file(path)
+    whole = Tokenizer.from_file(tokenizer)
     odd = ["a \x1c b\x85 c  \n\n d", "x<|endoftext|> y", "it's  3 %%% \t", "　wide\xa0 space ", "  ", "don 't\r\n"]
-    counter = token_counts.TokenCounter(path, batch_bytes=50, remembered=2000, stretch=100)
+    counter = token_counts.TokenCounter(tokenizer, batch_bytes=50, remembered=2000, stretch=100)
     rng = random.Random(2)
     # Made-up text without white space: letters, Chinese characters, digits, marks, and all of them.
     kinds = ["etaoinshrdlu", "的一是不了人我在有他这中大来上，。", "".join(map(chr, range(0x5000, 0x5200))), "0123456789", "=-_*'.", "ab'st的。19=é🙂", "a"]
     odd += ["".join(rng.choices(kind, k=5000)) for kind in kinds] + [" ".join(kinds) * 40]
     for text in [*odd, *(t or "" for _, t in texts)]:
         assert counter.count(text) == len(whole.encode(text, add_special_tokens=False))
-    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, path, 512).collect()}
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, tokenizer, 512).collect()}
     assert all(got[i] == len(whole.encode(t or "", add_special_tokens=False)) for i, t in texts)
 
 
@@ -338,7 +366,7 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert right > 0.95
 
 
-def test_empty_tables(spark, empty, scratch):
+def test_empty_tables(spark, empty, scratch, tokenizer):
     items = spark.createDataFrame([], "item_id long, text string")
     results = [
         exact_dedup.deduplicate(empty, exact_dedup.DigestIndex(spark, f"{scratch}-index", 2)),
@@ -346,7 +374,8 @@ def test_empty_tables(spark, empty, scratch):
         repeated_passages.remove_repeats(empty),
         sharding.assign_shards(empty, 4),
         decontamination.find_items(empty, items),
-        packing.pack_documents(empty, [64]),
+        packing.pack_documents(empty, [64], tokenizer),
+        token_counts.count_tokens(empty, tokenizer, 512),
         quality.score_documents(empty, quality.train(empty, spark.createDataFrame([], "doc_id long, quality int"), F.lit(True))),
         html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")),
     ]
