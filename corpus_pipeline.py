@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gradwell.llm import decontamination, exact_dedup, near_dedup, packing, quality
-from gradwell.llm.jobs import MAX_BITS, SEQUENCE_BYTES, SHINGLE_WORDS, quality_model
+from gradwell.llm.jobs import MAX_BITS, SEQUENCE_TOKENS, SHINGLE_WORDS, byte_tokenizer, quality_model
 from gradwell.llm.rows import drop_rows, written
 from gradwell.session import fresh_path, load_table
 
@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents into training sequences."""
-    return packing.pack_documents(docs, SEQUENCE_BYTES)
+    return packing.pack_documents(docs, SEQUENCE_TOKENS, byte_tokenizer())
 
 
 STAGES = [
