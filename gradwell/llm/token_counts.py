@@ -130,22 +130,22 @@ class TokenCounter:
         Parts end before white space.  A single word of more tokens is halved until its
         parts fit; a character is never cut, so ``limit`` must hold the tokens of any one.
         """
-        start = end = tokens = 0
-        for found in PIECE.finditer(text):
-            n = self.count(found[0])
-            if tokens + n > limit and end > start:
-                yield text[start:end], tokens
-                start, tokens = end, 0
+        pieces = PIECE.findall(text)
+        self._learn(set(pieces))
+        part, tokens = [], 0
+        for piece, n in zip(pieces, list(map(self.lengths.__getitem__, pieces))):
+            if tokens + n > limit and part:
+                yield "".join(part), tokens
+                part, tokens = [], 0
             if n > limit:
-                middle = len(found[0]) // 2
-                for half in (found[0][:middle], found[0][middle:]):
-                    yield from self.split(half, limit)
-                start = found.end()
+                middle = len(piece) // 2
+                yield from self.split(piece[:middle], limit)
+                yield from self.split(piece[middle:], limit)
             else:
+                part.append(piece)
                 tokens += n
-            end = found.end()
-        if end > start:
-            yield text[start:end], tokens
+        if part:
+            yield "".join(part), tokens
 
     def _count_group(self, texts: list[str]) -> list[int]:
         pieces = [PIECE.findall(t) for t in texts]
