@@ -452,6 +452,10 @@ def upsert_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.upsert_latest_ratings(_clean(spark, tables_dir), fresh_path(spark, "latest-ratings"))
 
 
+def compact_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.compact_current_ratings(ingest_rating_log(spark, tables_dir), fresh_path(spark, "current-ratings"))
+
+
 def als_on_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = upsert_latest_ratings(spark, tables_dir)
     return factorization.als_experiment(spark, latest, factorization.AlsSettings()).select(

@@ -123,6 +123,9 @@ class LatestRatingsTable:
     whole table.  It commits them through a ``CommitLog``, so a stop mid-merge leaves
     the version before in force and nothing is overwritten.  Events merged before
     are skipped, which makes merging the same records again a no-op.
+
+    ``compact`` folds the changes so far into one snapshot, so that reads and merges
+    do not slow down with the number of merges.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -134,8 +137,9 @@ class LatestRatingsTable:
 
     def current(self) -> DataFrame | None:
         """The latest change of every pair."""
-        changes = self.log.read("rows")
-        if changes is None or self.version() == 0:
+        commits = self.log.in_force()
+        changes = self.log.read("rows", commits)
+        if changes is None or len(commits) == 1:
             return None if changes is None else changes.drop("version")
         others = [c for c in changes.columns if c not in ("user_id", "item_id", "version")]
         last = changes.groupBy("user_id", "item_id").agg(F.max(F.struct("version", *others)).alias("_c"))
@@ -147,7 +151,7 @@ class LatestRatingsTable:
         new = records.select(*CLEAN_COLUMNS).dropDuplicates(["event_id"])
         target = self.current()
         if target is not None:
-            new = new.join(self.log.read("events"), "event_id", "left_anti")
+            new = new.join(self.log.read("events", self.log.in_force()), "event_id", "left_anti")
         new = new.persist()
         if target is not None:
             target = target.join(new.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_semi")
@@ -156,6 +160,21 @@ class LatestRatingsTable:
         new.unpersist()
         return self.version()
 
+    def compact(self) -> int:
+        """Replace all changes by one snapshot of the table; returns the version in force afterwards.
+
+        The snapshot keeps the ids of all merged events, so those merged before are still
+        recognised.  A stop halfway leaves the table as it was.  Replaced changes that this
+        object wrote are deleted: a reader that planned its query before must read again.
+        """
+        commits = self.log.in_force()
+        if len(commits) > 1:
+            version = commits[-1] + 1
+            rows = self.current().withColumn("version", F.lit(version))
+            if self.log.commit_snapshot(version, {"events": self.log.read("events", commits), "rows": rows}):
+                self.log.remove_replaced()
+        return self.version()
+
     def rows(self) -> DataFrame:
         current = self.current()
         if current is None:
@@ -170,6 +189,22 @@ def upsert_latest_ratings(clean: DataFrame, target_root: str) -> DataFrame:
     return table.rows()
 
 
+def compact_current_ratings(clean: DataFrame, target_root: str, every: int = 3) -> DataFrame:
+    """Merge the feed month by month, as it arrived, and compact after every few merges and the last.
+
+    ``clean`` is read once for each month of ``ingested_at`` (UTC), so it should be a stored table.
+    """
+    table, month = LatestRatingsTable(clean.sparkSession, target_root), F.trunc(utc_day(F.col("ingested_at")), "month")
+    months = sorted(r.month for r in clean.select(month.alias("month")).distinct().collect())
+    for done, start in enumerate(months, 1):
+        table.merge(clean.filter(month == F.lit(start)))
+        if done % every == 0 or done == len(months):
+            table.compact()
+    if not months:
+        table.merge(clean)
+    return table.rows()
+
+
 def item_rating_stats(clean: DataFrame) -> DataFrame:
     """Per item: events, distinct raters, mean rating and latest event time.
 

@@ -45,6 +45,34 @@ def test_latest_rating_ignores_late_older_records_and_merges_idempotently(spark,
     assert rows[(11, 8)].n_events == 1
 
 
+def test_compaction_changes_no_row(spark, scratch, monkeypatch):
+    clean, _ = feed.ingest_rating_log(_log(spark, _rows()))
+    expected = sorted(feed.upsert_latest_ratings(clean, f"{scratch}-plain").collect())
+    ids = sorted(r.event_id for r in clean.collect())
+    for case, compact_after in enumerate(([], [0], range(len(ids)))):
+        table = feed.LatestRatingsTable(spark, f"{scratch}-{case}")
+        for k, event in enumerate(reversed(ids)):  # newer events first: the later ones arrive late
+            table.merge(clean.filter(F.col("event_id") == event))
+            if k in compact_after:
+                table.compact()
+        assert sorted(table.rows().collect()) == expected
+    assert len(table.log.in_force()) == 1 and len(table.log.written) == 1
+    table.merge(clean)  # merged before the compaction
+    assert sorted(table.rows().collect()) == expected
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(table.log, "_publish", stop)
+    before = table.log.in_force()
+    with pytest.raises(RuntimeError):
+        table.compact()
+    assert table.log.in_force() == before and sorted(table.rows().collect()) == expected
+    monkeypatch.undo()
+    table.merge(clean)  # takes the number that the stopped compaction was to have
+    assert sorted(table.rows().collect()) == expected
+
+
 def test_profiles(spark):
     clean, _ = feed.ingest_rating_log(_log(spark, _rows()))
     late = {r.day: r for r in feed.late_arrival_profile(clean, 24.0).collect()}
