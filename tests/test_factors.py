@@ -118,3 +118,8 @@ def test_tiled_als_counts_follow_the_copies(spark, sf0001):
     sides = {r.side: r["count"] for r in factorization.read_factor_table(spark, fit.factors_path).groupBy("side").count().collect()}
     assert sides == {"user": rep.tiled_users, "item": rep.tiled_items}
     assert rep.rmse == pytest.approx(math.sqrt(rep.se / rep.tiled_ratings), rel=1e-9)
+
+
+def test_factors_of_a_million_users_are_not_sent_through_the_driver(spark):
+    assert factors.fits_broadcast(spark.range(100_000), 10, factors.MAX_BROADCAST_BYTES)
+    assert not factors.fits_broadcast(spark.range(1_000_000), 10, factors.MAX_BROADCAST_BYTES)
