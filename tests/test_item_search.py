@@ -63,3 +63,10 @@ def test_similarity_is_the_cosine(spark, error, allowed):
         assert all(abs(s - exact[item, other]) <= allowed for _, other, s in rows)
         left_out = np.delete(exact[item], [other for _, other, _ in rows])
         assert left_out.max() <= min(exact[item, other] for _, other, _ in rows) + 2 * allowed
+
+
+def test_similarity_of_very_active_users_makes_no_row_for_every_pair(spark):
+    latest = spark.range(3000).selectExpr("id % 3 user_id", "id div 3 item_id", "cast(1 + id % 5 as double) rating")
+    found = similar_items(latest, k=3)
+    assert found.count() == 3000
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
