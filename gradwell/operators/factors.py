@@ -129,55 +129,109 @@ def rating_errors(ratings: DataFrame, model: FactorModel,
 RECOMMEND_SCHEMA = "user_id bigint, item_id bigint, score double"
 
 
-def best_items(k: int, scores_at_once: int = 4_000_000):
+def _by_direction(vectors: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """Groups of about ``size`` vectors that point the same way: row numbers, axis and cosine of the widest angle to it.
+
+    Vectors without a direction (zero or not finite) form groups without an angle (NaN).
+    """
+    with np.errstate(all="ignore"):
+        unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    plain = np.isfinite(unit).all(axis=1)
+    sound, rest = np.flatnonzero(plain), np.flatnonzero(~plain)
+    groups = [(rest[i : i + size], np.zeros(vectors.shape[1]), np.nan) for i in range(0, len(rest), size)]
+    if not len(sound):
+        return groups
+    seeds = unit[sound[::size]]
+    step = max(1, 4_000_000 // len(seeds))
+    near = np.concatenate([np.argmax(unit[sound[i : i + step]] @ seeds.T, axis=1) for i in range(0, len(sound), step)])
+    order = np.argsort(near, kind="stable")
+    for rows in np.split(sound[order], np.flatnonzero(np.diff(near[order])) + 1):
+        axis = unit[rows].mean(axis=0)
+        axis = axis / np.linalg.norm(axis) if np.linalg.norm(axis) > 1e-6 else unit[rows[0]]
+        groups.append((rows, axis, float(np.clip((unit[rows] @ axis).min(), -1, 1))))
+    return groups
+
+
+def best_items(k: int, scores_at_once: int = 4_000_000, group_size: int = 64):
+    """A function that finds the ``k`` best items of each user of a block in a block of items.
+
+    Users are searched in groups that point the same way.  The widest angle in a group
+    bounds the score of an item for each of its users.  Only items whose bound reaches the
+    ``k``-th best score that some user has among the group's likeliest items are scored.
+    """
+
+    def kth_best(u: np.ndarray, v: np.ndarray, places: np.ndarray, known: list) -> np.ndarray:
+        """Each user's ``k``-th best score among the items at ``places`` that are not known."""
+        scores = u @ v[places].T
+        scores[np.isnan(scores)] = -np.inf
+        for row, seen in enumerate(known):
+            if len(seen):
+                scores[row, np.isin(places, seen)] = -np.inf
+        take = min(k, len(places))
+        return np.partition(scores, len(places) - take, axis=1)[:, len(places) - take]
+
     def top_k(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
         items = items.sort_values("id")
         item_ids = items["id"].to_numpy(dtype=np.int64)
         v = np.vstack(items["features"].to_numpy()).astype(np.float64)
-        take = min(k, len(items))
+        u, ids = np.vstack(users["features"].to_numpy()).astype(np.float64), users["id"].to_numpy(dtype=np.int64)
+        lists, lengths, everything = users["known"].to_numpy(), np.linalg.norm(v, axis=1), np.arange(len(v))
         found = []
-        step = max(1, scores_at_once // len(items))
-        for start in range(0, len(users), step):
-            part = users.iloc[start : start + step]
-            scores = np.vstack(part["features"].to_numpy()).astype(np.float64) @ v.T
-            order = scores.copy()
-            for row, known in enumerate(part["known"]):
-                if known is not None and len(known):
-                    order[row, np.isin(item_ids, known)] = np.nan
-            order[np.isnan(order)] = -np.inf
-            # All items at least as good as the k-th; among equal ones the smaller ids are kept.
-            least = np.partition(order, len(items) - take, axis=1)[:, len(items) - take, None]
-            rows, cols = np.nonzero((order >= least) & (order > -np.inf))
-            best = np.lexsort((cols, -order[rows, cols], rows))
-            rows, cols = rows[best], cols[best]
-            first = np.searchsorted(rows, rows)
-            kept = np.arange(len(rows)) - first < take
-            rows, cols = rows[kept], cols[kept]
-            ids = part["id"].to_numpy(dtype=np.int64)
-            found.append(pd.DataFrame({"user_id": ids[rows], "item_id": item_ids[cols], "score": scores[rows, cols]}))
-        return pd.concat(found)
+        for members, axis, cosine in _by_direction(u, group_size):
+            likely = everything
+            if cosine == cosine:
+                with np.errstate(all="ignore"):
+                    along = v @ axis
+                    aside = np.sqrt(np.maximum(lengths * lengths - along * along, 0.0))
+                    bound = np.where(along >= cosine * lengths, lengths, cosine * along + math.sqrt(1 - cosine * cosine) * aside)
+                    bound += 1e-7 * lengths  # more than rounding can take off
+                likely = np.argpartition(-along, min(len(v), 8 * k) - 1)[: 8 * k]
+            step = max(1, scores_at_once // len(v))
+            for start in range(0, len(members), step):
+                part = members[start : start + step]
+                known = [np.flatnonzero(np.isin(item_ids, x)) if x is not None and len(x) else () for x in lists[part]]
+                least = kth_best(u[part], v, likely, known)
+                reached = everything
+                if cosine == cosine:
+                    reached = np.flatnonzero(~(bound < (least / np.linalg.norm(u[part], axis=1)).min()))
+                scores = u[part] @ v[reached].T
+                # A product may differ in its last digit from that of another shape.
+                enough = least - 1e-9 * np.abs(least)
+                rows, cols = np.nonzero((scores >= np.where(np.isfinite(least), enough, least)[:, None]) & (scores > -np.inf))
+                if any(len(x) for x in known):
+                    taken = np.concatenate([row * len(v) + np.asarray(x, np.int64) for row, x in enumerate(known)])
+                    new = ~np.isin(rows * len(v) + reached[cols], taken)
+                    rows, cols = rows[new], cols[new]
+                # Among equal scores the smaller ids are kept.
+                best = np.lexsort((cols, -scores[rows, cols], rows))
+                rows, cols = rows[best], cols[best]
+                kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+                rows, cols = rows[kept], cols[kept]
+                found.append((ids[part[rows]], item_ids[reached[cols]], scores[rows, cols]))
+        return pd.DataFrame(dict(zip(("user_id", "item_id", "score"), map(np.concatenate, zip(*found)))))
 
     return top_k
 
 
 def recommend_top_items(model: FactorModel, k: int = 10, known: DataFrame | None = None,
-                        users_per_block: int = 16_384, items_per_block: int = 65_536) -> DataFrame:
+                        users_per_block: int = 131_072, items_per_block: int = 262_144) -> DataFrame:
     """The ``k`` best-scored items of every user: ``(user_id, rank, item_id, score)``.
 
     ``known`` lists distinct pairs ``(user_id, item_id)`` that are not to be recommended.
 
-    Users and items are hashed into blocks of bounded size.  A task scores one
-    user block against one item block, a slice of users at a time, and keeps only
-    each user's ``k`` best items of that block.  The candidates (``k`` per user and
+    Users and items are hashed into blocks of bounded size.  A task searches one
+    item block for one user block, a group of similar users at a time, and keeps only
+    each user's ``k`` best items of that block.  The larger the blocks, the more alike
+    are the users of a group and the fewer items have to be scored.  The candidates (``k`` per user and
     item block) are then ranked by a window, ties going to the smaller item id.
     Scores that are not numbers are never recommended.
     """
     n_users, n_items = model.users.count(), model.items.count()
-    # Small models still give every core a block.
+    # Small models still give every core some blocks.
     cores = model.users.sparkSession.sparkContext.defaultParallelism
-    n_user_blocks = max(1, math.ceil(n_users / users_per_block), min(cores, n_users // 256))
+    n_user_blocks = max(1, math.ceil(n_users / users_per_block), min(4 * cores, n_users // 1024))
     n_item_blocks = max(1, math.ceil(n_items / items_per_block))
 
     def block(column: str, blocks: int) -> Column:

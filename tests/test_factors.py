@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,34 @@ def test_tiled_als_counts_follow_the_copies(spark, sf0001):
     assert rep.rmse == pytest.approx(math.sqrt(rep.se / rep.tiled_ratings), rel=1e-9)
 
 
+def test_best_items_of_many_users_are_exact():
+    rng = np.random.default_rng(4)
+    u, v = rng.normal(size=(4000, 6)), np.round(rng.normal(size=(3000, 6)), 1)
+    u[0], u[1, 2] = 0.0, np.nan  # made up for the test: no direction, no number
+    v[2000:] = v[:1000]  # equal scores
+    known = [None if i % 3 else np.arange(i % 50) for i in range(len(u))]
+    users = pd.DataFrame({"id": np.arange(len(u)), "features": list(u), "known": known})
+    items = pd.DataFrame({"id": np.arange(len(v)), "features": list(v)})
+    found = factors.best_items(5)(users, items).sort_values("user_id", kind="stable")
+    assert 1 not in set(found["user_id"])
+    for i in (0, 2, 3, 999, 3999):
+        scores = np.round(v @ u[i], 9)
+        if known[i] is not None:
+            scores[known[i]] = -np.inf
+        best = np.lexsort((np.arange(len(v)), -scores))[:5]
+        assert found[found["user_id"] == i]["item_id"].tolist() == best.tolist()
+
+
+def test_best_items_leaves_out_items_that_no_similar_user_can_want(monkeypatch):
+    rng = np.random.default_rng(5)
+    users = pd.DataFrame({"id": np.arange(8000), "features": list(rng.normal(size=(8000, 4))), "known": None})
+    items = pd.DataFrame({"id": np.arange(4000), "features": list(rng.normal(size=(4000, 4)))})
+    sizes, nonzero = [], np.nonzero
+    monkeypatch.setattr(factors.np, "nonzero", lambda x: sizes.append(x.size) or nonzero(x))
+    factors.best_items(10)(users, items)
+    assert 0 < sum(sizes) < len(users) * len(items) / 4
+
+
 def test_factors_of_a_million_users_are_not_sent_through_the_driver(spark):
     assert factors.fits_broadcast(spark.range(100_000), 10, factors.MAX_BROADCAST_BYTES)
     assert not factors.fits_broadcast(spark.range(1_000_000), 10, factors.MAX_BROADCAST_BYTES)
