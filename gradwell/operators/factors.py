@@ -179,6 +179,11 @@ def best_items(k: int, scores_at_once: int = 4_000_000, group_size: int = 64):
         u, ids = np.vstack(users["features"].to_numpy()).astype(np.float64), users["id"].to_numpy(dtype=np.int64)
         lists, lengths, everything = users["known"].to_numpy(), np.linalg.norm(v, axis=1), np.arange(len(v))
         found = []
+
+        def places(known: np.ndarray) -> np.ndarray:
+            at = np.minimum(np.searchsorted(item_ids, known), len(item_ids) - 1)
+            return at[item_ids[at] == known]
+
         for members, axis, cosine in _by_direction(u, group_size):
             likely = everything
             if cosine == cosine:
@@ -191,7 +196,7 @@ def best_items(k: int, scores_at_once: int = 4_000_000, group_size: int = 64):
             step = max(1, scores_at_once // len(v))
             for start in range(0, len(members), step):
                 part = members[start : start + step]
-                known = [np.flatnonzero(np.isin(item_ids, x)) if x is not None and len(x) else () for x in lists[part]]
+                known = [places(x) if x is not None and len(x) else () for x in lists[part]]
                 least = kth_best(u[part], v, likely, known)
                 reached = everything
                 if cosine == cosine:
