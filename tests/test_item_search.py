@@ -8,7 +8,7 @@ import pytest
 
 from gradwell import jobs
 from gradwell.operators.factors import FactorModel
-from gradwell.operators.item_index import build_item_index, recommend_from_index
+from gradwell.operators.item_index import build_item_index, default_visits, recommend_from_index
 from gradwell.operators.similarity import similar_items
 
 VECTORS = "id bigint, features array<double>"
@@ -37,6 +37,10 @@ def test_visiting_all_lists_is_exact_however_they_are_divided(spark):
     ]
 
 
+def test_visits_grow_slower_than_the_lists():
+    assert [default_visits(n) for n in (1, 40, 900, 3600)] == [1, 10, 60, 120]
+
+
 def test_an_empty_index_recommends_nothing(spark):
     none = spark.createDataFrame([], VECTORS)
     users = spark.createDataFrame([(1, [1.0, 2.0])], VECTORS)
