@@ -113,8 +113,7 @@ def pack_documents(
             )
 
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for doc_id, text, tokens in zip(batch.column(0).to_pylist(), texts, counter.count_all(texts)):
+            for doc_id, text, tokens in zip(*(c.to_pylist() for c in batch.columns), counter.count_all(batch.column(1))):
                 pieces = [(text, tokens)] if tokens <= longest else counter.split(text, longest)
                 for piece, (part, n) in enumerate(pieces):
                     n_bytes = len(part.encode())

@@ -251,6 +251,17 @@ def test_token_counts_equal_the_tokenizer(docs, texts, tokenizer):
     assert all(got[i] == len(whole.encode(t or "", add_special_tokens=False)) for i, t in texts)
 
 
+def test_a_word_is_tokenized_once_whatever_marks_follow(tokenizer):
+    from tokenizers import Tokenizer
+
+    whole, counter, encoded = Tokenizer.from_file(tokenizer), token_counts.TokenCounter(tokenizer), []
+    encode = counter._encode
+    counter._encode = lambda batch: (encoded.extend(batch), encode(batch))
+    text = "A brooklet brooklet, brooklet. brooklet!? forêt; мир... brooklet's brooklet<|endoftext|> 3rd\u3000 x\xa0 y\u2028"
+    assert counter.count(text) == len(whole.encode(text, add_special_tokens=False))
+    assert sorted(encoded) == sorted(["A", " brooklet's", " brooklet<|endoftext|>", " 3rd\u3000 x\xa0 y\u2028"])
+
+
 def test_archive_round_trip(spark, scratch):
     pages = [(1, "http://a.example.com/x", "<p>é</p>"), (2, "http://b.example.com/y", "<p>é</p>"), (3, None, None)]
     pages += [(4, "http://a.example.com/x", "other"), (5, "not a url\n", ""), (6, "http://[bad", "z" * 5000)]
