@@ -23,7 +23,6 @@ absent from the batch.
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Iterator
 
@@ -43,7 +42,7 @@ from gradwell.functions.losses import (
     updated_weights,
 )
 from gradwell.plans.gradients import gradient_sums
-from gradwell.session import delete_path, fresh_path, shared_dir
+from gradwell.session import delete_path, fresh_path, session_conf, shared_dir
 
 DEFAULT_MAX_BROADCAST_WEIGHTS = 2_000_000
 WEIGHTS_SCHEMA = "col_id int, weight double"
@@ -53,22 +52,6 @@ class LabelError(ValueError):
     """Raised when a loss receives labels it cannot train on."""
 
 
-@contextmanager
-def session_conf(spark: SparkSession, values: dict[str, str]):
-    """Temporarily set SQL settings, restoring the caller's values afterwards."""
-    saved = {k: spark.conf.get(k, None) for k in values}
-    for k, v in values.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 @dataclass
 class TrainingSet:
     """Cached examples ``(<keys>, label, indices, values)`` ready for iterations."""
