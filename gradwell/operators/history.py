@@ -24,17 +24,18 @@ def point_in_time_features(clean: DataFrame) -> DataFrame:
         F.lit(fact).alias("n"), (F.col("rating") if fact else F.lit(0.0)).alias("stars"),
     )
     entries = F.array(*[entry(kind, fact) for kind in ("item", "user") for fact in (0, 1)])
-    event = F.struct("user_id", "item_id", "rating", "rated_at")
-    rows = clean.select("event_id", event.alias("event"), F.inline(entries))
-    rows = rows.withColumn("event", F.when((F.col("n") == 0) & (F.col("kind") == "item"), F.col("event")))
+    # A question holds one id and the time of its event, so only the rating comes along.
+    rows = clean.select("event_id", "rating", F.inline(entries))
+    rows = rows.withColumn("rating", F.when((F.col("n") == 0) & (F.col("kind") == "item"), F.col("rating")))
     # At one moment the questions come first, so equal times do not count for each other.
     answers = totals_before(rows, ["kind", "key"], ["at", "n", "event_id"], ["n", "stars"]).filter("n = 0")
     of = lambda kind, name: F.max(F.when(F.col("kind") == kind, F.col(name)))
     found = answers.groupBy("event_id").agg(
-        F.max("event").alias("e"), *[of(kind, f"{v}_before").alias(f"{kind}_{v}") for kind in ("item", "user") for v in ("n", "stars")]
+        of("user", "key").alias("user_id"), of("item", "key").alias("item_id"), F.max("rating").alias("rating"), F.max("at").alias("rated_at"),
+        *[of(kind, f"{v}_before").alias(f"{kind}_{v}") for kind in ("item", "user") for v in ("n", "stars")],
     )
     return found.select(
-        "event_id", "e.*",
+        "event_id", "user_id", "item_id", "rating", "rated_at",
         *[c for kind in ("item", "user") for c in (
             F.col(f"{kind}_n").cast("bigint").alias(f"{kind}_n"),
             F.when(F.col(f"{kind}_n") > 0, F.col(f"{kind}_stars") / F.col(f"{kind}_n")).alias(f"{kind}_avg"))],

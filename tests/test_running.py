@@ -66,3 +66,19 @@ def test_active_users_of_windows(spark):
     assert found[2, 1] == (1, 1) and found[2, 7] == (3, 2)
     assert found[3, 1] == (0, 0) and found[5, 7] == (5, 3)
     assert active_user_trend(daily_summaries(clean.limit(0))).count() == 0
+
+
+def test_point_in_time_features_move_plain_columns_only(spark):
+    from gradwell.operators.history import point_in_time_features
+
+    day = lambda n: dt.datetime(2026, 3, n)
+    # Made-up ratings; the second event arrives after the third was rated.
+    rows = [(1, 10, 7, 4.0, day(1), day(1)), (2, 11, 7, 2.0, day(2), day(9)), (3, 10, 7, 5.0, day(3), day(3))]
+    schema = "event_id long, user_id long, item_id long, rating double, rated_at timestamp, ingested_at timestamp"
+    found = point_in_time_features(spark.createDataFrame(rows, schema))
+    got = {r.event_id: tuple(r)[1:] for r in found.collect()}
+    assert got == {
+        1: (10, 7, 4.0, day(1), 0, None, 0, None), 2: (11, 7, 2.0, day(2), 1, 4.0, 0, None), 3: (10, 7, 5.0, day(3), 1, 4.0, 1, 4.0),
+    }
+    # Spark sorts the rows of an aggregate that holds structs.
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
