@@ -73,6 +73,16 @@ def test_compaction_changes_no_row(spark, scratch, monkeypatch):
     assert sorted(table.rows().collect()) == expected
 
 
+def test_a_merge_stores_its_own_events_only(spark, scratch):
+    clean, _ = feed.ingest_rating_log(_log(spark, _rows()))
+    table = feed.LatestRatingsTable(spark, scratch)
+    for event in (2, 3):  # the older record arrives later
+        table.merge(clean.filter(F.col("event_id") == event))
+    stored = table.log.read("merged", [1]).first()
+    assert (stored.event_id, stored.n_events) == (3, 1)
+    assert [(r.event_id, r.n_events) for r in table.rows().collect()] == [(2, 2)]
+
+
 def test_profiles(spark):
     clean, _ = feed.ingest_rating_log(_log(spark, _rows()))
     late = {r.day: r for r in feed.late_arrival_profile(clean, 24.0).collect()}
@@ -121,6 +131,20 @@ def test_stream_upsert_and_summary_match_batch(spark, scratch):
     assert daily[(7, dt.date(2026, 3, 1))].n_ratings == 2
 
 
+def test_stream_upsert_keeps_only_event_ids_as_state_on_disk(spark, scratch):
+    import json
+    import os
+
+    _log(spark, _rows()).coalesce(1).write.parquet(f"{scratch}/landing/part-0")
+    stream.stream_rating_upsert(stream.feed_stream(spark, f"{scratch}/landing/*"), f"{scratch}/t", f"{scratch}/ck")
+    checkpoint = scratch.removeprefix("file:") + "/ck"
+    assert [name for name in os.listdir(f"{checkpoint}/state") if name.isdigit()] == ["0"]
+    with open(f"{checkpoint}/offsets/0") as file:
+        conf = json.loads(file.read().splitlines()[1])["conf"]
+    assert "RocksDB" in conf["spark.sql.streaming.stateStore.providerClass"]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_approximate_profile_is_within_five_percent(spark, sf001):
     from gradwell import jobs
 
