@@ -208,3 +208,14 @@ def test_stream_predictions_match_batch(spark, scratch, max_bytes):
     expected = feed.score_events(feed.clean_events(_log(spark, _rows())), model)
     assert sorted(got.select(*expected.columns).collect()) == sorted(expected.collect())
     assert got.count() == 3
+
+
+def test_the_feed_is_laid_out_by_its_size_and_shuffled_once(spark, scratch, monkeypatch):
+    _log(spark, _rows()).coalesce(1).write.parquet(scratch)
+    log, cores = spark.read.parquet(scratch), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(feed, "FEED_PARTITION_BYTES", 50)
+    clean = feed.clean_events(log)
+    assert clean.rdd.getNumPartitions() > 2 * cores
+    plan = feed.latest_ratings(clean)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert {r.item_id: r.n_users for r in feed.item_rating_stats(clean).collect()} == {7: 1, 8: 1}
