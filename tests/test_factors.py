@@ -152,3 +152,19 @@ def test_best_items_leaves_out_items_that_no_similar_user_can_want(monkeypatch):
 def test_factors_of_a_million_users_are_not_sent_through_the_driver(spark):
     assert factors.fits_broadcast(spark.range(100_000), 10, factors.MAX_BROADCAST_BYTES)
     assert not factors.fits_broadcast(spark.range(1_000_000), 10, factors.MAX_BROADCAST_BYTES)
+
+
+def test_user_vectors_travel_to_few_item_blocks(spark, monkeypatch):
+    chosen = {}
+
+    class Recorded(factorization.ALS):
+        def fit(self, data):
+            chosen.update(users=self.getNumUserBlocks(), items=self.getNumItemBlocks())
+            return super().fit(data)
+
+    monkeypatch.setattr(factorization, "ALS", Recorded)
+    ratings = spark.createDataFrame([(u, i, float(u % 5)) for u in range(9) for i in range(4)],
+                                    "user_id bigint, item_id bigint, rating double")
+    factorization.fit_als(ratings, factorization.AlsSettings(rank=2, iterations=1))
+    cores = spark.sparkContext.defaultParallelism
+    assert chosen["users"] >= cores and chosen["items"] <= -(-chosen["users"] // 4)
