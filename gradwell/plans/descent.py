@@ -5,8 +5,8 @@ values, spread over partitions that a task can hold, checkpointed to the shared
 folder and cached.
 
 Up to ``max_broadcast_weights`` features, the weights are one vector on Spark's
-driver.  A step is one job: every task sums the gradient of its partition in
-Arrow batches, the partial sums are added up by feature, and the update is
+driver.  A step is one job: every task sums the gradient of its partitions in
+blocks of examples, the partial sums are added up by feature, and the update is
 applied to the vector (``gradwell.plans.gradients``).
 
 Wider models keep their weights as a table ``(col_id, weight)`` and never pass
@@ -41,10 +41,10 @@ from gradwell.functions.losses import (
     updated_weight_sql,
     updated_weights,
 )
-from gradwell.plans.gradients import gradient_sums
-from gradwell.session import delete_path, fresh_path, session_conf, shared_dir
+from gradwell.plans.gradients import example_blocks, gradient_sums
+from gradwell.session import delete_path, fresh_path, layout_partitions, session_conf, shared_dir
 
-DEFAULT_MAX_BROADCAST_WEIGHTS = 2_000_000
+DEFAULT_MAX_BROADCAST_WEIGHTS = 8_000_000  # 64 MB a vector
 WEIGHTS_SCHEMA = "col_id int, weight double"
 
 
@@ -64,6 +64,7 @@ class TrainingSet:
     partitions: int = 1
     checkpoint: str | None = None
     _released: bool = field(default=False, repr=False)
+    _blocks: DataFrame | None = field(default=None, init=False, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -75,8 +76,17 @@ class TrainingSet:
         entry = F.explode_outer(F.arrays_zip(F.col("indices").alias("col_id"), F.col("values").alias("value")))
         return self.examples.select(*self.keys, "label", entry.alias("_e")).select(*self.keys, "label", "_e.*")
 
+    @property
+    def blocks(self) -> DataFrame:
+        """The examples in packed blocks, cached when they are first used."""
+        if self._blocks is None:
+            self._blocks = example_blocks(self.examples).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._blocks
+
     def release(self) -> None:
         """Drop the cached examples and the checkpoint that ``prepare`` wrote for them."""
+        if self._blocks is not None:
+            self._blocks.unpersist()
         if not self._released:
             self.examples.unpersist()
             if self.checkpoint is not None:
@@ -84,21 +94,6 @@ class TrainingSet:
             self._released = True
 
 
-def layout_partitions(examples: DataFrame, bytes_per_partition: int = 64 * 1024 * 1024) -> int:
-    """Partitions for the training layout, from the size of the tables it reads.
-
-    One partition per ``bytes_per_partition`` of input, and at least the default
-    parallelism, so every core works.  The number follows the input without a
-    ceiling: small inputs get a handful of partitions however large the session's
-    shuffle width is, and large ones stay at a size that a task can hold.
-    """
-    spark = examples.sparkSession
-    leaves = examples._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
-    known = sum(size for size in sizes if size < 1 << 62)  # a leaf of unknown size reports the largest number
-    return max(1, spark.sparkContext.defaultParallelism, -(-known // bytes_per_partition))
-
-
 def prepare(
     examples: DataFrame,
     dim: int | None,
@@ -179,13 +174,10 @@ def vector_table(spark: SparkSession, weights: np.ndarray) -> DataFrame:
                                  WEIGHTS_SCHEMA)
 
 
-def _weights_side(weights: DataFrame, dim: int, max_broadcast_weights: int) -> DataFrame:
-    return F.broadcast(weights) if dim <= max_broadcast_weights else weights
-
-
 def example_margins(ts: TrainingSet, weights: DataFrame, max_broadcast_weights: int) -> DataFrame:
     """One row per example: ``(<key>, label, margin)``, grouped inside the key partitioning."""
-    joined = ts.entries.join(_weights_side(weights, ts.dim, max_broadcast_weights), "col_id", "left")
+    side = F.broadcast(weights) if ts.dim <= max_broadcast_weights else weights
+    joined = ts.entries.join(side, "col_id", "left")
     term = F.coalesce(F.col("weight") * F.col("value"), F.lit(0.0))
     return joined.groupBy(*ts.keys, "label").agg(F.sum(term).alias("margin"))
 
@@ -255,7 +247,8 @@ def sample(examples: DataFrame, settings: DescentSettings, iteration: int) -> Da
 def vector_step(ts: TrainingSet, weights: np.ndarray, settings: DescentSettings, eta: float,
                 iteration: int) -> np.ndarray:
     """The weight vector after one step; an empty mini-batch leaves it as it is."""
-    counts, sums = gradient_sums(sample(ts.examples, settings, iteration), weights[None, :], settings.loss)
+    batch = ts.blocks if settings.fraction >= 1.0 else sample(ts.examples, settings, iteration)
+    counts, sums = gradient_sums(batch, weights[None, :], settings.loss)
     if counts[0] == 0:
         return weights
     return updated_weights(weights, sums[0] / counts[0], eta, settings.reg_param, settings.penalty)

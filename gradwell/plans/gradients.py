@@ -1,10 +1,10 @@
 """Passes over sparse examples for one or more dense weight vectors.
 
-The examples ``(label, indices, values)`` reach the tasks in Arrow batches.  There
-is one task a core, which works through many cached partitions and turns them into
-one partial sum per feature.  What a pass shuffles therefore follows the cores and
-not the examples.  The weight vectors travel with the function; callers bound their
-size.
+The examples are cached in blocks whose numbers are packed as bytes, so tasks take
+them over in Arrow batches without converting every entry.  There is one task a
+core, which works through many cached partitions and turns them into one partial
+sum per feature.  What a pass shuffles therefore follows the cores and not the
+examples.  The weight vectors travel with the function; callers bound their size.
 """
 
 from __future__ import annotations
@@ -18,13 +18,61 @@ from pyspark.sql import DataFrame
 
 from gradwell.functions.losses import residuals
 
+#: Entries of a block, beside the last example of it: few enough for a core's own cache.
+BLOCK_ENTRIES = 50_000
+#: Neighbouring sums that share a row on their way through the shuffle.
+SUMS_PER_ROW = 16
 
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The example number, feature and value of every entry of a batch."""
-    indices, values = batch.column("indices"), batch.column("values")
-    lengths = pc.list_value_length(indices).to_numpy(zero_copy_only=False)
-    rows = np.repeat(np.arange(batch.num_rows), lengths)
-    return rows, indices.flatten().to_numpy(zero_copy_only=False), values.flatten().to_numpy(zero_copy_only=False)
+_PACKED = {"label": np.float64, "lengths": np.int32, "indices": np.int32, "values": np.float64, "fold": np.int32}
+
+
+def _numbers(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The columns of plain examples as arrays, with the number of entries of each example."""
+    out = {"lengths": pc.list_value_length(batch.column("indices")).to_numpy(zero_copy_only=False)}
+    for name in batch.schema.names:
+        column = batch.column(name)
+        flat = column.flatten() if name in ("indices", "values") else column
+        out[name] = flat.to_numpy(zero_copy_only=False)
+    return out
+
+
+def example_blocks(examples: DataFrame) -> DataFrame:
+    """``examples`` (label, indices, values and perhaps fold) in blocks: a row holds each column of many examples as bytes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _numbers(batch)
+            ends = np.cumsum(found["lengths"], dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(ends // BLOCK_ENTRIES)) + 1
+            for start, stop in zip([0, *cuts], [*cuts, len(ends)]):
+                if start == stop:
+                    continue
+                entries = slice(ends[start - 1] if start else 0, ends[stop - 1])
+                part = {n: v[entries] if n in ("indices", "values") else v[start:stop] for n, v in found.items()}
+                yield pa.record_batch({n: pa.array([part[n].astype(_PACKED[n]).tobytes()], pa.binary()) for n in names})
+
+    inputs = [c for c in examples.columns if c in _PACKED]
+    names = [n for n in _PACKED if n in inputs or n == "lengths"]
+    return examples.select(*inputs).mapInArrow(pack, ", ".join(f"{n} binary" for n in names))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The arrays of every block; a batch of plain examples is one block."""
+    for batch in batches:
+        if "lengths" not in batch.schema.names:
+            yield _numbers(batch)
+            continue
+        for row in range(batch.num_rows):
+            yield {n: np.frombuffer(batch.column(n)[row].as_buffer(), _PACKED[n]) for n in batch.schema.names}
+
+
+def _margins(block: dict[str, np.ndarray], rows: np.ndarray, cols: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.bincount(rows, weights[cols] * block["values"], len(block["label"]))
+
+
+def _places(block: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The example number and the feature of every entry."""
+    return np.repeat(np.arange(len(block["label"])), block["lengths"]), block["indices"].astype(np.intp)
 
 
 def gradient_sums(
@@ -32,58 +80,64 @@ def gradient_sums(
 ) -> tuple[np.ndarray, np.ndarray]:
     """``(counts, sums)``: examples used by each model, and its summed loss gradient.
 
-    ``weights`` has one row per model.  With ``left_out``, model ``j`` does not use
-    the examples whose ``fold`` is ``left_out[j]``.
+    ``examples`` are plain or in blocks.  ``weights`` has one row per model.  With
+    ``left_out``, model ``j`` does not use the examples whose ``fold`` is ``left_out[j]``.
     """
     n_models, dim = weights.shape
+    n_rows = -(-n_models * (1 + dim) // SUMS_PER_ROW)
+    names = [f"t{i}" for i in range(SUMS_PER_ROW)]
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, sums = np.zeros(n_models), np.zeros((n_models, dim))
-        for batch in batches:
-            rows, cols, vals = _entries(batch)
-            label = batch.column("label").to_numpy(zero_copy_only=False)
-            fold = None if left_out is None else batch.column("fold").to_numpy(zero_copy_only=False)
+        # The counts of all models, then their gradients.
+        totals = np.zeros(n_rows * SUMS_PER_ROW)
+        counts, sums = totals[:n_models], totals[n_models : n_models * (1 + dim)].reshape(n_models, dim)
+        for block in _blocks(batches):
+            rows, cols = _places(block)
             for j in range(n_models):
-                margin = np.bincount(rows, weights[j][cols] * vals, len(label))
-                residual = residuals(loss, margin, label)
-                used = np.ones(len(label), bool) if fold is None else fold != left_out[j]
+                residual = residuals(loss, _margins(block, rows, cols, weights[j]), block["label"])
+                used = np.ones(len(residual), bool) if left_out is None else block["fold"] != left_out[j]
                 counts[j] += used.sum()
-                np.add.at(sums[j], cols, np.where(used, residual, 0.0)[rows] * vals)
-        # Slots below zero hold the counts.
-        slots = np.flatnonzero(sums)
-        yield pa.record_batch(
-            {
-                "slot": np.concatenate([-1 - np.arange(n_models), slots]),
-                "total": np.concatenate([counts, sums.ravel()[slots]]),
-            }
-        )
-
-    inputs = ["label", "indices", "values"] + ([] if left_out is None else ["fold"])
+                np.add.at(sums[j], cols, np.where(used, residual, 0.0)[rows] * block["values"])
+        table = totals.reshape(n_rows, SUMS_PER_ROW)
+        slots = np.flatnonzero(table.any(axis=1))
+        yield pa.record_batch({"slot": slots} | {name: table[slots, i] for i, name in enumerate(names)})
+
+    inputs = [c for c in examples.columns if c in _PACKED]
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    partials = examples.select(*inputs).coalesce(cores).mapInArrow(partial, "slot bigint, total double")
-    totals = partials.groupBy("slot").agg({"total": "sum"}).toArrow()
-    slot, total = (totals.column(i).to_numpy() for i in range(2))
-    counts, sums = np.zeros(n_models), np.zeros(n_models * dim)
-    counts[-1 - slot[slot < 0]] = total[slot < 0]
-    sums[slot[slot >= 0]] = total[slot >= 0]
-    return counts, sums.reshape(n_models, dim)
+    schema = "slot bigint, " + ", ".join(f"{name} double" for name in names)
+    partials = examples.select(*inputs).coalesce(cores).mapInArrow(partial, schema)
+    found = partials.groupBy("slot").agg({name: "sum" for name in names}).toArrow()
+    totals, slots = np.zeros((n_rows, SUMS_PER_ROW)), found.column("slot").to_numpy()
+    for i, name in enumerate(names):
+        totals[slots, i] = found.column(f"sum({name})").to_numpy()
+    totals = totals.ravel()
+    return totals[:n_models], totals[n_models : n_models * (1 + dim)].reshape(n_models, dim)
 
 
-def fold_margins(examples: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``(setting, label, margin)`` of every example under each setting.
+def margins(examples: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``(label, margin)`` of every example, plain or in blocks, under one weight vector."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            yield pa.record_batch({"label": block["label"], "margin": _margins(block, *_places(block), weights)})
+
+    inputs = [c for c in examples.columns if c in _PACKED]
+    return examples.select(*inputs).mapInArrow(score, "label double, margin double")
 
-    ``weights[s, f]`` is the vector that scores the examples of fold ``f`` under
-    setting ``s``.
-    """
+
+def held_out_margins(examples: DataFrame, weights: np.ndarray, left_out: np.ndarray) -> DataFrame:
+    """``(model, label, margin)`` of the examples in the fold ``left_out[j]`` of each model ``j``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, cols, vals = _entries(batch)
-            fold = batch.column("fold").to_numpy(zero_copy_only=False)
-            for s, by_fold in enumerate(weights):
-                margin = np.bincount(rows, by_fold[fold[rows], cols] * vals, batch.num_rows)
-                setting = np.full(batch.num_rows, s, np.int32)
-                yield pa.record_batch({"setting": setting, "label": batch.column("label"), "margin": margin})
-
-    inputs = examples.select("label", "indices", "values", "fold")
-    return inputs.mapInArrow(score, "setting int, label double, margin double")
+        for block in _blocks(batches):
+            rows, cols = _places(block)
+            for j, fold in enumerate(left_out):
+                held = block["fold"] == fold
+                yield pa.record_batch({
+                    "model": np.full(held.sum(), j, np.int32),
+                    "label": block["label"][held],
+                    "margin": _margins(block, rows, cols, weights[j])[held],
+                })
+
+    inputs = [c for c in examples.columns if c in _PACKED]
+    return examples.select(*inputs).mapInArrow(score, "model int, label double, margin double")

@@ -56,6 +56,15 @@ def test_cross_validation_matches_brute_force(spark, max_broadcast):
     assert [r.best for r in got] == [e[0] == min(x[0] for x in expected) for e in expected]
 
 
+def test_models_share_passes_as_far_as_their_weights_are_bounded(spark, monkeypatch):
+    sizes, sums = [], model_selection.gradient_sums
+    monkeypatch.setattr(model_selection, "gradient_sums", lambda e, w, *a: sizes.append(w.shape) or sums(e, w, *a))
+    settings = DescentSettings(iterations=6, max_broadcast_weights=20)
+    got = model_selection.cross_validate_logistic(spark, _examples(spark), PENALTIES, 3, settings).collect()
+    assert np.allclose([(r.loss, r.error) for r in got], _brute_force(), atol=1e-12)
+    assert sizes == [(4, 5)] * 12 + [(1, 5)] * 6  # nine models of five features
+
+
 def test_cross_validation_rejects_other_labels_and_reports_no_examples(spark):
     with pytest.raises(LabelError):
         model_selection.cross_validate_logistic(spark, _examples(spark, ["2 1:1", "0 1:1"]), [0.1], 3, DescentSettings())
