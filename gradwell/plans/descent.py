@@ -125,7 +125,9 @@ def prepare(
         rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         keys = keys + ["copy"]
     spark = examples.sparkSession
-    n_parts = partitions or layout_partitions(examples)
+    cores = spark.sparkContext.defaultParallelism
+    # A multiple of the cores: a step has one task for each, and all get as many partitions.
+    n_parts = partitions or -(-layout_partitions(examples, 64 * 1024 * 1024 // copies) // cores) * cores
     shared_dir(spark)
     # A reliable checkpoint in the shared folder: iterations plan against a
     # short leaf instead of the whole parsing plan, and a lost executor reloads

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from gradwell.plans import descent
+from gradwell.plans import descent, gradients
 from gradwell.plans.descent import DescentSettings
 
 
@@ -53,3 +53,26 @@ def test_wide_models_fall_back_to_a_shuffle_join(spark):
         ts.release()
     assert "BroadcastExchange" not in plan
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_packed_blocks_give_the_sums_of_plain_examples(spark, monkeypatch):
+    monkeypatch.setattr(gradients, "BLOCK_ENTRIES", 3)
+    rows = [(float(k % 2), list(range(k % 4)), [0.5 * k] * (k % 4)) for k in range(30)]  # some have no entries
+    examples = spark.createDataFrame(rows, "label double, indices array<int>, values array<double>").coalesce(2)
+    blocks, weights = gradients.example_blocks(examples), np.arange(8.0).reshape(2, 4) / 10
+    assert 10 < blocks.count() < 30
+    for got, plain in zip(gradients.gradient_sums(blocks, weights, "logistic"),
+                          gradients.gradient_sums(examples, weights, "logistic")):
+        assert np.allclose(got, plain, atol=1e-12)
+    scored = [sorted(map(tuple, gradients.margins(e, weights[1]).collect())) for e in (blocks, examples)]
+    assert scored[0] == scored[1] and len(scored[0]) == 30
+
+
+def test_every_task_of_a_step_gets_as_many_partitions(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(descent, "layout_partitions", lambda *_: cores + 1)
+    ts = descent.prepare(_examples(spark), None)
+    try:
+        assert ts.partitions == 2 * cores == ts.blocks.rdd.getNumPartitions()
+    finally:
+        ts.release()
