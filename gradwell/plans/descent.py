@@ -41,7 +41,7 @@ from gradwell.functions.losses import (
     updated_weight_sql,
     updated_weights,
 )
-from gradwell.plans.gradients import example_blocks, gradient_sums
+from gradwell.plans.gradients import example_blocks, gradient_sums, margins
 from gradwell.session import delete_path, fresh_path, layout_partitions, session_conf, shared_dir
 
 DEFAULT_MAX_BROADCAST_WEIGHTS = 8_000_000  # 64 MB a vector
@@ -177,9 +177,14 @@ def vector_table(spark: SparkSession, weights: np.ndarray) -> DataFrame:
 
 
 def example_margins(ts: TrainingSet, weights: DataFrame, max_broadcast_weights: int) -> DataFrame:
-    """One row per example: ``(<key>, label, margin)``, grouped inside the key partitioning."""
-    side = F.broadcast(weights) if ts.dim <= max_broadcast_weights else weights
-    joined = ts.entries.join(side, "col_id", "left")
+    """One row per example with its ``label`` and ``margin``.
+
+    Weights of up to ``max_broadcast_weights`` features score whole blocks of examples;
+    wider ones are joined to the entries by shuffle.
+    """
+    if ts.dim <= max_broadcast_weights:
+        return margins(ts.blocks, weight_vector(weights, ts.dim))
+    joined = ts.entries.join(weights, "col_id", "left")
     term = F.coalesce(F.col("weight") * F.col("value"), F.lit(0.0))
     return joined.groupBy(*ts.keys, "label").agg(F.sum(term).alias("margin"))
 

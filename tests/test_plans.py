@@ -76,3 +76,12 @@ def test_every_task_of_a_step_gets_as_many_partitions(spark, monkeypatch):
         assert ts.partitions == 2 * cores == ts.blocks.rdd.getNumPartitions()
     finally:
         ts.release()
+
+
+def test_a_leg_is_scored_without_a_row_for_every_entry(spark):
+    ts = descent.prepare(_examples(spark), None)
+    try:
+        plan = _plan(descent.example_margins(ts, descent.zero_weights(spark, ts.dim), 1000))
+    finally:
+        ts.release()
+    assert "MapInArrow" in plan and "Join" not in plan and "Generate" not in plan
