@@ -67,7 +67,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]
 
 
 def _margins(block: dict[str, np.ndarray], rows: np.ndarray, cols: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.bincount(rows, weights[cols] * block["values"], len(block["label"]))
+    found = np.bincount(rows, weights[cols] * block["values"], len(block["label"]))
+    return found.astype(float, copy=False)  # without any entry, the zeros are integers
 
 
 def _places(block: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

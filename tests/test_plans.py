@@ -85,3 +85,9 @@ def test_a_leg_is_scored_without_a_row_for_every_entry(spark):
     finally:
         ts.release()
     assert "MapInArrow" in plan and "Join" not in plan and "Generate" not in plan
+
+
+def test_a_block_without_any_entry_has_margins_of_zero(spark):
+    examples = spark.createDataFrame([(1.0, [], [])], "label double, indices array<int>, values array<double>")
+    scored = gradients.margins(gradients.example_blocks(examples), np.ones(3)).selectExpr("label + margin").collect()
+    assert [r[0] for r in scored] == [1.0]
